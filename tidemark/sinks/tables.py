@@ -154,14 +154,21 @@ class ParquetTable:
         self._schema = new_schema
         self._write_meta()
 
-    def replace(self, df: DataFrame, staging: str) -> None:
-        """Replace the whole table, rows and schema, through a staging folder."""
-        self._schema = df.schema
-        self._write(self._with_month(df), staging, "overwrite")
-        staged = self.spark.read.schema(self._physical_schema()).parquet(staging)
-        self._write(staged, self.path, "overwrite")
+    def replace(self, df: DataFrame, staging: str | None = None) -> None:
+        """Replace the whole table, rows and schema.
+
+        When ``df`` may read this table itself, pass a ``staging`` folder: the rows are
+        written there first, so the overwrite never deletes its own input.
+        """
+        self._schema = T.StructType([f for f in df.schema.fields if f.name != self.month_col])
+        src = self._with_month(df)
+        if staging is not None:
+            self._write(src, staging, "overwrite")
+            src = self.spark.read.schema(self._physical_schema()).parquet(staging)
+        self._write(src, self.path, "overwrite")
         self._write_meta()
-        storage.remove_own(self.spark, staging)
+        if staging is not None:
+            storage.remove_own(self.spark, staging)
 
     def append(self, df: DataFrame) -> None:
         if self._schema is None:
