@@ -158,7 +158,7 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
             months = table.touched_months(clean) if table.month_col else None
             target = table.read(months=months) if table.month_col else table.read()
             table.overwrite_months(upsert(target, net, keys, null_safe=True), f"{staging}/merge")
-        history_table(spark, warehouse, spec).append(clean)
+        history_table(spark, warehouse, spec).append(clean.withColumn("ingested_at", F.lit(day)))
     else:
         rows = mapped.drop(*keep).distinct().withColumn("ingested_at", F.lit(day))
         rows.write.mode("overwrite").parquet(f"{staging}/rows")
