@@ -90,6 +90,7 @@ def ingest(
     evolve: bool = False,
     as_one_batch: bool = False,
     last_row_wins: bool = False,
+    audit_batch_date: str | None = None,
 ) -> LoadResult:
     """Load the pending batches of ``bronze`` (raw rows with landed_file, landed_at) into Silver.
 
@@ -98,15 +99,16 @@ def ingest(
     of quarantining it. ``evolve`` lets the batch add columns to an existing table.
     """
     day = resolve_processing_date(processing_date)
+    batch_date = audit_batch_date or day
     ops = oplog(spark, warehouse)
-    ops.record(spec.job_id, "STARTED", f"Source: {spec.source_id}", day)
+    ops.record(spec.job_id, "STARTED", f"Source: {spec.source_id}", batch_date)
     try:
         result = _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wins)
     except Exception as e:
-        ops.record(spec.job_id, "FAILED", str(e), day)
-        ops.alert(spec.job_id, str(e), day)
+        ops.record(spec.job_id, "FAILED", str(e), batch_date)
+        ops.alert(spec.job_id, str(e), batch_date)
         raise
-    ops.record(spec.job_id, "SUCCESS", f"Target: {spec.target_table}", day)
+    ops.record(spec.job_id, "SUCCESS", f"Target: {spec.target_table}", batch_date)
     return result
 
 
