@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.catalog import HVFHV_TAXI, LAST_ROW_WINS, TAXI_ZONES, YELLOW_TAXI, SourceSpec
 from tidemark.jobs.silver import LoadResult, ingest
+from tidemark.operators.quality import YELLOW_SUITE, enforce, validate
 from tidemark.plans import gold
 from tidemark.sources.raw import HIRE_RAW_SCHEMA, YELLOW_RAW_SCHEMA, ZONE_CSV_SCHEMA, read_raw
 from tidemark.workspace import Warehouse, session_warehouse
@@ -149,6 +150,16 @@ def silver_partition_counts(spark: SparkSession, raw_root: str) -> DataFrame:
     return gold.partition_counts(yellow_silver_ingest(spark, raw_root))
 
 
+def yellow_quality_gate(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The yellow Silver suite's report: key columns present, rows present, vendor id type."""
+    return validate(yellow_silver_ingest(spark, raw_root), YELLOW_SUITE)
+
+
+def gate_yellow_silver(spark: SparkSession, raw_root: str) -> list[dict]:
+    """Run the yellow suite before Gold; raises ``QualityGateError`` with the report when it fails."""
+    return enforce(yellow_quality_gate(spark, raw_root))
+
+
 # Reference SQL (DuckDB, raw tables as views) stating what each report returns.
 # ingested_at is the load date, today's date in UTC when no processing date is given.
 
@@ -306,3 +317,13 @@ WHERE file_month IS DISTINCT FROM pickup_month GROUP BY 1, 2, 3
 SILVER_PARTITION_COUNTS_SQL = f"""
 SELECT strftime(pickup_time, '%Y-%m') AS month, count(*) AS rows FROM ({YELLOW_SILVER_INGEST_SQL}) GROUP BY 1
 """
+
+YELLOW_QUALITY_GATE_SQL = f"""
+WITH s AS (SELECT count(*) AS n, count(*) FILTER (WHERE vendor_id IS NULL) AS nv,
+                  count(*) FILTER (WHERE pickup_time IS NULL) AS np FROM ({YELLOW_SILVER_INGEST_SQL}))
+SELECT 'expect_not_null' AS rule, 'vendor_id' AS column, nv = 0 AS success, n AS element_count, nv AS unexpected_count,
+       CAST(nv AS VARCHAR) AS observed FROM s
+UNION ALL SELECT 'expect_not_null', 'pickup_time', np = 0, n, np, CAST(np AS VARCHAR) FROM s
+UNION ALL SELECT 'expect_row_count_between', NULL, n >= 1, n, 0, CAST(n AS VARCHAR) FROM s
+UNION ALL SELECT 'expect_column_type', 'vendor_id', true, n, 0, 'bigint' FROM s
+"""
