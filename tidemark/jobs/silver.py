@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.catalog import SourceSpec
-from tidemark.operators.batches import BATCH_ORDER, conflict_rows, latest_per_key, per_batch_rows
+from tidemark.operators.batches import BATCH_ORDER, conflict_rows, latest_per_key, latest_per_key_ranked, per_batch_rows, rank_batches
 from tidemark.operators.mapping import does_not_fit, enforce_types, map_columns, resolve_processing_date
 from tidemark.operators.merge import check_unique_keys, insert_missing, upsert
 from tidemark.sinks import ParquetTable
@@ -149,7 +149,7 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
             quarantine = conflict_rows(plain, staged, keys)
             ParquetTable(spark, warehouse.quarantine(spec.target_table) + "/key_conflicts").append(quarantine)
         clean = staged.where(~F.col("conflict")).drop("conflict")
-        net = latest_per_key(clean, keys).drop(*BATCH_ORDER).withColumn("ingested_at", F.lit(day))
+        net = _latest_rows(spark, clean, keys, f"{staging}/ranks").withColumn("ingested_at", F.lit(day))
         if not table.exists():
             table._schema = silver_schema(spec, net)
             table.create(net)
@@ -182,6 +182,22 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
     return LoadResult(spec.source_id, spec.target_table, "SUCCESS", rows_read, None, table)
 
 
+# Batch ranks are broadcast to every task only up to this many batches (files) per run;
+# beyond it the latest row is picked by the batch columns themselves.
+MAX_BROADCAST_BATCHES = 500_000
+
+
+def _latest_rows(spark: SparkSession, clean: DataFrame, keys: list[str], rank_path: str) -> DataFrame:
+    """Per key, the row of the latest batch, without the batch columns."""
+    rank_batches(clean, BATCH_ORDER).write.mode("overwrite").parquet(rank_path)
+    ranks = spark.read.parquet(rank_path)
+    if ranks.limit(MAX_BROADCAST_BATCHES + 1).count() > MAX_BROADCAST_BATCHES:
+        return latest_per_key(clean, keys).drop(*BATCH_ORDER)
+    cond = clean["landed_at"].eqNullSafe(ranks["landed_at"]) & clean["landed_file"].eqNullSafe(ranks["landed_file"])
+    ranked = clean.join(F.broadcast(ranks), cond).select(clean["*"], ranks["batch_rank"]).drop(*BATCH_ORDER)
+    return latest_per_key_ranked(ranked, keys)
+
+
 def _align(table: ParquetTable, rows: DataFrame, evolve: bool, staging: str) -> DataFrame:
     """Fit a batch to the table's columns; added columns need ``evolve`` and go last."""
     table.check_columns(rows, evolve=evolve)

@@ -6,8 +6,10 @@ business rules describe, but it would mean one table rewrite per file. The funct
 here compute the same end state declaratively, in two pre-aggregated shuffles:
 
 1. per (key, batch): the batch's single distinct row for the key, or a conflict when the
-   batch holds several distinct rows for it (min and max of the row differ);
-2. per key: the row of the latest batch that loaded it without conflict.
+   batch holds several distinct rows for it;
+2. per key: the row of the latest batch that loaded it without conflict, picked by a
+   numeric batch rank (or by the batch columns themselves when there are too many
+   batches to broadcast their ranks).
 
 Both steps are plain aggregations with map-side combining, so a key or batch holding a
 large share of the rows is reduced before it is shuffled.
@@ -31,19 +33,48 @@ def per_batch_rows(
 ) -> DataFrame:
     """One row per (key, batch) with a ``conflict`` flag and the batch's row for the key.
 
-    Rows are compared whole with NULLs equal, so exact copies never conflict. When
-    ``order_within_batch`` names a position column, the last row of the batch wins
-    instead and no key conflicts.
+    Rows are compared whole with NULLs equal, so exact copies never conflict. The test
+    is exact and column-wise: a (key, batch) holds one distinct row exactly when every
+    value column has min = max and is either always or never NULL, so the aggregation
+    keeps fixed-width buffers (hash aggregation with map-side combining) for fixed-width
+    columns. When ``order_within_batch`` names a position column, the last row of the
+    batch wins instead and no key conflicts.
     """
     values = [c for c in mapped.columns if c not in keys and c not in batch_cols and c != order_within_batch]
-    row = F.struct(*[F.col(f"`{c}`") for c in values])
+    group = mapped.groupBy(*keys, *batch_cols)
     if order_within_batch is not None:
-        agg = mapped.groupBy(*keys, *batch_cols).agg(F.max_by(row, F.col(order_within_batch)).alias("_row"))
-        agg = agg.withColumn("conflict", F.lit(False))
-    else:
-        agg = mapped.groupBy(*keys, *batch_cols).agg(F.min(row).alias("_row"), F.max(row).alias("_hi"))
-        agg = agg.withColumn("conflict", ~F.col("_row").eqNullSafe(F.col("_hi"))).drop("_hi")
-    return agg.select(*keys, *batch_cols, "conflict", *[F.col(f"_row.`{c}`").alias(c) for c in values])
+        agg = group.agg(*[F.max_by(F.col(f"`{c}`"), F.col(order_within_batch)).alias(c) for c in values])
+        return agg.select(*keys, *batch_cols, F.lit(False).alias("conflict"), *values)
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for i, c in enumerate(values):
+        col = F.col(f"`{c}`")
+        aggs += [F.min(col).alias(f"_lo{i}"), F.max(col).alias(f"_hi{i}"), F.count(col).alias(f"_nn{i}")]
+    agg = group.agg(*aggs)
+    conflict = F.lit(False)
+    for i in range(len(values)):
+        lo, hi, nn = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_nn{i}")
+        conflict = conflict | ((nn > 0) & (nn < F.col("_n"))) | ~lo.eqNullSafe(hi)
+    return agg.select(*keys, *batch_cols, conflict.alias("conflict"), *[F.col(f"_lo{i}").alias(c) for i, c in enumerate(values)])
+
+
+def rank_batches(batches: DataFrame, order_cols: Sequence[str] = BATCH_ORDER) -> DataFrame:
+    """Distinct batches with ``batch_rank``, a long that increases in batch order.
+
+    The ranks come from a distributed sort; they are not stable across recomputation,
+    so write the result before using it.
+    """
+    return batches.select(*order_cols).distinct().orderBy(*order_cols).withColumn("batch_rank", F.monotonically_increasing_id())
+
+
+def latest_per_key_ranked(rows: DataFrame, keys: Sequence[str], rank_col: str = "batch_rank") -> DataFrame:
+    """For each key, the values of the row with the greatest ``rank_col`` (NULL keys group together).
+
+    Each column is taken with ``max_by(column, rank)``; ranks are unique per key, so the
+    columns come from the same row, and fixed-width columns aggregate by hashing.
+    """
+    rest = [c for c in rows.columns if c not in keys and c != rank_col]
+    rank = F.col(rank_col)
+    return rows.groupBy(*keys).agg(*[F.max_by(F.col(f"`{c}`"), rank).alias(c) for c in rest])
 
 
 def conflict_rows(mapped: DataFrame, per_batch: DataFrame, keys: Sequence[str], batch_cols: Sequence[str] = BATCH_ORDER) -> DataFrame:

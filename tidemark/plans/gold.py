@@ -64,8 +64,10 @@ def hourly_demand_by_borough(star: DataFrame) -> DataFrame:
 
 def top_zones_by_revenue(star: DataFrame, top: int = 10) -> DataFrame:
     """Per month, the ``top`` pickup zones by summed amount (ties: lower id first, NULL last)."""
-    per_zone = star.groupBy(month_text("pickup_time").alias("month"), "pickup_location_id").agg(
-        F.sum("total_amount").alias("revenue"), F.max("zone").alias("zone")
+    # The zone name depends on the location id alone (one dimension row per id), so it is
+    # carried as a grouping column.
+    per_zone = star.groupBy(month_text("pickup_time").alias("month"), "pickup_location_id", "zone").agg(
+        F.sum("total_amount").alias("revenue")
     )
     w = Window.partitionBy("month").orderBy(F.col("revenue").desc(), F.col("pickup_location_id").asc_nulls_last())
     return (
