@@ -261,3 +261,62 @@ def test_plans_prune_partitions_columns_and_broadcast_the_zone_dimension(spark,
     assert "ReadSchema: struct<pickup_time:timestamp_ntz,dropoff_time:timestamp_ntz,total_amount:double>" in metrics
     star = trips.trip_star_fact(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in star or "BroadcastExchange" in star
+
+
+def test_zone_csv_loads_from_bronze_with_quarantine_and_last_row_wins(spark, scratch):
+    from tidemark.catalog import TAXI_ZONES
+    from tidemark.jobs.trips import bronze_rows, load_source
+
+    os.makedirs(f"{scratch}/bronze/bronze/static")
+    with open(f"{scratch}/bronze/bronze/static/zone_lookup.csv", "w") as f:
+        f.write("LocationID,Borough,Zone,service_zone\n1,EWR,Newark,EWR\n2,Queens,Old,Boro\nx9,Bad,Row,Boro\n 2 ,Queens,New ,Boro\n")
+    rows = bronze_rows(spark, f"{scratch}/bronze", TAXI_ZONES)
+    wh = Warehouse(f"{scratch}/wh")
+    result = load_source(spark, "unused", TAXI_ZONES, warehouse=wh, bronze=rows, processing_date="2024-04-01")
+    got = sorted((r["location_id"], r["zone"]) for r in result.table.read().collect())
+    assert got == [(1, "Newark"), (2, "New ")]
+    bad = spark.read.parquet(wh.quarantine(TAXI_ZONES.target_table) + "/type_misfits")
+    assert [r["location_id"] for r in bad.collect()] == ["x9"]
+
+
+def test_news_stream_from_json_files_multiplies_each_file_once(spark, scratch):
+    from tidemark.sources.raw import NEWS_ENVELOPE_SCHEMA
+    from tidemark.streaming.jobs import news_multiply_stream
+
+    os.makedirs(f"{scratch}/news")
+    art = {"source": {"id": None, "name": "S"}, "author": "a", "title": "t", "description": None, "url": "u",
+           "urlToImage": None, "publishedAt": "2024-01-01T00:00:00Z", "content": "c"}
+    env = {"envelope_id": 1, "landed_path": "p", "fetched_at": "2024-01-01T00:00:00", "status": "ok", "totalResults": 2, "articles": [art, art]}
+    with open(f"{scratch}/news/a.json", "w") as f:
+        f.write(json.dumps(env) + "\n")
+    wh = Warehouse(f"{scratch}/wh")
+
+    def run():
+        stream = file_stream(spark, f"{scratch}/news", NEWS_ENVELOPE_SCHEMA, file_format="json")
+        query, root, reports = news_multiply_stream(spark, stream, wh, n=3)
+        run_to_end(query)
+        return spark.read.parquet(root)
+
+    assert run().count() == 6
+    assert run().count() == 6
+    with open(f"{scratch}/news/b.json", "w") as f:
+        f.write(json.dumps({**env, "envelope_id": 2, "articles": [art]}) + "\n")
+    out = run()
+    assert out.count() == 9 and out.select("article_uuid").distinct().count() == 9
+    assert out.select("ingestion_timestamp").distinct().count() == 2
+
+
+def test_record_dedup_stream_keeps_one_of_each_record(spark, scratch):
+    from tidemark.streaming.jobs import dedup_records
+
+    landed = f"{scratch}/landed"
+    os.makedirs(landed)
+    _write_file(spark, landed, "f1", [(1, d(2024, 3, 5), 1.0, "f1", d(2024, 4, 1)), (1, d(2024, 3, 5), 1.0, "f1", d(2024, 4, 1)),
+                                      (1, d(2024, 3, 5), 2.0, "f1", d(2024, 4, 1))])
+    _write_file(spark, landed, "f2", [(2, d(2024, 4, 5), 3.0, "f2", d(2024, 5, 1)), (2, d(2024, 4, 5), 3.0, "f2", d(2024, 5, 1))])
+    schema = T._parse_datatype_string(BRONZE_SCHEMA)
+    sink = f"{scratch}/dedup"
+    records = file_stream(spark, landed, schema, name_glob="*.parquet", max_files_per_trigger=1)
+    run_to_end(dedup_records(records, ["V", "P", "A"], "landed_at", "1 day", sink, f"{scratch}/cp"))
+    got = sorted((r["V"], r["A"]) for r in spark.read.parquet(sink).collect())
+    assert got == [(1, 1.0), (1, 2.0), (2, 3.0)]

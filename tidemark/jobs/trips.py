@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.catalog import HVFHV_TAXI, LAST_ROW_WINS, TAXI_ZONES, YELLOW_TAXI, SourceSpec
 from tidemark.jobs.silver import LoadResult, ingest
 from tidemark.operators.quality import YELLOW_SUITE, enforce, validate
 from tidemark.plans import gold
-from tidemark.sources.raw import HIRE_RAW_SCHEMA, YELLOW_RAW_SCHEMA, ZONE_CSV_SCHEMA, read_raw
+from tidemark.sources.raw import HIRE_RAW_SCHEMA, YELLOW_RAW_SCHEMA, ZONE_CSV_SCHEMA, read_raw, scan_files
 from tidemark.workspace import Warehouse, session_warehouse
 
 # The landed table holding each source's Bronze rows, and its declared schema.
@@ -38,6 +39,15 @@ def landed_rows(spark: SparkSession, raw_root: str, spec: SourceSpec) -> DataFra
     return df
 
 
+def bronze_rows(spark: SparkSession, bronze_root: str, spec: SourceSpec) -> DataFrame:
+    """A source's landed Bronze files read with the reader its catalog ``format`` names
+    (Parquet by default), with the file name and landing time of each row."""
+    _, schema = LANDED_TABLES[spec.source_id]
+    schema = T.StructType([f for f in schema.fields if f.name not in ("landed_file", "landed_at")])
+    path = f"{bronze_root.rstrip('/')}/{spec.source_path}"
+    return scan_files(spark, path, schema, file_format=spec.format, with_landing=True)
+
+
 def load_source(
     spark: SparkSession,
     raw_root: str,
