@@ -320,3 +320,29 @@ def test_record_dedup_stream_keeps_one_of_each_record(spark, scratch):
     run_to_end(dedup_records(records, ["V", "P", "A"], "landed_at", "1 day", sink, f"{scratch}/cp"))
     got = sorted((r["V"], r["A"]) for r in spark.read.parquet(sink).collect())
     assert got == [(1, 1.0), (1, 2.0), (2, 3.0)]
+
+
+def test_storage_listing_reads_metadata_and_missing_root_is_empty(spark, scratch):
+    from tidemark.sources.landing import storage_listing
+
+    os.makedirs(f"{scratch}/b/bronze/s/year=2024/month=01")
+    with open(f"{scratch}/b/bronze/s/year=2024/month=01/part.parquet", "wb") as f:
+        f.write(b"12345")
+    rows = storage_listing(spark, f"{scratch}/b").collect()
+    assert [(r["path"], r["length"]) for r in rows] == [("bronze/s/year=2024/month=01/part.parquet", 5)]
+    assert storage_listing(spark, f"{scratch}/absent").count() == 0
+
+
+def test_glob_read_keeps_directory_columns_with_base_path(spark, scratch):
+    spark.createDataFrame([(1,)], "x long").write.parquet(f"{scratch}/t/year=2024/month=01")
+    schema = T.StructType([T.StructField("x", T.LongType()), T.StructField("year", T.StringType()), T.StructField("month", T.StringType())])
+    df = scan_files(spark, f"{scratch}/t/year=*/month=*/*.parquet", schema, base_path=f"{scratch}/t")
+    assert [tuple(r) for r in df.collect()] == [(1, "2024", "01")]
+
+
+def test_sql_over_binds_frames_without_views(spark):
+    from tidemark.operators.mapping import sql_over
+
+    a = spark.createDataFrame([(1, "x")], "id long, v string")
+    out = sql_over(spark, "SELECT id, upper(v) AS v FROM {src} WHERE id = 1", src=a)
+    assert [tuple(r) for r in out.collect()] == [(1, "X")]

@@ -66,3 +66,12 @@ def does_not_fit(df: DataFrame, types: Mapping[str, T.DataType]) -> Column:
         if c in df.columns:
             bad = bad | (F.col(f"`{c}`").isNotNull() & _lenient_cast(df, c, to).isNull())
     return bad
+
+
+def sql_over(spark, query: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL text over DataFrames named in it as ``{name}``.
+
+    Each call binds its own frames, so concurrent loads in one session never share a
+    view name.
+    """
+    return spark.sql(query, **frames)

@@ -142,12 +142,14 @@ def scan_files(
     multiline: bool | None = None,
     header: bool = True,
     with_landing: bool = False,
+    base_path: str | None = None,
 ) -> DataFrame:
     """Read files (globs allowed) with a declared schema.
 
     ``ignore_corrupt`` skips unreadable files for this read only. ``with_landing`` adds
     ``landed_file`` and ``landed_at`` from the file metadata, so a Bronze scan of raw
-    files gives the same frame as the landed tables.
+    files gives the same frame as the landed tables. ``base_path`` keeps ``key=value``
+    folders below it (such as year= and month=) as columns of a glob read.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     reader = spark.read.schema(schema).option("ignoreCorruptFiles", str(ignore_corrupt).lower())
@@ -155,6 +157,8 @@ def scan_files(
         reader = reader.option("multiLine", str(bool(multiline)).lower())
     elif file_format == "csv":
         reader = reader.option("header", str(header).lower()).option("mode", "PERMISSIVE")
+    if base_path:
+        reader = reader.option("basePath", base_path)
     df = reader.format(file_format).load(paths)
     if with_landing:
         df = df.select(

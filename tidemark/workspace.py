@@ -1,7 +1,7 @@
 """Where jobs keep their tables.
 
 Tables live under a shared folder that every executor can reach. The folder comes from
-the session: ``tidemark.warehouse`` when set, else a ``tidemark`` folder inside the
+the session: ``spark.tidemark.warehouse`` when set, else a ``tidemark`` folder inside the
 cluster's ``spark.checkpoint.dir``. A session with neither is only accepted in local
 mode, where a private temporary folder is created for it.
 """
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-WAREHOUSE_CONF = "tidemark.warehouse"
+WAREHOUSE_CONF = "spark.tidemark.warehouse"
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
@@ -34,7 +34,7 @@ def shared_root(spark: SparkSession) -> str:
     if not checkpoint:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
-                "set spark.checkpoint.dir or tidemark.warehouse to a folder shared by all executors"
+                "set spark.checkpoint.dir or spark.tidemark.warehouse to a folder shared by all executors"
             )
         checkpoint = tempfile.mkdtemp(prefix="tidemark-")
         spark.sparkContext.setCheckpointDir(checkpoint)
