@@ -346,3 +346,25 @@ def test_sql_over_binds_frames_without_views(spark):
     a = spark.createDataFrame([(1, "x")], "id long, v string")
     out = sql_over(spark, "SELECT id, upper(v) AS v FROM {src} WHERE id = 1", src=a)
     assert [tuple(r) for r in out.collect()] == [(1, "X")]
+
+
+def test_wait_and_publish_lag_percentiles_are_near_exact_ranks(spark, sf_small):
+    from tidemark.functions import duration_seconds, parse_utc_instant
+    from tidemark.jobs import news, trips
+    from tidemark.plans.gold import distinct_records
+    from tidemark.sources.raw import HIRE_RAW_SCHEMA, read_raw
+
+    recs = distinct_records(read_raw(spark, sf_small, "hire_rides", HIRE_RAW_SCHEMA)).where("request_datetime IS NOT NULL")
+    waits = recs.select("PULocationID", duration_seconds("request_datetime", "pickup_datetime").alias("w")).toPandas()
+    for r in trips.hire_wait_percentiles(spark, sf_small).collect():
+        vals = waits[waits.PULocationID == r["pickup_location_id"]].w.tolist()
+        assert r["records"] == len(vals)
+        _check_rank(vals, 0.5, r["p50_s"])
+        _check_rank(vals, 0.9, r["p90_s"])
+    latest = news.news_latest_articles(spark, sf_small)
+    lags = latest.select("source_name", duration_seconds(parse_utc_instant("publishedAt"), "first_fetched_at").alias("lag")).where("lag IS NOT NULL").toPandas()
+    for r in news.news_publish_lag(spark, sf_small).collect():
+        vals = lags[lags.source_name.isna()].lag.tolist() if r["source_name"] is None else lags[lags.source_name == r["source_name"]].lag.tolist()
+        assert r["articles"] == len(vals)
+        _check_rank(vals, 0.5, r["p50_s"])
+        _check_rank(vals, 0.9, r["p90_s"])

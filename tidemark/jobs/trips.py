@@ -63,6 +63,38 @@ def load_source(
     return ingest(spark, spec, rows, wh, processing_date, last_row_wins=spec.source_id in LAST_ROW_WINS, **options)
 
 
+def _records_spec(source_id: str, table: str, schema: T.StructType, pickup: str) -> SourceSpec:
+    cols = [f.name for f in schema.fields if f.name not in gold.LANDING_COLUMNS]
+    return SourceSpec(
+        source_id=f"{source_id}_records",
+        source_path="",
+        target_table=table,
+        mappings=tuple((c, c) for c in cols),
+        partition_by=pickup,
+    )
+
+
+# Distinct raw records (every column but the landing ones), loaded once and kept
+# incrementally, so reports over raw records do not each shuffle the whole raw table.
+YELLOW_RECORDS = _records_spec("yellow_taxi", "silver.yellow_records", YELLOW_RAW_SCHEMA, "tpep_pickup_datetime")
+HIRE_RECORDS = _records_spec("hvfhv_taxi", "silver.for_hire_records", HIRE_RAW_SCHEMA, "pickup_datetime")
+
+
+def records_table(spark: SparkSession, raw_root: str, spec: SourceSpec, raw_name: str, schema: T.StructType) -> DataFrame:
+    """The distinct raw records of a trip table, from its incrementally loaded records table."""
+    rows = read_raw(spark, raw_root, raw_name, schema)
+    result = ingest(spark, spec, rows, session_warehouse(spark, raw_root))
+    return result.table.read().drop("ingested_at")
+
+
+def yellow_records(spark: SparkSession, raw_root: str) -> DataFrame:
+    return records_table(spark, raw_root, YELLOW_RECORDS, "yellow_rides", YELLOW_RAW_SCHEMA)
+
+
+def hire_records(spark: SparkSession, raw_root: str) -> DataFrame:
+    return records_table(spark, raw_root, HIRE_RECORDS, "hire_rides", HIRE_RAW_SCHEMA)
+
+
 def yellow_silver_ingest(spark: SparkSession, raw_root: str, processing_date: str | None = None) -> DataFrame:
     """Load every yellow Bronze file into the month-partitioned Silver trip table."""
     return load_source(spark, raw_root, YELLOW_TAXI, processing_date=processing_date).table.read()
@@ -112,7 +144,7 @@ def fare_percentiles_approx(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def congestion_fee_by_zone(spark: SparkSession, raw_root: str) -> DataFrame:
-    return gold.congestion_fee_by_zone(read_raw(spark, raw_root, "yellow_rides", YELLOW_RAW_SCHEMA))
+    return gold.congestion_fee_by_zone(yellow_records(spark, raw_root))
 
 
 def hire_license_monthly(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -124,19 +156,19 @@ def daily_trips_by_vendor(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def payment_mix_monthly(spark: SparkSession, raw_root: str) -> DataFrame:
-    return gold.payment_mix_monthly(read_raw(spark, raw_root, "yellow_rides", YELLOW_RAW_SCHEMA))
+    return gold.payment_mix_monthly(yellow_records(spark, raw_root))
 
 
 def tip_rate_by_zone(spark: SparkSession, raw_root: str) -> DataFrame:
-    return gold.tip_rate_by_zone(read_raw(spark, raw_root, "yellow_rides", YELLOW_RAW_SCHEMA))
+    return gold.tip_rate_by_zone(yellow_records(spark, raw_root))
 
 
 def hire_driver_pay_ratio(spark: SparkSession, raw_root: str) -> DataFrame:
-    return gold.hire_driver_pay_ratio(read_raw(spark, raw_root, "hire_rides", HIRE_RAW_SCHEMA))
+    return gold.hire_driver_pay_ratio(hire_records(spark, raw_root))
 
 
 def hire_wait_percentiles(spark: SparkSession, raw_root: str) -> DataFrame:
-    return gold.hire_wait_percentiles(read_raw(spark, raw_root, "hire_rides", HIRE_RAW_SCHEMA))
+    return gold.hire_wait_percentiles(hire_records(spark, raw_root))
 
 
 def yellow_anomaly_profile(spark: SparkSession, raw_root: str) -> DataFrame:

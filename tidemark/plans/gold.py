@@ -17,7 +17,10 @@ LANDING_COLUMNS = ("landed_file", "landed_at")
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:
-    """Raw trip records made distinct over every column except the landing columns."""
+    """Raw trip records made distinct over every column except the landing columns.
+
+    The record reports take such distinct records; the trip jobs keep them as a table.
+    """
     return raw.drop(*LANDING_COLUMNS).distinct()
 
 
@@ -99,9 +102,9 @@ def amount_percentiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def congestion_fee_by_zone(raw_yellow: DataFrame) -> DataFrame:
-    recs = distinct_records(raw_yellow)
-    return recs.groupBy(
+def congestion_fee_by_zone(records: DataFrame) -> DataFrame:
+    """Per pickup zone and month of distinct yellow records: records and congestion fee sums."""
+    return records.groupBy(
         F.col("PULocationID").alias("pickup_location_id"), month_text("tpep_pickup_datetime").alias("month")
     ).agg(
         F.count(F.lit(1)).alias("records"),
@@ -126,15 +129,17 @@ def daily_trips_by_vendor(trips: DataFrame) -> DataFrame:
     )
 
 
-def payment_mix_monthly(raw_yellow: DataFrame) -> DataFrame:
-    per = distinct_records(raw_yellow).groupBy(month_text("tpep_pickup_datetime").alias("month"), "payment_type").agg(
+def payment_mix_monthly(records: DataFrame) -> DataFrame:
+    """Share of distinct yellow records per payment type within each month."""
+    per = records.groupBy(month_text("tpep_pickup_datetime").alias("month"), "payment_type").agg(
         F.count(F.lit(1)).alias("records")
     )
     return per.withColumn("share", F.col("records") / F.sum("records").over(Window.partitionBy("month")))
 
 
-def tip_rate_by_zone(raw_yellow: DataFrame) -> DataFrame:
-    card = distinct_records(raw_yellow).where((F.col("payment_type") == 1) & (F.col("fare_amount") > 0))
+def tip_rate_by_zone(records: DataFrame) -> DataFrame:
+    """Tip as a fraction of fare for card-paid distinct yellow records with a positive fare."""
+    card = records.where((F.col("payment_type") == 1) & (F.col("fare_amount") > 0))
     return (
         card.groupBy(F.col("PULocationID").alias("pickup_location_id"))
         .agg(F.count(F.lit(1)).alias("records"), F.sum("tip_amount").alias("tip_sum"), F.sum("fare_amount").alias("fare_sum"))
@@ -142,17 +147,18 @@ def tip_rate_by_zone(raw_yellow: DataFrame) -> DataFrame:
     )
 
 
-def hire_driver_pay_ratio(raw_hire: DataFrame) -> DataFrame:
+def hire_driver_pay_ratio(records: DataFrame) -> DataFrame:
+    """Driver pay over base fare per licence and month of distinct for-hire records."""
     return (
-        distinct_records(raw_hire)
-        .groupBy("hvfhs_license_num", month_text("pickup_datetime").alias("month"))
+        records.groupBy("hvfhs_license_num", month_text("pickup_datetime").alias("month"))
         .agg(F.count(F.lit(1)).alias("records"), F.sum("base_passenger_fare").alias("fare_sum"), F.sum("driver_pay").alias("pay_sum"))
         .withColumn("pay_ratio", F.when(F.col("fare_sum") != 0, F.col("pay_sum") / F.col("fare_sum")))
     )
 
 
-def hire_wait_percentiles(raw_hire: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    waits = distinct_records(raw_hire).where(F.col("request_datetime").isNotNull())
+def hire_wait_percentiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile of request-to-pickup wait per pickup zone."""
+    waits = records.where(F.col("request_datetime").isNotNull())
     waits = waits.select("PULocationID", duration_seconds("request_datetime", "pickup_datetime").alias("wait"))
     return waits.groupBy(F.col("PULocationID").alias("pickup_location_id")).agg(
         F.count(F.lit(1)).alias("records"), F.percentile_approx("wait", [0.5, 0.9], accuracy).alias("_q")
