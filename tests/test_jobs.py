@@ -368,3 +368,15 @@ def test_wait_and_publish_lag_percentiles_are_near_exact_ranks(spark, sf_small):
         assert r["articles"] == len(vals)
         _check_rank(vals, 0.5, r["p50_s"])
         _check_rank(vals, 0.9, r["p90_s"])
+
+
+def test_long_batch_lists_are_ranked_distributed(spark, scratch, monkeypatch):
+    import tidemark.jobs.silver as silver
+
+    monkeypatch.setattr(silver, "SMALL_BATCH_LIST", 1)
+    rows = bronze(spark, [(1, d(2024, 1, 5), 10.0, "f2", d(2024, 2, 1)), (1, d(2024, 1, 5), 12.0, "f1", d(2024, 2, 1)),
+                          (2, d(2024, 1, 6), 3.0, "f1", d(2024, 2, 1)), (2, d(2024, 1, 6), 4.0, "f0", d(2024, 3, 1))])
+    wh = Warehouse(f"{scratch}/wh")
+    ingest(spark, SPEC, rows, wh, "2024-04-01")
+    assert table_rows(silver_table(spark, wh, SPEC)) == [(1, d(2024, 1, 5), 10.0), (2, d(2024, 1, 6), 4.0)]
+    assert silver.loads_table(spark, wh, SPEC).read().count() == 3

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.catalog import SourceSpec
+from tidemark.functions import month_text
 from tidemark.operators.batches import BATCH_ORDER, conflict_rows, latest_per_key, latest_per_key_ranked, per_batch_rows, rank_batches
 from tidemark.operators.mapping import does_not_fit, enforce_types, map_columns, resolve_processing_date
 from tidemark.operators.merge import check_unique_keys, insert_missing, upsert
@@ -116,10 +117,15 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
     table = silver_table(spark, warehouse, spec)
     pending = pending_batches(spark, warehouse, spec, bronze)
     batches = pending.select(*BATCH_ORDER).distinct()
-    if not batches.limit(1).count():
+    # A run's batch list is collected only when it is short (a checked bound); longer
+    # lists stay distributed.
+    listed = batches.limit(SMALL_BATCH_LIST + 1).collect()
+    if not listed:
         return LoadResult(spec.source_id, spec.target_table, "SUCCESS", 0, None, table)
-    observed = Observation(f"read_{uuid.uuid4().hex}")
-    pending = pending.observe(observed, F.count(F.lit(1)).alias("rows"))
+    batch_list = [tuple(r) for r in listed] if len(listed) <= SMALL_BATCH_LIST else None
+
+    read = Observation(f"read_{uuid.uuid4().hex}")
+    pending = pending.observe(read, F.count(F.lit(1)).alias("rows"))
     if last_row_wins:
         pending = pending.withColumn(_ROW_POS, F.monotonically_increasing_id())
     if as_one_batch:
@@ -135,21 +141,31 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
         misfits = mapped.where(does_not_fit(mapped, spec.types))
         mapped = enforce_types(mapped, spec.types, flag="_misfit").where(~F.col("_misfit")).drop("_misfit")
 
+    # The months the batch touches are gathered while it is staged (a few values per run).
+    seen = Observation(f"months_{uuid.uuid4().hex}")
+    if spec.partition_by:
+        month = month_text(spec.partition_by)
+        mapped = mapped.observe(seen, F.collect_set(month).alias("months"), F.count_if(month.isNull()).alias("no_month"))
+
     staging = warehouse.staging(spec.target_table)
     if spec.merge_keys:
         keys = list(spec.merge_keys)
         per_batch = per_batch_rows(mapped, keys, BATCH_ORDER, order_within_batch=_ROW_POS if last_row_wins else None)
+        conflicts = Observation(f"conflicts_{uuid.uuid4().hex}")
+        per_batch = per_batch.observe(conflicts, F.count_if("conflict").alias("n"))
         # Stage the per-batch rows: this cuts the lineage back to Bronze, so later steps
         # and retries after a lost executor read the staged files, not the raw scan.
         per_batch.write.mode("overwrite").parquet(f"{staging}/batches")
         staged = spark.read.parquet(f"{staging}/batches")
-        rows_read = observed.get.get("rows", 0)
-        if staged.where("conflict").limit(1).count():
+        rows_read = read.get.get("rows", 0)
+        if conflicts.get.get("n", 0):
             plain = map_columns(pending_batches(spark, warehouse, spec, bronze), spec.mappings, keep=list(BATCH_ORDER))
             quarantine = conflict_rows(plain, staged, keys)
             ParquetTable(spark, warehouse.quarantine(spec.target_table) + "/key_conflicts").append(quarantine)
         clean = staged.where(~F.col("conflict")).drop("conflict")
-        net = _latest_rows(spark, clean, keys, f"{staging}/ranks").withColumn("ingested_at", F.lit(day))
+        single = as_one_batch or (batch_list is not None and len(batch_list) == 1)
+        net = _latest_rows(spark, clean, keys, f"{staging}/ranks", batch_list, single)
+        net = net.withColumn("ingested_at", F.lit(day))
         if not table.exists():
             table._schema = silver_schema(spec, net)
             table.create(net)
@@ -157,42 +173,55 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
             net = _align(table, net, evolve, staging)
             # The month is derived from a key column, so a matched target row lies in the
             # same month as its source row: only the batch's months need rewriting.
-            months = table.touched_months(clean) if table.month_col else None
-            target = table.read(months=months) if table.month_col else table.read()
+            target = table.read(months=_months(seen)) if table.month_col else table.read()
             table.overwrite_months(upsert(target, net, keys, null_safe=True), f"{staging}/merge")
         history_table(spark, warehouse, spec).append(clean.withColumn("ingested_at", F.lit(day)))
     else:
         rows = mapped.drop(*keep).distinct().withColumn("ingested_at", F.lit(day))
         rows.write.mode("overwrite").parquet(f"{staging}/rows")
         rows = spark.read.parquet(f"{staging}/rows")
-        rows_read = observed.get.get("rows", 0)
+        rows_read = read.get.get("rows", 0)
         if not table.exists():
             table._schema = silver_schema(spec, rows)
             table.create(rows)
         else:
             rows = _align(table, rows, evolve, staging)
-            months = table.touched_months(rows) if table.month_col else None
-            target = table.read(months=months) if table.month_col else table.read()
+            target = table.read(months=_months(seen)) if table.month_col else table.read()
             table.overwrite_months(insert_missing(target, rows, spec.targets), f"{staging}/merge")
 
     if misfits is not None and misfits.limit(1).count():
         ParquetTable(spark, warehouse.quarantine(spec.target_table) + "/type_misfits").append(misfits.drop(*keep))
 
-    loads_table(spark, warehouse, spec).append(batches.withColumn("loaded_for", F.lit(day)))
+    loaded = spark.createDataFrame(batch_list, batches.schema) if batch_list is not None else batches
+    loads_table(spark, warehouse, spec).append(loaded.withColumn("loaded_for", F.lit(day)))
     return LoadResult(spec.source_id, spec.target_table, "SUCCESS", rows_read, None, table)
 
 
+def _months(seen: Observation) -> list[str | None]:
+    got = seen.get
+    return list(got.get("months") or []) + ([None] if got.get("no_month") else [])
+
+
+# Short batch lists are ranked on the driver; this bounds what is collected.
+SMALL_BATCH_LIST = 1_000
+
 # Batch ranks are broadcast to every task only up to this many batches (files) per run;
 # beyond it the latest row is picked by the batch columns themselves.
 MAX_BROADCAST_BATCHES = 500_000
 
 
-def _latest_rows(spark: SparkSession, clean: DataFrame, keys: list[str], rank_path: str) -> DataFrame:
+def _latest_rows(spark: SparkSession, clean: DataFrame, keys: list[str], rank_path: str, batch_list=None, single: bool = False) -> DataFrame:
     """Per key, the row of the latest batch, without the batch columns."""
-    rank_batches(clean, BATCH_ORDER).write.mode("overwrite").parquet(rank_path)
-    ranks = spark.read.parquet(rank_path)
-    if ranks.limit(MAX_BROADCAST_BATCHES + 1).count() > MAX_BROADCAST_BATCHES:
-        return latest_per_key(clean, keys).drop(*BATCH_ORDER)
+    if single:
+        return clean.drop(*BATCH_ORDER)
+    if batch_list is not None:
+        order = sorted(batch_list, key=lambda b: (b[0] is not None, b[0] or dt.datetime.min, b[1] is not None, b[1] or ""))
+        ranks = spark.createDataFrame([(*b, i) for i, b in enumerate(order)], "landed_at timestamp_ntz, landed_file string, batch_rank long")
+    else:
+        rank_batches(clean, BATCH_ORDER).write.mode("overwrite").parquet(rank_path)
+        ranks = spark.read.parquet(rank_path)
+        if ranks.limit(MAX_BROADCAST_BATCHES + 1).count() > MAX_BROADCAST_BATCHES:
+            return latest_per_key(clean, keys).drop(*BATCH_ORDER)
     cond = clean["landed_at"].eqNullSafe(ranks["landed_at"]) & clean["landed_file"].eqNullSafe(ranks["landed_file"])
     ranked = clean.join(F.broadcast(ranks), cond).select(clean["*"], ranks["batch_rank"]).drop(*BATCH_ORDER)
     return latest_per_key_ranked(ranked, keys)
