@@ -373,7 +373,7 @@ def test_wait_and_publish_lag_percentiles_are_near_exact_ranks(spark, sf_small):
 def test_long_batch_lists_are_ranked_distributed(spark, scratch, monkeypatch):
     import tidemark.jobs.silver as silver
 
-    monkeypatch.setattr(silver, "SMALL_BATCH_LIST", 1)
+    monkeypatch.setattr(silver.batch_ops, "SMALL_BATCH_LIST", 1)
     rows = bronze(spark, [(1, d(2024, 1, 5), 10.0, "f2", d(2024, 2, 1)), (1, d(2024, 1, 5), 12.0, "f1", d(2024, 2, 1)),
                           (2, d(2024, 1, 6), 3.0, "f1", d(2024, 2, 1)), (2, d(2024, 1, 6), 4.0, "f0", d(2024, 3, 1))])
     wh = Warehouse(f"{scratch}/wh")

@@ -29,7 +29,8 @@ from pyspark.sql import types as T
 
 from tidemark.catalog import SourceSpec
 from tidemark.functions import month_text
-from tidemark.operators.batches import BATCH_ORDER, conflict_rows, latest_per_key, latest_per_key_ranked, per_batch_rows, rank_batches
+from tidemark.operators import batches as batch_ops
+from tidemark.operators.batches import BATCH_ORDER, conflict_rows, latest_rows, per_batch_rows
 from tidemark.operators.mapping import does_not_fit, enforce_types, map_columns, resolve_processing_date
 from tidemark.operators.merge import check_unique_keys, insert_missing, upsert
 from tidemark.sinks import ParquetTable
@@ -119,10 +120,10 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
     batches = pending.select(*BATCH_ORDER).distinct()
     # A run's batch list is collected only when it is short (a checked bound); longer
     # lists stay distributed.
-    listed = batches.limit(SMALL_BATCH_LIST + 1).collect()
+    listed = batches.limit(batch_ops.SMALL_BATCH_LIST + 1).collect()
     if not listed:
         return LoadResult(spec.source_id, spec.target_table, "SUCCESS", 0, None, table)
-    batch_list = [tuple(r) for r in listed] if len(listed) <= SMALL_BATCH_LIST else None
+    batch_list = [tuple(r) for r in listed] if len(listed) <= batch_ops.SMALL_BATCH_LIST else None
 
     read = Observation(f"read_{uuid.uuid4().hex}")
     pending = pending.observe(read, F.count(F.lit(1)).alias("rows"))
@@ -164,7 +165,7 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
             ParquetTable(spark, warehouse.quarantine(spec.target_table) + "/key_conflicts").append(quarantine)
         clean = staged.where(~F.col("conflict")).drop("conflict")
         single = as_one_batch or (batch_list is not None and len(batch_list) == 1)
-        net = _latest_rows(spark, clean, keys, f"{staging}/ranks", batch_list, single)
+        net = latest_rows(spark, clean, keys, f"{staging}/ranks", batch_list, single)
         net = net.withColumn("ingested_at", F.lit(day))
         if not table.exists():
             table._schema = silver_schema(spec, net)
@@ -202,31 +203,6 @@ def _months(seen: Observation) -> list[str | None]:
     return list(got.get("months") or []) + ([None] if got.get("no_month") else [])
 
 
-# Short batch lists are ranked on the driver; this bounds what is collected.
-SMALL_BATCH_LIST = 1_000
-
-# Batch ranks are broadcast to every task only up to this many batches (files) per run;
-# beyond it the latest row is picked by the batch columns themselves.
-MAX_BROADCAST_BATCHES = 500_000
-
-
-def _latest_rows(spark: SparkSession, clean: DataFrame, keys: list[str], rank_path: str, batch_list=None, single: bool = False) -> DataFrame:
-    """Per key, the row of the latest batch, without the batch columns."""
-    if single:
-        return clean.drop(*BATCH_ORDER)
-    if batch_list is not None:
-        order = sorted(batch_list, key=lambda b: (b[0] is not None, b[0] or dt.datetime.min, b[1] is not None, b[1] or ""))
-        ranks = spark.createDataFrame([(*b, i) for i, b in enumerate(order)], "landed_at timestamp_ntz, landed_file string, batch_rank long")
-    else:
-        rank_batches(clean, BATCH_ORDER).write.mode("overwrite").parquet(rank_path)
-        ranks = spark.read.parquet(rank_path)
-        if ranks.limit(MAX_BROADCAST_BATCHES + 1).count() > MAX_BROADCAST_BATCHES:
-            return latest_per_key(clean, keys).drop(*BATCH_ORDER)
-    cond = clean["landed_at"].eqNullSafe(ranks["landed_at"]) & clean["landed_file"].eqNullSafe(ranks["landed_file"])
-    ranked = clean.join(F.broadcast(ranks), cond).select(clean["*"], ranks["batch_rank"]).drop(*BATCH_ORDER)
-    return latest_per_key_ranked(ranked, keys)
-
-
 def _align(table: ParquetTable, rows: DataFrame, evolve: bool, staging: str) -> DataFrame:
     """Fit a batch to the table's columns; added columns need ``evolve`` and go last."""
     table.check_columns(rows, evolve=evolve)

@@ -17,9 +17,10 @@ large share of the rows is reduced before it is shuffled.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_ORDER = ("landed_at", "landed_file")
@@ -116,3 +117,34 @@ def key_load_history(clean: DataFrame, keys: Sequence[str], order_cols: Sequence
         .where(F.col("loads") >= 2)
         .select(*keys, "loads", "first_file", "last_file", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("changed"))
     )
+
+
+# Short batch lists are ranked on the driver; this bounds what is collected.
+SMALL_BATCH_LIST = 1_000
+
+# Batch ranks are broadcast to every task only up to this many batches (files) per run;
+# beyond it the latest row is picked by the batch columns themselves.
+MAX_BROADCAST_BATCHES = 500_000
+
+
+def latest_rows(spark: SparkSession, clean: DataFrame, keys: Sequence[str], rank_path: str, batch_list=None, single: bool = False) -> DataFrame:
+    """Per key, the row of the latest batch, without the batch columns.
+
+    ``batch_list`` (the run's distinct (landed_at, landed_file) pairs, when short) is
+    ranked on the driver; otherwise the ranks come from a distributed sort written to
+    ``rank_path``. Ranks are broadcast only under ``MAX_BROADCAST_BATCHES``; beyond it
+    the batch columns order the rows directly. ``single`` says there is one batch.
+    """
+    if single:
+        return clean.drop(*BATCH_ORDER)
+    if batch_list is not None:
+        order = sorted(batch_list, key=lambda b: (b[0] is not None, b[0] or dt.datetime.min, b[1] is not None, b[1] or ""))
+        ranks = spark.createDataFrame([(*b, i) for i, b in enumerate(order)], "landed_at timestamp_ntz, landed_file string, batch_rank long")
+    else:
+        rank_batches(clean, BATCH_ORDER).write.mode("overwrite").parquet(rank_path)
+        ranks = spark.read.parquet(rank_path)
+        if ranks.limit(MAX_BROADCAST_BATCHES + 1).count() > MAX_BROADCAST_BATCHES:
+            return latest_per_key(clean, keys).drop(*BATCH_ORDER)
+    cond = clean["landed_at"].eqNullSafe(ranks["landed_at"]) & clean["landed_file"].eqNullSafe(ranks["landed_file"])
+    ranked = clean.join(F.broadcast(ranks), cond).select(clean["*"], ranks["batch_rank"]).drop(*BATCH_ORDER)
+    return latest_per_key_ranked(ranked, keys)
