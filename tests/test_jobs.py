@@ -380,3 +380,35 @@ def test_long_batch_lists_are_ranked_distributed(spark, scratch, monkeypatch):
     ingest(spark, SPEC, rows, wh, "2024-04-01")
     assert table_rows(silver_table(spark, wh, SPEC)) == [(1, d(2024, 1, 5), 10.0), (2, d(2024, 1, 6), 4.0)]
     assert silver.loads_table(spark, wh, SPEC).read().count() == 3
+
+
+def test_alert_and_threshold_streams_count_each_event_once(spark, scratch):
+    from tidemark.sources.raw import AUDIT_SCHEMA
+    from tidemark.streaming.jobs import failure_alerts_stream, failure_threshold_stream
+
+    landed = f"{scratch}/audit"
+    os.makedirs(landed)
+
+    def write(name, rows):
+        spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.parquet(f"{landed}/{name}")
+
+    day = dt.date(2024, 1, 1)
+    write("a", [(1, "j", day, d(2024, 1, 1, 1), "STARTED", None), (2, "j", day, d(2024, 1, 1, 2), "failed ", "boom"),
+                (3, "j", day, d(2024, 1, 1, 3), "FAILED", None)])
+    wh = Warehouse(f"{scratch}/wh")
+
+    def run():
+        stream = file_stream(spark, landed, AUDIT_SCHEMA, recursive=True, max_files_per_trigger=1)
+        q1, alerts = failure_alerts_stream(spark, stream, wh)
+        run_to_end(q1)
+        stream = file_stream(spark, landed, AUDIT_SCHEMA, recursive=True, max_files_per_trigger=1)
+        q2, counts = failure_threshold_stream(spark, stream, wh)
+        run_to_end(q2)
+        return sorted(r["seq"] for r in alerts.read().collect()), sorted(tuple(r) for r in counts.read().collect())
+
+    assert run() == ([2, 3], [("j", day, 2, False)])
+    # the same failure written again, a late failure for the same day, and one for a new day
+    write("b", [(3, "j", day, d(2024, 1, 1, 3), "FAILED", None), (4, "j", day, d(2024, 1, 1, 0, 30), "FAILED", "late"),
+                (5, "k", dt.date(2024, 2, 1), d(2024, 2, 1, 1), "FAILED", None)])
+    assert run() == ([2, 3, 4, 5], [("j", day, 3, True), ("k", dt.date(2024, 2, 1), 1, False)])
+    assert run() == ([2, 3, 4, 5], [("j", day, 3, True), ("k", dt.date(2024, 2, 1), 1, False)])
