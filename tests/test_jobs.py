@@ -412,3 +412,19 @@ def test_alert_and_threshold_streams_count_each_event_once(spark, scratch):
                 (5, "k", dt.date(2024, 2, 1), d(2024, 2, 1, 1), "FAILED", None)])
     assert run() == ([2, 3, 4, 5], [("j", day, 3, True), ("k", dt.date(2024, 2, 1), 1, False)])
     assert run() == ([2, 3, 4, 5], [("j", day, 3, True), ("k", dt.date(2024, 2, 1), 1, False)])
+
+
+def test_merge_into_rejects_two_source_rows_for_one_key_and_leaves_table(spark, scratch):
+    from tidemark.jobs.silver import merge_into
+    from tidemark.operators.merge import KeyConflictError
+    from tidemark.sinks import ParquetTable
+
+    table = ParquetTable(spark, f"{scratch}/t", partition_by="ts")
+    base = spark.createDataFrame([(1, d(2024, 1, 1), "a"), (2, d(2024, 2, 1), "b")], "k long, ts timestamp_ntz, v string")
+    merge_into(table, base, ["k", "ts"], f"{scratch}/s1")
+    bad = spark.createDataFrame([(1, d(2024, 1, 1), "x"), (1, d(2024, 1, 1), "y")], "k long, ts timestamp_ntz, v string")
+    with pytest.raises(KeyConflictError):
+        merge_into(table, bad, ["k", "ts"], f"{scratch}/s2")
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, d(2024, 1, 1), "a"), (2, d(2024, 2, 1), "b")]
+    merge_into(table, bad.limit(1).withColumn("v", F.lit(None).cast("string")), ["k", "ts"], f"{scratch}/s3")
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, d(2024, 1, 1), None), (2, d(2024, 2, 1), "b")]

@@ -7,7 +7,6 @@ crash a re-run skips the months whose latest audit event is SUCCESS and loads th
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -9,7 +9,6 @@ later sources are reported SKIPPED. Adding a source needs only a catalog row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.catalog import LAST_ROW_WINS, load_catalog, validate_catalog
 from tidemark.jobs.bronze import raw_columns

@@ -198,6 +198,23 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
     return LoadResult(spec.source_id, spec.target_table, "SUCCESS", rows_read, None, table)
 
 
+def merge_into(table: ParquetTable, source: DataFrame, keys: list[str], staging: str, null_safe: bool = True) -> None:
+    """MERGE a prepared batch into a month-partitioned table: matched rows take every
+    source value, unmatched source rows are inserted, nothing is deleted.
+
+    Fails before writing, leaving the table unchanged, when two source rows share a key.
+    Only the months of the batch are read and rewritten, which is valid when the month
+    comes from a key column (a matched row cannot change month).
+    """
+    check_unique_keys(source, keys)
+    if not table.exists():
+        table.create(source)
+        return
+    months = table.touched_months(source) if table.month_col else None
+    target = table.read(months=months) if table.month_col else table.read()
+    table.overwrite_months(upsert(target, source.select(*target.columns), keys, null_safe=null_safe), staging)
+
+
 def _months(seen: Observation) -> list[str | None]:
     got = seen.get
     return list(got.get("months") or []) + ([None] if got.get("no_month") else [])
