@@ -428,3 +428,28 @@ def test_merge_into_rejects_two_source_rows_for_one_key_and_leaves_table(spark,
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, d(2024, 1, 1), "a"), (2, d(2024, 2, 1), "b")]
     merge_into(table, bad.limit(1).withColumn("v", F.lit(None).cast("string")), ["k", "ts"], f"{scratch}/s3")
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, d(2024, 1, 1), None), (2, d(2024, 2, 1), "b")]
+
+
+def test_new_bronze_files_are_found_by_listing_and_loaded_alone(spark, scratch):
+    from tidemark.catalog import YELLOW_TAXI
+    from tidemark.jobs.trips import load_new_files, pending_files
+    from tidemark.sources.raw import YELLOW_TRIP_FIELDS
+
+    root = f"{scratch}/bronze"
+
+    def land(month, rows):
+        data = [tuple([v, p, p + dt.timedelta(minutes=9)] + [None] * 13 + [a] + [None] * 3) for v, p, a in rows]
+        folder = f"{root}/bronze/yellow_trips/year=2024/month={month}"
+        spark.createDataFrame(data, YELLOW_TRIP_FIELDS).coalesce(1).write.mode("overwrite").parquet(folder)
+
+    land("01", [(1, d(2024, 1, 5), 10.0), (2, d(2024, 1, 6), 11.0)])
+    wh = Warehouse(f"{scratch}/wh")
+    first = load_new_files(spark, root, YELLOW_TAXI, wh, "2024-04-01")
+    assert first.rows_read == 2
+    assert load_new_files(spark, root, YELLOW_TAXI, wh, "2024-04-01") is None
+    land("02", [(1, d(2024, 1, 5), 15.0)])
+    assert len(pending_files(spark, root, YELLOW_TAXI, wh)) == 1
+    second = load_new_files(spark, root, YELLOW_TAXI, wh, "2024-04-01")
+    assert second.rows_read == 1
+    got = sorted((r["vendor_id"], r["total_amount"]) for r in second.table.read().collect())
+    assert got == [(1, 15.0), (2, 11.0)]

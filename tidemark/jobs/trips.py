@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.catalog import HVFHV_TAXI, LAST_ROW_WINS, TAXI_ZONES, YELLOW_TAXI, SourceSpec
-from tidemark.jobs.silver import LoadResult, ingest
+from tidemark.jobs.silver import LoadResult, ingest, loads_table
 from tidemark.operators.quality import YELLOW_SUITE, enforce, validate
 from tidemark.plans import gold
 from tidemark.sources.raw import HIRE_RAW_SCHEMA, YELLOW_RAW_SCHEMA, ZONE_CSV_SCHEMA, read_raw, scan_files
@@ -48,6 +48,36 @@ def bronze_rows(spark: SparkSession, bronze_root: str, spec: SourceSpec) -> Data
     return scan_files(spark, path, schema, file_format=spec.format, with_landing=True)
 
 
+def pending_files(spark: SparkSession, bronze_root: str, spec: SourceSpec, warehouse: Warehouse) -> list[str]:
+    """Paths of the source's Bronze files not yet loaded, from file metadata only (no rows read)."""
+    listed = spark.read.format("binaryFile").load(f"{bronze_root.rstrip('/')}/{spec.source_path}").select(
+        "path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
+    )
+    loads = loads_table(spark, warehouse, spec)
+    if loads.exists():
+        done = loads.read().select("landed_file", "landed_at")
+        cond = (listed["path"] == done["landed_file"]) & (listed["modified_at"] == done["landed_at"])
+        listed = listed.join(done, cond, "left_anti")
+    return [r[0] for r in listed.select("path").collect()]
+
+
+def load_new_files(
+    spark: SparkSession, bronze_root: str, spec: SourceSpec, warehouse: Warehouse, processing_date: str | None = None
+) -> LoadResult | None:
+    """Load only the Bronze files that landed since the last load; None when there are none.
+
+    The pending files are found from the storage listing, so a run reads the new files
+    and never rescans the ones already loaded.
+    """
+    paths = pending_files(spark, bronze_root, spec, warehouse)
+    if not paths:
+        return None
+    _, schema = LANDED_TABLES[spec.source_id]
+    schema = T.StructType([f for f in schema.fields if f.name not in ("landed_file", "landed_at")])
+    rows = scan_files(spark, paths, schema, file_format=spec.format, with_landing=True)
+    return ingest(spark, spec, rows, warehouse, processing_date, last_row_wins=spec.source_id in LAST_ROW_WINS)
+
+
 def load_source(
     spark: SparkSession,
     raw_root: str,
