@@ -116,6 +116,9 @@ def ingest(
 
 def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wins) -> LoadResult:
     table = silver_table(spark, warehouse, spec)
+    if last_row_wins and _ROW_POS not in bronze.columns:
+        # Positions are taken straight after the scan, before any join could reorder rows.
+        bronze = bronze.withColumn(_ROW_POS, F.monotonically_increasing_id())
     pending = pending_batches(spark, warehouse, spec, bronze)
     batches = pending.select(*BATCH_ORDER).distinct()
     # A run's batch list is collected only when it is short (a checked bound); longer
@@ -127,8 +130,6 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
 
     read = Observation(f"read_{uuid.uuid4().hex}")
     pending = pending.observe(read, F.count(F.lit(1)).alias("rows"))
-    if last_row_wins:
-        pending = pending.withColumn(_ROW_POS, F.monotonically_increasing_id())
     if as_one_batch:
         pending = pending.withColumn("landed_file", F.lit(f"batch-{uuid.uuid4().hex}")).withColumn(
             "landed_at", F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
