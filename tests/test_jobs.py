@@ -224,7 +224,9 @@ def _check_rank(values, q, got):
     assert min(abs(r - want) for r in ranks) <= tol
 
 
-def test_approximate_percentiles_are_actual_values_near_the_exact_rank(spark, sf_small):
+@pytest.mark.parametrize("dataset", ["sf_small", "odd"])
+def test_approximate_percentiles_are_actual_values_near_the_exact_rank(spark, request, dataset):
+    sf_small = request.getfixturevalue(dataset)
     from tidemark.jobs import audit, trips
     from tidemark.plans.audit import run_durations
     from tidemark.sources.raw import read_audit_log
@@ -242,7 +244,9 @@ def test_approximate_percentiles_are_actual_values_near_the_exact_rank(spark, sf
             _check_rank(vals, q, r[name])
 
 
-def test_distinct_url_estimate_within_five_percent(spark, sf_small):
+@pytest.mark.parametrize("dataset", ["sf_small", "odd"])
+def test_distinct_url_estimate_within_five_percent(spark, request, dataset):
+    sf_small = request.getfixturevalue(dataset)
     from tidemark.jobs import news
 
     flat = news.news_articles_flat(spark, sf_small)
@@ -348,7 +352,9 @@ def test_sql_over_binds_frames_without_views(spark):
     assert [tuple(r) for r in out.collect()] == [(1, "X")]
 
 
-def test_wait_and_publish_lag_percentiles_are_near_exact_ranks(spark, sf_small):
+@pytest.mark.parametrize("dataset", ["sf_small", "odd"])
+def test_wait_and_publish_lag_percentiles_are_near_exact_ranks(spark, request, dataset):
+    sf_small = request.getfixturevalue(dataset)
     from tidemark.functions import duration_seconds, parse_utc_instant
     from tidemark.jobs import news, trips
     from tidemark.plans.gold import distinct_records
