@@ -459,3 +459,35 @@ def test_new_bronze_files_are_found_by_listing_and_loaded_alone(spark, scratch):
     assert second.rows_read == 1
     got = sorted((r["vendor_id"], r["total_amount"]) for r in second.table.read().collect())
     assert got == [(1, 15.0), (2, 11.0)]
+
+
+def test_catalog_run_stops_at_first_failure_and_keeps_earlier_loads(spark, scratch, sf_small, monkeypatch):
+    import tidemark.jobs.catalog_run as run
+    from tidemark.catalog import CatalogError
+    from tidemark.sources.raw import raw_path
+
+    os.makedirs(f"{scratch}/site")
+    with open(f"{scratch}/site/z.csv", "w") as f:
+        f.write("LocationID,Borough,Zone,service_zone\n1,EWR,Newark,EWR\n")
+    manifest = spark.createDataFrame([("taxi_zones", None, f"file://{scratch}/site/z.csv", "bronze/static/")],
+                                     "source_id string, month string, url string, dest_dir string")
+    listing = spark.createDataFrame([], "path string, modified_at timestamp_ntz, length long")
+    catalog = spark.read.parquet(raw_path(sf_small, "catalog_sources"))
+    real_ingest = run.ingest
+
+    def failing(spark_, spec, *args, **kwargs):
+        if spec.source_id == "hvfhv_taxi":
+            raise RuntimeError("made-up failure for the test")
+        return real_ingest(spark_, spec, *args, **kwargs)
+
+    monkeypatch.setattr(run, "ingest", failing)
+    wh = Warehouse(f"{scratch}/wh")
+    summary = {r["source_id"]: r for r in run.run_catalog(spark, catalog, manifest, listing, sf_small, wh, f"{scratch}/bronze").collect()}
+    assert [summary[s]["status"] for s in ("yellow_taxi", "hvfhv_taxi", "taxi_zones")] == ["SUCCESS", "FAILED", "SKIPPED"]
+    assert summary["yellow_taxi"]["rows_in_table"] > 0
+    assert os.path.exists(f"{scratch}/bronze/bronze/static/z.csv")
+
+    bad = catalog.withColumn("mappings", F.expr("transform(mappings, m -> named_struct('target', m.target, 'source', concat(m.source, '_x')))"))
+    with pytest.raises(CatalogError):
+        run.run_catalog(spark, bad, manifest, listing, sf_small, Warehouse(f"{scratch}/wh2"), f"{scratch}/bronze2")
+    assert not os.path.exists(f"{scratch}/bronze2")
