@@ -145,3 +145,13 @@ def test_catalog_validation_rejects_bad_mappings():
         validate_catalog([good], {"s": ["A"]})
     with pytest.raises(CatalogError):
         validate_catalog([SourceSpec("s", "p", "t", (("a", "A"),), merge_keys=("x",))], {"s": ["A"]})
+
+
+def test_scale_settings_size_partitions_to_the_input():
+    from tidemark.settings import scale_settings
+
+    small = scale_settings(10 << 20, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = scale_settings(100 << 40, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 819200
+    assert big["spark.sql.adaptive.enabled"] == "true"
