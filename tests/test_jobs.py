@@ -54,6 +54,7 @@ def test_mixed_integer_widths_lose_no_rows(spark, scratch):
 
 def test_unreadable_file_fails_unless_skipping_is_requested(spark, scratch):
     spark.createDataFrame([(1,)], "x long").coalesce(1).write.parquet(f"{scratch}/t")
+    # a made-up unreadable file for the test: text under a .parquet name
     with open(f"{scratch}/t/broken.parquet", "w") as f:
         f.write("not parquet")
     schema = T.StructType([T.StructField("x", T.LongType())])
