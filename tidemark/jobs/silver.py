@@ -30,7 +30,14 @@ from pyspark.sql import types as T
 from tidemark.catalog import SourceSpec
 from tidemark.functions import month_text
 from tidemark.operators import batches as batch_ops
-from tidemark.operators.batches import BATCH_ORDER, conflict_rows, latest_rows, per_batch_rows
+from tidemark.operators.batches import (
+    BATCH_ORDER,
+    batch_ranks,
+    conflict_rows,
+    latest_per_key,
+    latest_per_key_ranked,
+    per_batch_rows,
+)
 from tidemark.operators.mapping import does_not_fit, enforce_types, map_columns, resolve_processing_date
 from tidemark.operators.merge import check_unique_keys, insert_missing, upsert
 from tidemark.sinks import ParquetTable
@@ -131,9 +138,9 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
     read = Observation(f"read_{uuid.uuid4().hex}")
     pending = pending.observe(read, F.count(F.lit(1)).alias("rows"))
     if as_one_batch:
-        pending = pending.withColumn("landed_file", F.lit(f"batch-{uuid.uuid4().hex}")).withColumn(
-            "landed_at", F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
-        )
+        one = (dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), f"batch-{uuid.uuid4().hex}")
+        pending = pending.withColumn("landed_file", F.lit(one[1])).withColumn("landed_at", F.lit(one[0]).cast("timestamp_ntz"))
+        batch_list = [one]
     keep = list(BATCH_ORDER) + ([_ROW_POS] if last_row_wins else [])
     mapped = map_columns(pending, spec.mappings, keep=keep)
 
@@ -152,21 +159,38 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
     staging = warehouse.staging(spec.target_table)
     if spec.merge_keys:
         keys = list(spec.merge_keys)
-        per_batch = per_batch_rows(mapped, keys, BATCH_ORDER, order_within_batch=_ROW_POS if last_row_wins else None)
+        order_col = _ROW_POS if last_row_wins else None
+        # Each batch is named by a numeric rank in batch order; the small rank table is
+        # broadcast, so the shuffles group on (key, rank) instead of carrying file names.
+        ranks = batch_ranks(spark, batches, batch_list, f"{staging}/ranks")
+        if ranks is not None:
+            by_batch = mapped["landed_at"].eqNullSafe(ranks["landed_at"]) & mapped["landed_file"].eqNullSafe(ranks["landed_file"])
+            ranked = mapped.join(F.broadcast(ranks), by_batch).select(
+                *[mapped[c] for c in mapped.columns if c not in BATCH_ORDER], ranks["batch_rank"]
+            )
+            per_batch = per_batch_rows(ranked, keys, ["batch_rank"], order_within_batch=order_col)
+        else:
+            per_batch = per_batch_rows(mapped, keys, BATCH_ORDER, order_within_batch=order_col)
         conflicts = Observation(f"conflicts_{uuid.uuid4().hex}")
         per_batch = per_batch.observe(conflicts, F.count_if("conflict").alias("n"))
         # Stage the per-batch rows: this cuts the lineage back to Bronze, so later steps
         # and retries after a lost executor read the staged files, not the raw scan.
         per_batch.write.mode("overwrite").parquet(f"{staging}/batches")
         staged = spark.read.parquet(f"{staging}/batches")
+        if ranks is not None:
+            staged = staged.join(F.broadcast(ranks), "batch_rank")
         rows_read = read.get.get("rows", 0)
         if conflicts.get.get("n", 0):
             plain = map_columns(pending_batches(spark, warehouse, spec, bronze), spec.mappings, keep=list(BATCH_ORDER))
             quarantine = conflict_rows(plain, staged, keys)
             ParquetTable(spark, warehouse.quarantine(spec.target_table) + "/key_conflicts").append(quarantine)
         clean = staged.where(~F.col("conflict")).drop("conflict")
-        single = as_one_batch or (batch_list is not None and len(batch_list) == 1)
-        net = latest_rows(spark, clean, keys, f"{staging}/ranks", batch_list, single)
+        if ranks is None:
+            net = latest_per_key(clean, keys).drop(*BATCH_ORDER)
+        elif len(batch_list or ()) == 1:
+            net = clean.drop("batch_rank", *BATCH_ORDER)
+        else:
+            net = latest_per_key_ranked(clean.drop(*BATCH_ORDER), keys)
         net = net.withColumn("ingested_at", F.lit(day))
         if not table.exists():
             table._schema = silver_schema(spec, net)
@@ -177,7 +201,7 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
             # same month as its source row: only the batch's months need rewriting.
             target = table.read(months=_months(seen)) if table.month_col else table.read()
             table.overwrite_months(upsert(target, net, keys, null_safe=True), f"{staging}/merge")
-        history_table(spark, warehouse, spec).append(clean.withColumn("ingested_at", F.lit(day)))
+        history_table(spark, warehouse, spec).append(clean.drop("batch_rank").withColumn("ingested_at", F.lit(day)))
     else:
         rows = mapped.drop(*keep).distinct().withColumn("ingested_at", F.lit(day))
         rows.write.mode("overwrite").parquet(f"{staging}/rows")
@@ -194,7 +218,7 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
     if misfits is not None and misfits.limit(1).count():
         ParquetTable(spark, warehouse.quarantine(spec.target_table) + "/type_misfits").append(misfits.drop(*keep))
 
-    loaded = spark.createDataFrame(batch_list, batches.schema) if batch_list is not None else batches
+    loaded = spark.createDataFrame(listed, batches.schema) if len(listed) <= batch_ops.SMALL_BATCH_LIST else batches
     loads_table(spark, warehouse, spec).append(loaded.withColumn("loaded_for", F.lit(day)))
     return LoadResult(spec.source_id, spec.target_table, "SUCCESS", rows_read, None, table)
 

@@ -127,6 +127,24 @@ SMALL_BATCH_LIST = 1_000
 MAX_BROADCAST_BATCHES = 500_000
 
 
+def batch_ranks(spark: SparkSession, batches: DataFrame, batch_list=None, rank_path: str | None = None) -> DataFrame | None:
+    """(landed_at, landed_file, batch_rank) for a run's batches, rank increasing in batch order.
+
+    A short ``batch_list`` is ranked on the driver; otherwise the ranks come from a
+    distributed sort written to ``rank_path``. Returns None when there are more batches
+    than ``MAX_BROADCAST_BATCHES``, so the ranks cannot be broadcast.
+    """
+    schema = "landed_at timestamp_ntz, landed_file string, batch_rank long"
+    if batch_list is not None:
+        order = sorted(batch_list, key=lambda b: (b[0] is not None, b[0] or dt.datetime.min, b[1] is not None, b[1] or ""))
+        return spark.createDataFrame([(*b, i) for i, b in enumerate(order)], schema)
+    rank_batches(batches, BATCH_ORDER).write.mode("overwrite").parquet(rank_path)
+    ranks = spark.read.parquet(rank_path)
+    if ranks.limit(MAX_BROADCAST_BATCHES + 1).count() > MAX_BROADCAST_BATCHES:
+        return None
+    return ranks
+
+
 def latest_rows(spark: SparkSession, clean: DataFrame, keys: Sequence[str], rank_path: str, batch_list=None, single: bool = False) -> DataFrame:
     """Per key, the row of the latest batch, without the batch columns.
 
