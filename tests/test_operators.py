@@ -155,3 +155,17 @@ def test_scale_settings_size_partitions_to_the_input():
     big = scale_settings(100 << 40, 8000)
     assert int(big["spark.sql.shuffle.partitions"]) == 819200
     assert big["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_utc_wall_time_ignores_the_session_time_zone(spark):
+    from tidemark.functions import utc_wall_time
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        got = []
+        for tz in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            got.append(spark.range(1).select(utc_wall_time(F.timestamp_seconds(F.lit(1_700_000_000))).alias("t")).first()["t"])
+        assert got == [dt.datetime(2023, 11, 14, 22, 13, 20)] * 3
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -9,6 +9,7 @@ from tidemark.functions.columns import (
     null_safe_join_condition,
     parse_utc_instant,
     suffix_author,
+    utc_wall_time,
 )
 
 __all__ = [
@@ -19,4 +20,5 @@ __all__ = [
     "null_safe_join_condition",
     "parse_utc_instant",
     "suffix_author",
+    "utc_wall_time",
 ]

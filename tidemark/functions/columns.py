@@ -47,6 +47,12 @@ def parse_utc_instant(text: str | Column) -> Column:
     return F.when(c.rlike(_ISO_UTC), body.try_cast("timestamp_ntz"))
 
 
+def utc_wall_time(instant: str | Column) -> Column:
+    """A TIMESTAMP (an instant) as TIMESTAMP_NTZ holding its UTC wall time, whatever the session time zone."""
+    local = _col(instant).cast("timestamp_ntz")
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
+
+
 # Bronze paths carry the file's month as year=YYYY/month=MM.
 _PATH_MONTH = r"year=(\d{4})/month=(\d{2})"
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tidemark.catalog import HVFHV_TAXI, LAST_ROW_WINS, TAXI_ZONES, YELLOW_TAXI, SourceSpec
 from tidemark.jobs.silver import LoadResult, ingest, loads_table
 from tidemark.operators.quality import YELLOW_SUITE, enforce, validate
+from tidemark.functions import utc_wall_time
 from tidemark.plans import gold
 from tidemark.sources.raw import HIRE_RAW_SCHEMA, YELLOW_RAW_SCHEMA, ZONE_CSV_SCHEMA, read_raw, scan_files
 from tidemark.workspace import Warehouse, session_warehouse
@@ -51,7 +52,7 @@ def bronze_rows(spark: SparkSession, bronze_root: str, spec: SourceSpec) -> Data
 def pending_files(spark: SparkSession, bronze_root: str, spec: SourceSpec, warehouse: Warehouse) -> list[str]:
     """Paths of the source's Bronze files not yet loaded, from file metadata only (no rows read)."""
     listed = spark.read.format("binaryFile").load(f"{bronze_root.rstrip('/')}/{spec.source_path}").select(
-        "path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
+        "path", utc_wall_time(F.col("modificationTime")).alias("modified_at")
     )
     loads = loads_table(spark, warehouse, spec)
     if loads.exists():

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions import utc_wall_time
+
 _S, _L, _I, _D, _NTZ = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.TimestampNTZType()
 
 
@@ -164,7 +166,7 @@ def scan_files(
         df = df.select(
             "*",
             F.col("_metadata.file_path").alias("landed_file"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+            utc_wall_time(F.col("_metadata.file_modification_time")).alias("landed_at"),
         )
     return df
 
