@@ -169,3 +169,16 @@ def test_utc_wall_time_ignores_the_session_time_zone(spark):
         assert got == [dt.datetime(2023, 11, 14, 22, 13, 20)] * 3
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_key_history_ranked_matches_the_column_ordered_form(spark):
+    from tidemark.operators.batches import batch_ranks, key_load_history, key_load_history_ranked
+
+    t1, t2, t3 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)
+    clean = spark.createDataFrame(
+        [(1, t1, "f1", 5.0), (1, t2, "f2", 5.0), (2, t1, "f1", 1.0), (2, t3, "f3", None), (None, t2, "f2", 7.0), (None, t3, "f3", 8.0), (3, t3, "f3", 1.0)],
+        "k long, landed_at timestamp_ntz, landed_file string, v double",
+    )
+    ranks = batch_ranks(spark, clean.select("landed_at", "landed_file").distinct(), [(t1, "f1"), (t2, "f2"), (t3, "f3")])
+    want = [(1, 2, "f1", "f2", False), (2, 2, "f1", "f3", True), (None, 2, "f2", "f3", True)]
+    assert rows(key_load_history(clean, ["k"])) == rows(key_load_history_ranked(clean, ["k"], ranks)) == rows(spark.createDataFrame(want, "k long, loads long, first_file string, last_file string, changed boolean"))

@@ -100,8 +100,36 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_cols: Sequence[st
     return rows.groupBy(*keys).agg(F.max_by(payload, order).alias("_r")).select(*keys, *[F.col(f"_r.`{c}`").alias(c) for c in rest])
 
 
+def key_load_history_ranked(clean: DataFrame, keys: Sequence[str], ranks: DataFrame) -> DataFrame:
+    """Keys loaded by two or more batches: how many, first and last file, and whether values changed.
+
+    ``clean`` holds one row per (key, batch) with the batch columns; ``ranks`` numbers the
+    batches (see ``batch_ranks``) and is broadcast. The aggregation keeps fixed-width
+    buffers: first and last batch as min and max rank, and the change test column-wise.
+    """
+    by_batch = clean["landed_at"].eqNullSafe(ranks["landed_at"]) & clean["landed_file"].eqNullSafe(ranks["landed_file"])
+    ranked = clean.join(F.broadcast(ranks), by_batch).select(
+        *[clean[c] for c in clean.columns if c not in BATCH_ORDER], ranks["batch_rank"]
+    )
+    values = [c for c in ranked.columns if c not in keys and c != "batch_rank"]
+    aggs = [F.count(F.lit(1)).alias("loads"), F.min("batch_rank").alias("_first"), F.max("batch_rank").alias("_last")]
+    changed = F.lit(False)
+    for i, c in enumerate(values):
+        col = F.col(f"`{c}`")
+        aggs += [F.min(col).alias(f"_lo{i}"), F.max(col).alias(f"_hi{i}"), F.count(col).alias(f"_nn{i}")]
+        lo, hi, nn = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_nn{i}")
+        changed = changed | ((nn > 0) & (nn < F.col("loads"))) | ~lo.eqNullSafe(hi)
+    per_key = ranked.groupBy(*keys).agg(*aggs).where(F.col("loads") >= 2).select(*keys, "loads", "_first", "_last", changed.alias("changed"))
+    first = F.broadcast(ranks.select(F.col("batch_rank").alias("_first"), F.col("landed_file").alias("first_file")))
+    last = F.broadcast(ranks.select(F.col("batch_rank").alias("_last"), F.col("landed_file").alias("last_file")))
+    return per_key.join(first, "_first").join(last, "_last").select(*keys, "loads", "first_file", "last_file", "changed")
+
+
 def key_load_history(clean: DataFrame, keys: Sequence[str], order_cols: Sequence[str] = BATCH_ORDER, file_col: str = "landed_file") -> DataFrame:
-    """Keys loaded by two or more batches: how many, first and last file, and whether values changed."""
+    """Keys loaded by two or more batches: how many, first and last file, and whether values changed.
+
+    Orders batches by their columns directly (sort aggregation); ``key_load_history_ranked``
+    is the hash-aggregated form for a bounded number of batches."""
     values = [c for c in clean.columns if c not in keys and c not in order_cols and c != "conflict"]
     row = F.struct(*[F.col(f"`{c}`") for c in values])
     order = F.struct(*[F.col(c) for c in order_cols])
