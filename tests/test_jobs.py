@@ -492,3 +492,16 @@ def test_catalog_run_stops_at_first_failure_and_keeps_earlier_loads(spark, scrat
     with pytest.raises(CatalogError):
         run.run_catalog(spark, bad, manifest, listing, sf_small, Warehouse(f"{scratch}/wh2"), f"{scratch}/bronze2")
     assert not os.path.exists(f"{scratch}/bronze2")
+
+
+def test_tolerant_read_reports_the_files_it_skipped(spark, scratch):
+    from tidemark.sources.raw import scan_reporting_skipped
+
+    spark.createDataFrame([(1,), (2,)], "x long").coalesce(1).write.parquet(f"{scratch}/t")
+    # a made-up unreadable file for the test
+    with open(f"{scratch}/t/broken.parquet", "w") as f:
+        f.write("not parquet")
+    schema = T.StructType([T.StructField("x", T.LongType())])
+    rows, skipped = scan_reporting_skipped(spark, f"{scratch}/t/*.parquet", schema)
+    assert sorted(r["x"] for r in rows.collect()) == [1, 2]
+    assert [os.path.basename(r["path"]) for r in skipped.collect()] == ["broken.parquet"]

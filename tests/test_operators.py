@@ -182,3 +182,13 @@ def test_key_history_ranked_matches_the_column_ordered_form(spark):
     ranks = batch_ranks(spark, clean.select("landed_at", "landed_file").distinct(), [(t1, "f1"), (t2, "f2"), (t3, "f3")])
     want = [(1, 2, "f1", "f2", False), (2, 2, "f1", "f3", True), (None, 2, "f2", "f3", True)]
     assert rows(key_load_history(clean, ["k"])) == rows(key_load_history_ranked(clean, ["k"], ranks)) == rows(spark.createDataFrame(want, "k long, loads long, first_file string, last_file string, changed boolean"))
+
+
+def test_repeatable_ids_are_stable_and_distinct(spark):
+    flat = flatten_articles(_envelopes(spark))
+    a = multiply_articles(flat, 3, elements=2, id_from=("envelope_id", "pos"))
+    b = multiply_articles(flat, 3, elements=2, id_from=("envelope_id", "pos"))
+    ids_a = sorted(r["article_uuid"] for r in a.collect())
+    assert ids_a == sorted(r["article_uuid"] for r in b.collect())
+    assert len(set(ids_a)) == 6 and all(len(i) == 36 and i.count("-") == 4 for i in ids_a)
+    assert "envelope_id" not in a.columns

@@ -171,6 +171,27 @@ def scan_files(
     return df
 
 
+def scan_reporting_skipped(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    schema: T.StructType,
+    *,
+    file_format: str = "parquet",
+    multiline: bool | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """A tolerant read that also reports what it skipped.
+
+    Returns the rows of every readable file (with ``landed_file`` and ``landed_at``) and
+    the listed files that yielded no row: unreadable or empty ones. The second frame
+    anti-joins a metadata-only listing of the same paths with the files rows came from.
+    """
+    rows = scan_files(spark, paths, schema, file_format=file_format, ignore_corrupt=True, multiline=multiline, with_landing=True)
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    listed = spark.read.format("binaryFile").load(paths).select("path", "length")
+    named = rows.select(F.col("landed_file").alias("path")).distinct()
+    return rows, listed.join(named, "path", "left_anti")
+
+
 def read_raw(spark: SparkSession, raw_root: str, name: str, schema: T.StructType) -> DataFrame:
     """A raw table of ``raw_root`` read with its declared schema."""
     return scan_files(spark, raw_path(raw_root, name), schema)
