@@ -20,6 +20,7 @@ a failure also publishes an alert and is re-raised.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from dataclasses import dataclass
 
@@ -89,6 +90,16 @@ def pending_batches(spark: SparkSession, warehouse: Warehouse, spec: SourceSpec,
     return bronze.join(done, cond, "left_anti")
 
 
+_table_locks: dict[str, threading.Lock] = {}
+_locks_guard = threading.Lock()
+
+
+def _table_lock(path: str) -> threading.Lock:
+    """One lock per table path: loads of one table from this process run one at a time."""
+    with _locks_guard:
+        return _table_locks.setdefault(path, threading.Lock())
+
+
 def ingest(
     spark: SparkSession,
     spec: SourceSpec,
@@ -112,7 +123,8 @@ def ingest(
     ops = oplog(spark, warehouse)
     ops.record(spec.job_id, "STARTED", f"Source: {spec.source_id}", batch_date)
     try:
-        result = _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wins)
+        with _table_lock(warehouse.table(spec.target_table)):
+            result = _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wins)
     except Exception as e:
         ops.record(spec.job_id, "FAILED", str(e), batch_date)
         ops.alert(spec.job_id, str(e), batch_date)

@@ -23,6 +23,15 @@ log = logging.getLogger("tidemark")
 _lock = threading.Lock()
 _last_seq = 0
 
+# Appends to one folder from this process run one at a time: concurrent output commits
+# to the same folder would clash in its temporary directory.
+_append_locks: dict[str, threading.Lock] = {}
+
+
+def _append_lock(path: str) -> threading.Lock:
+    with _lock:
+        return _append_locks.setdefault(path, threading.Lock())
+
 
 def next_seq() -> int:
     """Increasing write order for events written from this process (microsecond clock)."""
@@ -45,7 +54,8 @@ class OpLog:
     def record(self, job_id: str, status: str, details: str | None, batch_date: str) -> None:
         try:
             row = self._event(job_id, status, details, batch_date)
-            self.spark.createDataFrame([row], AUDIT_SCHEMA).write.mode("append").parquet(self.audit_path)
+            with _append_lock(self.audit_path):
+                self.spark.createDataFrame([row], AUDIT_SCHEMA).write.mode("append").parquet(self.audit_path)
         except Exception as e:  # an audit write must never fail the job
             log.error("audit write failed for %s: %s", job_id, e)
 
@@ -53,7 +63,8 @@ class OpLog:
         try:
             row = self._event(job_id, "FAILED", error, batch_date)
             msg = alert_messages(self.spark.createDataFrame([row], AUDIT_SCHEMA))
-            msg.write.mode("append").parquet(self.alerts_path)
+            with _append_lock(self.alerts_path):
+                msg.write.mode("append").parquet(self.alerts_path)
         except Exception as e:
             log.error("alert publish failed for %s: %s", job_id, e)
 
