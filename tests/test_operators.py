@@ -192,3 +192,29 @@ def test_repeatable_ids_are_stable_and_distinct(spark):
     assert ids_a == sorted(r["article_uuid"] for r in b.collect())
     assert len(set(ids_a)) == 6 and all(len(i) == 36 and i.count("-") == 4 for i in ids_a)
     assert "envelope_id" not in a.columns
+
+
+def test_hour_start_does_not_depend_on_the_session_time_zone(spark):
+    from tidemark.functions import hour_start
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            got = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-10 02:45:10' AS t").select(hour_start("t").alias("h")).first()["h"]
+            assert got == dt.datetime(2024, 3, 10, 2, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_ntz_literal_keeps_wall_time_in_any_session_zone(spark):
+    from tidemark.functions import ntz_literal
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            got = spark.range(1).select(ntz_literal(dt.datetime(2024, 1, 1)).alias("t")).first()["t"]
+            assert got == dt.datetime(2024, 1, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -4,8 +4,10 @@ inside whole-stage code generation."""
 from tidemark.functions.columns import (
     duration_seconds,
     file_month,
+    hour_start,
     month_text,
     normalized_status,
+    ntz_literal,
     null_safe_join_condition,
     parse_utc_instant,
     suffix_author,
@@ -15,8 +17,10 @@ from tidemark.functions.columns import (
 __all__ = [
     "duration_seconds",
     "file_month",
+    "hour_start",
     "month_text",
     "normalized_status",
+    "ntz_literal",
     "null_safe_join_condition",
     "parse_utc_instant",
     "suffix_author",

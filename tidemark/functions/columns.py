@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,12 @@ def month_text(ts: str | Column) -> Column:
     return F.date_format(_col(ts), "yyyy-MM")
 
 
+def hour_start(ts: str | Column) -> Column:
+    """A TIMESTAMP_NTZ truncated to its hour, built from its own fields (no time zone involved)."""
+    c = _col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def duration_seconds(start: str | Column, end: str | Column) -> Column:
     """end minus start in whole seconds, truncated toward zero; negative values kept."""
     return F.timestamp_diff("SECOND", _col(start), _col(end))
@@ -47,6 +54,11 @@ def parse_utc_instant(text: str | Column) -> Column:
     return F.when(c.rlike(_ISO_UTC), body.try_cast("timestamp_ntz"))
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal with exactly this wall time (no time-zone conversion on the way)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def utc_wall_time(instant: str | Column) -> Column:
     """A TIMESTAMP (an instant) as TIMESTAMP_NTZ holding its UTC wall time, whatever the session time zone."""
     local = _col(instant).cast("timestamp_ntz")

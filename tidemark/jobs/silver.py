@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.catalog import SourceSpec
-from tidemark.functions import month_text
+from tidemark.functions import month_text, ntz_literal
 from tidemark.operators import batches as batch_ops
 from tidemark.operators.batches import (
     BATCH_ORDER,
@@ -151,7 +151,7 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
     pending = pending.observe(read, F.count(F.lit(1)).alias("rows"))
     if as_one_batch:
         one = (dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), f"batch-{uuid.uuid4().hex}")
-        pending = pending.withColumn("landed_file", F.lit(one[1])).withColumn("landed_at", F.lit(one[0]).cast("timestamp_ntz"))
+        pending = pending.withColumn("landed_file", F.lit(one[1])).withColumn("landed_at", ntz_literal(one[0]))
         batch_list = [one]
     keep = list(BATCH_ORDER) + ([_ROW_POS] if last_row_wins else [])
     mapped = map_columns(pending, spec.mappings, keep=keep)
