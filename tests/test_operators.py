@@ -218,3 +218,21 @@ def test_ntz_literal_keeps_wall_time_in_any_session_zone(spark):
             assert got == dt.datetime(2024, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_duration_seconds_truncates_and_ignores_the_session_zone(spark):
+    from tidemark.functions import duration_seconds
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    pairs = spark.createDataFrame(
+        [(dt.datetime(2024, 3, 10, 1, 59), dt.datetime(2024, 3, 10, 2, 30)),  # 02:30 does not exist in New York
+         (dt.datetime(2024, 3, 10, 3, 0, 0, 700000), dt.datetime(2024, 3, 10, 3, 0)),
+         (dt.datetime(2023, 12, 31, 23, 59, 59), dt.datetime(2024, 1, 1, 0, 0, 1, 999999))],
+        "s timestamp_ntz, e timestamp_ntz",
+    )
+    try:
+        for tz in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            assert [r[0] for r in pairs.select(duration_seconds("s", "e")).collect()] == [1860, 0, 2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

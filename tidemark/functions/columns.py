@@ -27,9 +27,22 @@ def hour_start(ts: str | Column) -> Column:
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
+def wall_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ's wall time, from its own fields.
+
+    No time zone is involved, so a wall time that does not exist or repeats in the
+    session's zone (a daylight-saving change) is still measured exactly.
+    """
+    c = _col(ts)
+    days = F.unix_date(F.to_date(c)).cast("long")
+    seconds = days * 86_400 + F.hour(c) * 3_600 + F.minute(c) * 60 + F.second(c)
+    return seconds * 1_000_000 + F.date_format(c, "SSSSSS").cast("long")
+
+
 def duration_seconds(start: str | Column, end: str | Column) -> Column:
     """end minus start in whole seconds, truncated toward zero; negative values kept."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    micros = wall_micros(end) - wall_micros(start)
+    return F.when(micros >= 0, F.floor(micros / 1_000_000)).otherwise(F.ceil(micros / 1_000_000)).cast("long")
 
 
 def normalized_status(status: str | Column) -> Column:
