@@ -505,3 +505,10 @@ def test_tolerant_read_reports_the_files_it_skipped(spark, scratch):
     rows, skipped = scan_reporting_skipped(spark, f"{scratch}/t/*.parquet", schema)
     assert sorted(r["x"] for r in rows.collect()) == [1, 2]
     assert [os.path.basename(r["path"]) for r in skipped.collect()] == ["broken.parquet"]
+
+
+def test_quality_suite_reads_the_table_once(spark, sf_small):
+    from tidemark.jobs import trips
+
+    plan = trips.yellow_quality_gate(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
