@@ -133,8 +133,21 @@ def ingest(
     return result
 
 
+@dataclass
+class _Run:
+    """What one load works with: the source, its table, the run's staging folder and date."""
+
+    spark: SparkSession
+    spec: SourceSpec
+    warehouse: Warehouse
+    table: ParquetTable
+    day: str
+    staging: str
+    evolve: bool
+
+
 def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wins) -> LoadResult:
-    table = silver_table(spark, warehouse, spec)
+    run = _Run(spark, spec, warehouse, silver_table(spark, warehouse, spec), day, warehouse.staging(spec.target_table), evolve)
     if last_row_wins and _ROW_POS not in bronze.columns:
         # Positions are taken straight after the scan, before any join could reorder rows.
         bronze = bronze.withColumn(_ROW_POS, F.monotonically_increasing_id())
@@ -144,7 +157,7 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
     # lists stay distributed.
     listed = batches.limit(batch_ops.SMALL_BATCH_LIST + 1).collect()
     if not listed:
-        return LoadResult(spec.source_id, spec.target_table, "SUCCESS", 0, None, table)
+        return LoadResult(spec.source_id, spec.target_table, "SUCCESS", 0, None, run.table)
     batch_list = [tuple(r) for r in listed] if len(listed) <= batch_ops.SMALL_BATCH_LIST else None
 
     read = Observation(f"read_{uuid.uuid4().hex}")
@@ -168,71 +181,80 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
         month = month_text(spec.partition_by)
         mapped = mapped.observe(seen, F.collect_set(month).alias("months"), F.count_if(month.isNull()).alias("no_month"))
 
-    staging = warehouse.staging(spec.target_table)
     if spec.merge_keys:
-        keys = list(spec.merge_keys)
+        ranks = batch_ranks(spark, batches, batch_list, f"{run.staging}/ranks")
+        single = batch_list is not None and len(batch_list) == 1
         order_col = _ROW_POS if last_row_wins else None
-        # Each batch is named by a numeric rank in batch order; the small rank table is
-        # broadcast, so the shuffles group on (key, rank) instead of carrying file names.
-        ranks = batch_ranks(spark, batches, batch_list, f"{staging}/ranks")
-        if ranks is not None:
-            by_batch = mapped["landed_at"].eqNullSafe(ranks["landed_at"]) & mapped["landed_file"].eqNullSafe(ranks["landed_file"])
-            ranked = mapped.join(F.broadcast(ranks), by_batch).select(
-                *[mapped[c] for c in mapped.columns if c not in BATCH_ORDER], ranks["batch_rank"]
-            )
-            per_batch = per_batch_rows(ranked, keys, ["batch_rank"], order_within_batch=order_col)
-        else:
-            per_batch = per_batch_rows(mapped, keys, BATCH_ORDER, order_within_batch=order_col)
-        conflicts = Observation(f"conflicts_{uuid.uuid4().hex}")
-        per_batch = per_batch.observe(conflicts, F.count_if("conflict").alias("n"))
-        # Stage the per-batch rows: this cuts the lineage back to Bronze, so later steps
-        # and retries after a lost executor read the staged files, not the raw scan.
-        per_batch.write.mode("overwrite").parquet(f"{staging}/batches")
-        staged = spark.read.parquet(f"{staging}/batches")
-        if ranks is not None:
-            staged = staged.join(F.broadcast(ranks), "batch_rank")
-        rows_read = read.get.get("rows", 0)
-        if conflicts.get.get("n", 0):
-            plain = map_columns(pending_batches(spark, warehouse, spec, bronze), spec.mappings, keep=list(BATCH_ORDER))
-            quarantine = conflict_rows(plain, staged, keys)
-            ParquetTable(spark, warehouse.quarantine(spec.target_table) + "/key_conflicts").append(quarantine)
-        clean = staged.where(~F.col("conflict")).drop("conflict")
-        if ranks is None:
-            net = latest_per_key(clean, keys).drop(*BATCH_ORDER)
-        elif len(batch_list or ()) == 1:
-            net = clean.drop("batch_rank", *BATCH_ORDER)
-        else:
-            net = latest_per_key_ranked(clean.drop(*BATCH_ORDER), keys)
-        net = net.withColumn("ingested_at", F.lit(day))
-        if not table.exists():
-            table._schema = silver_schema(spec, net)
-            table.create(net)
-        else:
-            net = _align(table, net, evolve, staging)
-            # The month is derived from a key column, so a matched target row lies in the
-            # same month as its source row: only the batch's months need rewriting.
-            target = table.read(months=_months(seen)) if table.month_col else table.read()
-            table.overwrite_months(upsert(target, net, keys, null_safe=True), f"{staging}/merge")
-        history_table(spark, warehouse, spec).append(clean.drop("batch_rank").withColumn("ingested_at", F.lit(day)))
+        _upsert_batches(run, mapped, ranks, single, order_col, seen, lambda: pending_batches(spark, warehouse, spec, bronze))
     else:
-        rows = mapped.drop(*keep).distinct().withColumn("ingested_at", F.lit(day))
-        rows.write.mode("overwrite").parquet(f"{staging}/rows")
-        rows = spark.read.parquet(f"{staging}/rows")
-        rows_read = read.get.get("rows", 0)
-        if not table.exists():
-            table._schema = silver_schema(spec, rows)
-            table.create(rows)
-        else:
-            rows = _align(table, rows, evolve, staging)
-            target = table.read(months=_months(seen)) if table.month_col else table.read()
-            table.overwrite_months(insert_missing(target, rows, spec.targets), f"{staging}/merge")
+        _insert_new_rows(run, mapped.drop(*keep), seen)
+    rows_read = read.get.get("rows", 0)
 
     if misfits is not None and misfits.limit(1).count():
         ParquetTable(spark, warehouse.quarantine(spec.target_table) + "/type_misfits").append(misfits.drop(*keep))
 
     loaded = spark.createDataFrame(listed, batches.schema) if len(listed) <= batch_ops.SMALL_BATCH_LIST else batches
     loads_table(spark, warehouse, spec).append(loaded.withColumn("loaded_for", F.lit(day)))
-    return LoadResult(spec.source_id, spec.target_table, "SUCCESS", rows_read, None, table)
+    return LoadResult(spec.source_id, spec.target_table, "SUCCESS", rows_read, None, run.table)
+
+
+def _upsert_batches(run: _Run, mapped: DataFrame, ranks: DataFrame | None, single: bool, order_col, seen: Observation, raw_pending) -> None:
+    """Keyed sources: resolve the batches, quarantine key conflicts, upsert, keep history."""
+    spark, spec = run.spark, run.spec
+    keys = list(spec.merge_keys)
+    if ranks is not None:
+        # Each batch is named by a numeric rank in batch order; the small rank table is
+        # broadcast, so the shuffles group on (key, rank) instead of carrying file names.
+        by_batch = mapped["landed_at"].eqNullSafe(ranks["landed_at"]) & mapped["landed_file"].eqNullSafe(ranks["landed_file"])
+        ranked = mapped.join(F.broadcast(ranks), by_batch).select(*[mapped[c] for c in mapped.columns if c not in BATCH_ORDER], ranks["batch_rank"])
+        per_batch = per_batch_rows(ranked, keys, ["batch_rank"], order_within_batch=order_col)
+    else:
+        per_batch = per_batch_rows(mapped, keys, BATCH_ORDER, order_within_batch=order_col)
+    conflicts = Observation(f"conflicts_{uuid.uuid4().hex}")
+    per_batch = per_batch.observe(conflicts, F.count_if("conflict").alias("n"))
+    # Stage the per-batch rows: this cuts the lineage back to Bronze, so later steps
+    # and retries after a lost executor read the staged files, not the raw scan.
+    per_batch.write.mode("overwrite").parquet(f"{run.staging}/batches")
+    staged = spark.read.parquet(f"{run.staging}/batches")
+    if ranks is not None:
+        staged = staged.join(F.broadcast(ranks), "batch_rank")
+    if conflicts.get.get("n", 0):
+        plain = map_columns(raw_pending(), spec.mappings, keep=list(BATCH_ORDER))
+        ParquetTable(spark, run.warehouse.quarantine(spec.target_table) + "/key_conflicts").append(conflict_rows(plain, staged, keys))
+    clean = staged.where(~F.col("conflict")).drop("conflict")
+    if ranks is None:
+        net = latest_per_key(clean, keys).drop(*BATCH_ORDER)
+    elif single:
+        net = clean.drop("batch_rank", *BATCH_ORDER)
+    else:
+        net = latest_per_key_ranked(clean.drop(*BATCH_ORDER), keys)
+    net = net.withColumn("ingested_at", F.lit(run.day))
+    table = run.table
+    if not table.exists():
+        table._schema = silver_schema(spec, net)
+        table.create(net)
+    else:
+        net = _align(table, net, run.evolve, run.staging)
+        # The month is derived from a key column, so a matched target row lies in the
+        # same month as its source row: only the batch's months need rewriting.
+        target = table.read(months=_months(seen)) if table.month_col else table.read()
+        table.overwrite_months(upsert(target, net, keys, null_safe=True), f"{run.staging}/merge")
+    history_table(spark, run.warehouse, spec).append(clean.drop("batch_rank").withColumn("ingested_at", F.lit(run.day)))
+
+
+def _insert_new_rows(run: _Run, mapped: DataFrame, seen: Observation) -> None:
+    """Sources without keys: insert the distinct mapped rows not yet in the table."""
+    rows = mapped.distinct().withColumn("ingested_at", F.lit(run.day))
+    rows.write.mode("overwrite").parquet(f"{run.staging}/rows")
+    rows = run.spark.read.parquet(f"{run.staging}/rows")
+    table = run.table
+    if not table.exists():
+        table._schema = silver_schema(run.spec, rows)
+        table.create(rows)
+    else:
+        rows = _align(table, rows, run.evolve, run.staging)
+        target = table.read(months=_months(seen)) if table.month_col else table.read()
+        table.overwrite_months(insert_missing(target, rows, run.spec.targets), f"{run.staging}/merge")
 
 
 def merge_into(table: ParquetTable, source: DataFrame, keys: list[str], staging: str, null_safe: bool = True) -> None:
