@@ -231,8 +231,7 @@ def _upsert_batches(run: _Run, mapped: DataFrame, ranks: DataFrame | None, singl
     net = net.withColumn("ingested_at", F.lit(run.day))
     table = run.table
     if not table.exists():
-        table._schema = silver_schema(spec, net)
-        table.create(net)
+        table.create(net, silver_schema(spec, net))
     else:
         net = _align(table, net, run.evolve, run.staging)
         # The month is derived from a key column, so a matched target row lies in the
@@ -249,8 +248,7 @@ def _insert_new_rows(run: _Run, mapped: DataFrame, seen: Observation) -> None:
     rows = run.spark.read.parquet(f"{run.staging}/rows")
     table = run.table
     if not table.exists():
-        table._schema = silver_schema(run.spec, rows)
-        table.create(rows)
+        table.create(rows, silver_schema(run.spec, rows))
     else:
         rows = _align(table, rows, run.evolve, run.staging)
         target = table.read(months=_months(seen)) if table.month_col else table.read()

@@ -114,11 +114,16 @@ class ParquetTable:
             raise SchemaChangeError(f"columns {missing} of table {self.path} are missing from the batch")
         return df
 
-    def create(self, df: DataFrame) -> bool:
-        """Create the table holding ``df``'s rows; do nothing when it already exists."""
+    def create(self, df: DataFrame, schema: T.StructType | None = None) -> bool:
+        """Create the table holding ``df``'s rows; do nothing when it already exists.
+
+        ``schema`` declares the table's columns (all nullable); by default the frame's.
+        """
         if self.exists():
             return False
-        if self._schema is None:
+        if schema is not None:
+            self._schema = schema
+        elif self._schema is None:
             self._schema = df.schema
         self._write(self._with_month(df), self.path, "overwrite")
         self._write_meta()
