@@ -88,9 +88,10 @@ class ParquetTable:
         return df
 
     def _write(self, df: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
-        if self.month_col:
-            # Rebalance on the month so each partition gets well-sized files and a
-            # large month is split across tasks instead of landing in one.
+        if self.month_col and self.spark.conf.get("spark.sql.adaptive.enabled", "true") == "true":
+            # Rebalance on the month so each partition gets well-sized files and a large
+            # month is split across tasks. Only adaptive execution splits; without it the
+            # hint would put each month in one task, so the rows are written as they are.
             df = df.hint("rebalance", self.month_col)
         w = df.write.mode(mode)
         if dynamic:
