@@ -236,3 +236,20 @@ def test_duration_seconds_truncates_and_ignores_the_session_zone(spark):
             assert [r[0] for r in pairs.select(duration_seconds("s", "e")).collect()] == [1860, 0, 2]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_latest_status_breaks_equal_times_by_seq_and_resume_lists_unstarted(spark):
+    from tidemark.plans.audit import batches_to_resume, expected_batches, latest_status
+    from tidemark.sources.raw import AUDIT_SCHEMA
+
+    day = dt.date(2024, 1, 2)
+    t = dt.datetime(2024, 1, 2, 3, 0)
+    events = spark.createDataFrame(
+        [(1, "j", day, t, "STARTED", None), (3, "j", day, t, "SUCCESS", "done"), (2, "j", day, t, "FAILED", "x"),
+         (2, "j", day, t, "FAILED", "x")],  # the same event written twice
+        AUDIT_SCHEMA,
+    )
+    assert [tuple(r) for r in latest_status(events).collect()] == [("j", "SUCCESS", "done", t, 3)]
+    expected = expected_batches(spark, ["j", "k"], dt.date(2024, 1, 1), dt.date(2024, 1, 2))
+    got = sorted((r["job_id"], str(r["batch_date"]), r["last_status"]) for r in batches_to_resume(events, expected).collect())
+    assert got == [("j", "2024-01-01", None), ("k", "2024-01-01", None), ("k", "2024-01-02", None)]
