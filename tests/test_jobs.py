@@ -512,3 +512,25 @@ def test_quality_suite_reads_the_table_once(spark, sf_small):
 
     plan = trips.yellow_quality_gate(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
+
+
+@pytest.mark.parametrize("dataset", ["sf_small", "odd"])
+def test_run_durations_match_a_brute_force_pairing(spark, request, dataset):
+    from tidemark.plans.audit import run_durations
+    from tidemark.sources.raw import read_audit_log
+
+    raw_root = request.getfixturevalue(dataset)
+    events = read_audit_log(spark, raw_root).dropDuplicates(["seq"]).toPandas()
+    events["cls"] = events.status.str.strip().str.upper()
+    want = {}
+    for _, g in events.groupby(["job_id", "batch_date"]):
+        g = g.sort_values(["event_time", "seq"])
+        start = None
+        for r in g.itertuples():
+            if r.cls == "STARTED":
+                start = r.event_time
+            elif r.cls in ("SUCCESS", "FAILED") and start is not None:
+                micros = (r.event_time - start) // dt.timedelta(microseconds=1)
+                want[r.seq] = int(micros / 1_000_000)
+    got = {r["seq"]: r["duration_s"] for r in run_durations(read_audit_log(spark, raw_root)).collect()}
+    assert got == want

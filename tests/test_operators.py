@@ -253,3 +253,22 @@ def test_latest_status_breaks_equal_times_by_seq_and_resume_lists_unstarted(spar
     expected = expected_batches(spark, ["j", "k"], dt.date(2024, 1, 1), dt.date(2024, 1, 2))
     got = sorted((r["job_id"], str(r["batch_date"]), r["last_status"]) for r in batches_to_resume(events, expected).collect())
     assert got == [("j", "2024-01-01", None), ("k", "2024-01-01", None), ("k", "2024-01-02", None)]
+
+
+def test_run_durations_carry_starts_across_minutes(spark):
+    from tidemark.plans.audit import run_durations
+    from tidemark.sources.raw import AUDIT_SCHEMA
+
+    day = dt.date(2024, 1, 2)
+    def t(m, s=0):
+        return dt.datetime(2024, 1, 2, 3, m, s)
+
+    events = spark.createDataFrame(
+        [(1, "j", day, t(0), "STARTED", None), (2, "j", day, t(5), "FAILED", None),  # start carried from an earlier minute
+         (3, "j", day, t(5, 30), "STARTED", None), (4, "j", day, t(5, 40), "SUCCESS", None),  # start in the same minute
+         (6, "j", day, t(9), "SUCCESS", None), (5, "j", day, t(9), "STARTED", None),  # equal times: seq orders them
+         (7, "k", day, t(1), "FAILED", None)],  # no start at all
+        AUDIT_SCHEMA,
+    )
+    got = sorted((r["seq"], r["duration_s"]) for r in run_durations(events).collect())
+    assert got == [(2, 300), (4, 10), (6, 0)]

@@ -12,6 +12,7 @@ from tidemark.functions.columns import (
     parse_utc_instant,
     suffix_author,
     utc_wall_time,
+    wall_micros,
 )
 
 __all__ = [
@@ -25,4 +26,5 @@ __all__ = [
     "parse_utc_instant",
     "suffix_author",
     "utc_wall_time",
+    "wall_micros",
 ]

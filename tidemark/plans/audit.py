@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import duration_seconds
+from tidemark.functions import duration_seconds, wall_micros
 from tidemark.operators.audit import alert_messages, classified, distinct_events, latest_event
 
 
@@ -115,11 +115,26 @@ def job_success_rate(events: DataFrame) -> DataFrame:
 
 
 def run_durations(events: DataFrame) -> DataFrame:
-    """One row per finish (SUCCESS or FAILED) with the latest start of its batch at or before it."""
+    """One row per finish (SUCCESS or FAILED) with the latest start of its batch at or before it.
+
+    "Latest start at or before" is a running value in (event_time, seq) order within a
+    job batch. To keep a batch with very many events from landing in one task, it is
+    computed in two levels: within each minute of a batch, then carried across minutes
+    from a per-minute summary (one row per minute), which equals one running window.
+    """
     c = classified(events).where(F.col("status_class") != "OTHER")
-    w = Window.partitionBy("job_id", "batch_date").orderBy("event_time", "seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    started = F.last(F.when(F.col("status_class") == "STARTED", F.col("event_time")), ignorenulls=True).over(w)
-    runs = c.withColumn("_start", started).where(F.col("status_class").isin("SUCCESS", "FAILED") & F.col("_start").isNotNull())
+    c = c.withColumn("_minute", (wall_micros("event_time") / 60_000_000).cast("long"))
+    batch = ["job_id", "batch_date"]
+    is_start = F.col("status_class") == "STARTED"
+    within = Window.partitionBy(*batch, "_minute").orderBy("event_time", "seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = c.withColumn("_local", F.last(F.when(is_start, F.col("event_time")), ignorenulls=True).over(within))
+    # Latest start time of each minute; for starts ordered by (event_time, seq), the latest
+    # one has the greatest event_time.
+    minutes = c.groupBy(*batch, "_minute").agg(F.max(F.when(is_start, F.col("event_time"))).alias("_last"))
+    before = Window.partitionBy(*batch).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    carry = minutes.select(*batch, "_minute", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
+    ends = local.where(F.col("status_class").isin("SUCCESS", "FAILED")).join(carry, [*batch, "_minute"])
+    runs = ends.withColumn("_start", F.coalesce("_local", "_carry")).where(F.col("_start").isNotNull())
     return runs.select("job_id", "batch_date", "seq", duration_seconds("_start", "event_time").alias("duration_s"))
 
 
