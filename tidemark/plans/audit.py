@@ -14,12 +14,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import duration_seconds, wall_micros
-from tidemark.operators.audit import alert_messages, classified, distinct_events, latest_event
+from tidemark.operators.audit import (
+    alert_messages,
+    classified,
+    distinct_events,
+    event_order,
+    latest_event,
+    latest_event_rows,
+    status_code,
+    status_from_code,
+)
 
 
 def latest_status(events: DataFrame) -> DataFrame:
     """Each job's latest status and details: what a last-write-wins audit store shows."""
-    return latest_event(distinct_events(events), ["job_id"], ["status", "details", "event_time", "seq"])
+    return latest_event_rows(distinct_events(events), ["job_id"]).select("job_id", "status", "details", "event_time", "seq")
 
 
 def failure_alerts(events: DataFrame) -> DataFrame:
@@ -76,15 +85,14 @@ def stuck_batches(events: DataFrame) -> DataFrame:
 
 
 def _per_batch(events: DataFrame) -> DataFrame:
-    c = classified(events)
-    payload = F.struct("status_class", "event_time")
-    order = F.struct("event_time", "seq")
+    c = classified(events).withColumn("_order", event_order())
     return c.groupBy("job_id", "batch_date").agg(
         F.count_if(F.col("status_class") == "STARTED").alias("attempts"),
         F.count_if(F.col("status_class") == "FAILED").alias("failures"),
         F.min(F.when(F.col("status_class") == "STARTED", F.col("event_time"))).alias("first_started"),
-        F.max_by(payload, order).alias("_last"),
-    )
+        F.max_by(status_code("status_class"), "_order").alias("_last_code"),
+        F.max_by("event_time", "_order").alias("_last_at"),
+    ).withColumn("_last", F.struct(status_from_code("_last_code").alias("status_class"), F.col("_last_at").alias("event_time")))
 
 
 def batch_attempts(events: DataFrame) -> DataFrame:
