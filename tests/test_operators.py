@@ -272,3 +272,19 @@ def test_run_durations_carry_starts_across_minutes(spark):
     )
     got = sorted((r["seq"], r["duration_s"]) for r in run_durations(events).collect())
     assert got == [(2, 300), (4, 10), (6, 0)]
+
+
+def test_event_order_key_sorts_like_time_then_seq(spark):
+    from tidemark.operators.audit import event_order
+
+    rows = [
+        (dt.datetime(2024, 1, 1, 0, 0, 0, 1), -(2**63)),
+        (dt.datetime(2024, 1, 1), 2**63 - 1),
+        (dt.datetime(2024, 1, 1), -5),
+        (dt.datetime(2024, 1, 1), 7),
+        (dt.datetime(1969, 12, 31, 23, 59, 59), 3),
+        (dt.datetime(2024, 1, 1, 0, 0, 1), 0),
+    ]
+    df = spark.createDataFrame(rows, "event_time timestamp_ntz, seq long").withColumn("k", event_order())
+    by_key = [(r["event_time"], r["seq"]) for r in df.orderBy("k").collect()]
+    assert by_key == sorted(rows)
