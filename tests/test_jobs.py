@@ -534,3 +534,18 @@ def test_run_durations_match_a_brute_force_pairing(spark, request, dataset):
                 want[r.seq] = int(micros / 1_000_000)
     got = {r["seq"]: r["duration_s"] for r in run_durations(read_audit_log(spark, raw_root)).collect()}
     assert got == want
+
+
+def test_catalog_validation_and_enforcing_yellow_gate(spark, sf_small):
+    from tidemark.jobs import bronze, trips
+    from tidemark.operators.quality import QualityGateError
+
+    specs = bronze.validate_raw_catalog(spark, sf_small)
+    assert [s.source_id for s in specs] == ["yellow_taxi", "hvfhv_taxi", "taxi_zones"]
+    report = {(r["rule"], r["column"]): r for r in trips.yellow_quality_gate(spark, sf_small).collect()}
+    if all(r["success"] for r in report.values()):
+        assert len(trips.gate_yellow_silver(spark, sf_small)) == 4
+    else:
+        with pytest.raises(QualityGateError) as failed:
+            trips.gate_yellow_silver(spark, sf_small)
+        assert len(failed.value.report) == 4

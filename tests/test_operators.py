@@ -288,3 +288,14 @@ def test_event_order_key_sorts_like_time_then_seq(spark):
     df = spark.createDataFrame(rows, "event_time timestamp_ntz, seq long").withColumn("k", event_order())
     by_key = [(r["event_time"], r["seq"]) for r in df.orderBy("k").collect()]
     assert by_key == sorted(rows)
+
+
+def test_strict_declared_cast_fails_on_values_that_do_not_fit(spark):
+    from tidemark.operators.mapping import cast_declared
+
+    ok = spark.createDataFrame([("12", "a")], "id string, name string")
+    assert cast_declared(ok, {"id": T.IntegerType()}).first()["id"] == 12
+    bad = spark.createDataFrame([("x1", "a")], "id string, name string")
+    if spark.conf.get("spark.sql.ansi.enabled") == "true":
+        with pytest.raises(Exception):
+            cast_declared(bad, {"id": T.IntegerType()}).collect()

@@ -47,10 +47,3 @@ def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (a staging folder)."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
-
-
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
