@@ -549,3 +549,11 @@ def test_catalog_validation_and_enforcing_yellow_gate(spark, sf_small):
         with pytest.raises(QualityGateError) as failed:
             trips.gate_yellow_silver(spark, sf_small)
         assert len(failed.value.report) == 4
+
+
+def test_successful_load_leaves_no_staged_rows(spark, scratch):
+    wh = Warehouse(f"{scratch}/wh")
+    ingest(spark, SPEC, bronze(spark, [(1, d(2024, 1, 5), 1.0, "f1", d(2024, 2, 1)), (1, d(2024, 1, 5), 2.0, "f1", d(2024, 2, 1))]), wh, "2024-04-01")
+    ingest(spark, SPEC, bronze(spark, [(2, d(2024, 1, 6), 3.0, "f2", d(2024, 3, 1))]), wh, "2024-04-01")
+    assert not glob.glob(f"{wh.root}/_staging/silver/demo/*/*")
+    assert [r["vendor_id"] for r in silver_table(spark, wh, SPEC).read().collect()] == [2]

@@ -41,7 +41,7 @@ from tidemark.operators.batches import (
 )
 from tidemark.operators.mapping import does_not_fit, enforce_types, map_columns, resolve_processing_date
 from tidemark.operators.merge import check_unique_keys, insert_missing, upsert
-from tidemark.sinks import ParquetTable
+from tidemark.sinks import ParquetTable, storage
 from tidemark.sinks.oplog import OpLog
 from tidemark.workspace import Warehouse
 
@@ -195,6 +195,10 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
 
     loaded = spark.createDataFrame(listed, batches.schema) if len(listed) <= batch_ops.SMALL_BATCH_LIST else batches
     loads_table(spark, warehouse, spec).append(loaded.withColumn("loaded_for", F.lit(day)))
+    # Everything that read the staged rows has run; this run's staging folder goes. After
+    # a failure it stays, so the staged rows can be inspected or replayed.
+    if storage.exists(spark, run.staging):
+        storage.remove_own(spark, run.staging)
     return LoadResult(spec.source_id, spec.target_table, "SUCCESS", rows_read, None, run.table)
 
 
