@@ -299,3 +299,14 @@ def test_strict_declared_cast_fails_on_values_that_do_not_fit(spark):
     if spark.conf.get("spark.sql.ansi.enabled") == "true":
         with pytest.raises(Exception):
             cast_declared(bad, {"id": T.IntegerType()}).collect()
+
+
+def test_warehouse_setting_takes_precedence_over_the_checkpoint_folder(spark, tmp_path):
+    from tidemark.workspace import WAREHOUSE_CONF, shared_root
+
+    spark.conf.set(WAREHOUSE_CONF, str(tmp_path / "wh"))
+    try:
+        assert shared_root(spark) == str(tmp_path / "wh")
+    finally:
+        spark.conf.unset(WAREHOUSE_CONF)
+    assert shared_root(spark).endswith("/tidemark")
