@@ -36,7 +36,11 @@ LONGEST_WORD = 120
 # Every segmentation covers the same bytes, so a factor for each byte changes nothing but
 # keeps the sums within the range of floating-point numbers.
 PER_BYTE = 8.0
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
+# The random numbers used have 53 bits, which bounds the Gumbel values made of them.
+LARGEST_GUMBEL = 38.0
+# The best prefixes left aside are nearly always within this of the path they leave.
+NEAR_BEST = 10.0
 
 _SPACE = 32
 _SAMPLES = "doc_id long, sample int, ids array<int>, log_probability double, log_inclusion double"
@@ -131,19 +135,39 @@ def build_lattice(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces
         np.add.at(below, start[now], weight[now] * reach)
     reach = np.where(end == stop_of, 1.0, below[end])
     share = weight * reach / below[start]
-    order = np.lexsort((end, start))
+    order = np.lexsort((-share, start))
     first = np.searchsorted(start[order], np.arange(len(data) + 2))
     return Lattice(first, end[order], piece[order], share[order], np.concatenate(([0.0], np.cumsum(share[order]))))
 
 
-def _uniform(*parts: np.ndarray | int) -> np.ndarray:
-    """Numbers between 0 and 1 that depend on ``parts`` alone."""
-    state = np.uint64(0)
-    for part in parts:
-        state = mix(np.asarray(part).astype(np.uint64) + state * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1))
+def _uniform(seeds: np.ndarray, place: np.ndarray | int) -> np.ndarray:
+    """Numbers between 0 and 1 that depend on a seed and a place alone."""
+    state = mix(seeds + np.asarray(place).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     return ((state >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)
 
 
+def _left_aside(steps: np.ndarray, position, local, edge, before, owner, lattice, offsets, seeds, best, needed) -> tuple[np.ndarray, ...]:
+    """The ``needed`` best prefixes of each text that leave its path at one of ``steps``.
+
+    Gives the text, the value, the position where the prefix leaves, and its last edge.
+    """
+    low = lattice.first[local[steps]]
+    count = lattice.first[local[steps] + 1] - low
+    step = np.repeat(steps, count)
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    other = np.repeat(low, count) + nth
+    aside = other != edge[step]
+    step, other, nth = step[aside], other[aside], nth[aside]
+    log_mass = before[step] + np.log(lattice.share[other])
+    text = owner[step]
+    exponential = -np.log(_uniform(seeds[text], (position[step] - offsets[text]) * 256 + nth))
+    value = -np.logaddexp(-best[text], np.log(exponential) - log_mass)
+    order = np.lexsort((-value, text))
+    rank = np.arange(len(order)) - np.searchsorted(text[order], text[order])
+    top = order[rank < needed]
+    return text[top], value[top], position[step[top]], other[top]
+
+
 def sample_texts(seeds: np.ndarray, texts: pa.Array, pieces: Pieces, samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
     """Up to ``samples`` distinct segmentations of each text, the largest perturbed one first.
 
@@ -180,74 +204,76 @@ def sample_texts(seeds: np.ndarray, texts: pa.Array, pieces: Pieces, samples: in
     # Each word is sampled on the lattice of its first occurrence, so far from itself.
     shift = starts - starts[where[which]]
 
-    # The paths of all texts together: position in the batch and edge of every piece.
-    best = -np.log(-np.log(_uniform(seeds, 1)))
+    # The paths of all texts together: position in the batch, edge and word of every piece.
+    best = -np.log(-np.log(_uniform(mix(seeds + np.uint64(1)), 0)))
     open_prefixes: list[list[tuple[float, int, int, int]]] = [[] for _ in range(len(texts))]
-    paths: list[tuple[np.ndarray, np.ndarray]] = []
+    paths: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     results: list[list[list]] = [[] for _ in range(len(texts))]
     live = np.flatnonzero(filled)
     branch_at, branch_edge, branch_path = offsets[:-1].copy(), np.full(len(texts), -1), np.full(len(texts), -1)
     for sample in range(samples):
         if not len(live):
             break
+        path_seeds, aside_seeds = mix(seeds + np.uint64(2 + sample)), mix(seeds + np.uint64(1_000_000 + sample))
         active = np.zeros(len(texts), bool)
         active[live] = True
-        kept_position, kept_edge = [], []
-        for number, (position, edge) in enumerate(paths):
-            owner = np.searchsorted(offsets, position, "right") - 1
+        kept = []
+        for number, (position, edge, of_word) in enumerate(paths):
+            owner = text_of[of_word]
             keep = active[owner] & (branch_path[owner] == number) & (position < branch_at[owner])
-            kept_position.append(position[keep])
-            kept_edge.append(edge[keep])
+            kept.append((position[keep], edge[keep], of_word[keep]))
         # The rest of each text is drawn anew, all words at once, piece by piece.
         resume = branch_at.copy()
         branched = live[branch_edge[live] >= 0]
         word_at = np.searchsorted(starts, branch_at[branched], "right") - 1
         resume[branched] = lattice.end[branch_edge[branched]] + shift[word_at]
-        kept_position.append(branch_at[branched])
-        kept_edge.append(branch_edge[branched])
+        kept.append((branch_at[branched], branch_edge[branched], word_at))
         word = np.flatnonzero(active[text_of] & (ends > resume[text_of]))
         at = np.maximum(starts[word], resume[text_of[word]])
         while len(word):
             local = at - shift[word]
             owner = text_of[word]
-            draw = _uniform(seeds[owner], 2 + sample, at - offsets[owner])
+            draw = _uniform(path_seeds[owner], at - offsets[owner])
             low, high = lattice.first[local], lattice.first[local + 1]
             goal = lattice.total[low] + draw * (lattice.total[high] - lattice.total[low])
-            edge = np.clip(np.searchsorted(lattice.total, goal, "right") - 1, low, high - 1)
-            kept_position.append(at)
-            kept_edge.append(edge)
+            # The likeliest edge comes first, so most draws end with it.
+            edge = low.copy()
+            moving = np.flatnonzero((lattice.total[low + 1] <= goal) & (low + 1 < high))
+            while len(moving):
+                edge[moving] += 1
+                now = edge[moving]
+                moving = moving[(lattice.total[now + 1] <= goal[moving]) & (now + 1 < high[moving])]
+            kept.append((at, edge, word))
             at = lattice.end[edge] + shift[word]
             more = at < ends[word]
             word, at = word[more], at[more]
-        position, edge = np.concatenate(kept_position), np.concatenate(kept_edge)
-        order = np.argsort(position)
-        position, edge = position[order], edge[order]
-        paths.append((position, edge))
+        position, edge, of_word = (np.concatenate(x) for x in zip(*kept))
+        order = np.argsort(position, kind="stable")
+        position, edge, of_word = position[order], edge[order], of_word[order]
+        paths.append((position, edge, of_word))
 
-        owner = np.searchsorted(offsets, position, "right") - 1
+        owner = text_of[of_word]
         log_share = np.log(lattice.share[edge])
         running = np.concatenate(([0.0], np.cumsum(log_share)))
         first = np.searchsorted(position, offsets)
         before = running[:-1] - running[first[owner]]
         for text in live:
             results[text].append([edge[first[text] : first[text + 1]], running[first[text + 1]] - running[first[text]]])
-        # Pieces left aside from the branch on open new prefixes, drawn below the path's value.
-        fresh = np.flatnonzero(position >= resume[owner])
-        local = position[fresh] - shift[np.searchsorted(starts, position[fresh], "right") - 1]
-        low, count = lattice.first[local], lattice.first[local + 1] - lattice.first[local]
-        step = np.repeat(fresh, count)
-        other = np.repeat(low - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
-        aside = other != edge[step]
-        step, other = step[aside], other[aside]
-        log_mass = before[step] + np.log(lattice.share[other])
-        text = owner[step]
-        exponential = -np.log(_uniform(seeds[text], 1_000 + sample, position[step] - offsets[text], lattice.end[other] - lattice.first.size))
-        value = -np.logaddexp(-best[text], np.log(exponential) - log_mass)
-        order = np.lexsort((-value, text))
-        # A text needs no more of them than samples to come, and one for the inclusion scores.
-        rank = np.arange(len(order)) - np.searchsorted(text[order], text[order])
-        for i in order[rank <= samples - sample]:
-            open_prefixes[text[i]].append((float(value[i]), int(position[step[i]]), int(other[i]), sample))
+        # Pieces left aside from the branch on open new prefixes, drawn below the path's value. A
+        # prefix's value exceeds its log probability by LARGEST_GUMBEL at most, so those far
+        # down a long text can't be among the best and aren't drawn.
+        needed = samples - sample + 1
+        floor = best[owner] - NEAR_BEST - LARGEST_GUMBEL
+        opened = position >= resume[owner]
+        drawn = _left_aside(np.flatnonzero(opened & (before >= floor)), *(part := (position, position - shift[of_word], edge, before, owner, lattice, offsets, aside_seeds, best, needed)))
+        worst = np.full(len(texts), np.inf)
+        np.minimum.at(worst, drawn[0], drawn[1])
+        short = (np.bincount(drawn[0], minlength=len(texts)) < needed) | (worst < best - NEAR_BEST)
+        if (again := opened & (before < floor) & short[owner]).any():
+            redrawn = _left_aside(np.flatnonzero(opened & short[owner]), *part)
+            drawn = tuple(np.concatenate((a[~short[drawn[0]]], b)) for a, b in zip(drawn, redrawn))
+        for text, value, place, other in zip(*(x.tolist() for x in drawn)):
+            open_prefixes[text].append((value, place, other, sample))
         going = []
         for text in live:
             if open_prefixes[text]:
@@ -272,9 +298,9 @@ def sample_texts(seeds: np.ndarray, texts: pa.Array, pieces: Pieces, samples: in
 
 def _piece_ids(edge: np.ndarray, lattice: Lattice, data: np.ndarray, pieces: Pieces) -> np.ndarray:
     ids = lattice.piece[edge]
-    spelled = np.flatnonzero(ids < 0)
-    if not len(spelled):
+    if ids.min(initial=0) >= 0:
         return ids.astype(np.int32)
+    spelled = np.flatnonzero(ids < 0)
     parts, done = [], 0
     for i in spelled:
         start = np.searchsorted(lattice.first, edge[i], "right") - 1
