@@ -37,8 +37,8 @@ END_ID = 0
 # Bytes of a data file after which a task starts the next shard.
 SHARD_BYTES = 256 << 20
 # Text given to the tokenizer at once, and words whose ids a task remembers.
-SLICE_BYTES = 8 << 20
-CACHED_WORDS = 1_000_000
+SLICE_BYTES = 2 << 20
+CACHED_WORDS = 400_000
 
 NULL_ID = -(1 << 63)
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<i8"), ("n_tokens", "<i8")])
