@@ -8,8 +8,8 @@ chance meeting. What passes is compared by the full sets.
 
 Documents with equal sets are one class, represented by its smallest doc_id. In a bucket, each
 member is first compared with a few leading members only. Once these links have joined most
-of a bucket, the members still apart from the rest are compared with all others, so no link
-between components is missed while a large group never costs the square of its size.
+of a bucket, the members still apart from the rest are compared with all others in blocks, so
+no link between components is missed while a large group never costs the square of its size.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ SKETCH_BITS = 512
 # average with a deviation of 9.
 MOST_DIFFERING = 100
 LEADERS = 3
+# Documents on each side that one task compares in full.
+BLOCK = 500
 
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 _SKETCHES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"
@@ -139,18 +141,55 @@ def near_duplicate_links(classes: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = saved(closest.select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct(), "leader-pairs")
     links = _confirmed(pairs, met_texts)
 
-    # Buckets whose members are not all joined yet: those outside the bucket's largest
-    # component meet all members of other components.
-    labelled = saved(_with_component(members, connected_components(links)), "labelled-members")
+    # Buckets whose members are not all joined yet: those outside a bucket's largest component
+    # meet the members of all buckets that this component leads.
+    labelled = saved(_with_component(members.select("band", "doc_id"), connected_components(links)), "labelled-members")
     sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
     split = saved(sizes.groupBy("band").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("parts")).where("parts > 1").drop("parts"), "split-buckets")
-    apart = labelled.join(split, "band")
-    outside = apart.where("component <> largest").select("band", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "sketch", "component")))
-    met = outside.join(apart.select("band", "doc_id", "sketch", "component", "largest"), "band").where("component <> component_a AND (component = largest OR doc_id < doc_id_a)")
-    rest = met.where(_differing(F.col("sketch"), F.col("sketch_a")) <= MOST_DIFFERING)
-    rest = rest.select(F.greatest("doc_id", "doc_id_a").alias("a"), F.least("doc_id", "doc_id_a").alias("b")).distinct()
-    untried = saved(rest.join(pairs, ["a", "b"], "left_anti"), "remaining-pairs")
-    return links.unionByName(_confirmed(untried, met_texts))
+    apart = saved(labelled.join(split, "band").select("largest", "doc_id", "component").distinct(), "split-components")
+    return links.unionByName(_rest_of_links(apart, met_texts))
+
+
+def _rest_of_links(apart: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links of the documents outside a component with those of other components they met.
+
+    Both sides are dealt into blocks of bounded size, and a task compares two blocks.
+    """
+    outside = F.col("component") != F.col("largest")
+    blocks = lambda condition: F.ceil(F.count(F.when(condition, 1)) / BLOCK).cast("int")
+    counted = saved(apart.groupBy("largest").agg(blocks(outside).alias("outer_blocks"), blocks(F.lit(True)).alias("inner_blocks")), "split-sizes")
+    own = lambda side: F.pmod(F.xxhash64("doc_id"), F.col(f"{side}_blocks")).cast("int").alias(f"{side}_block")
+    every = lambda side: F.explode(F.sequence(F.lit(0), F.col(f"{side}_blocks") - 1)).alias(f"{side}_block")
+    dealt = apart.join(counted, "largest")
+    inner = dealt.select("largest", "doc_id", "component", F.lit(False).alias("outer"), own("inner"), every("outer"))
+    outer = dealt.where(outside).select("largest", "doc_id", "component", F.lit(True).alias("outer"), own("outer"), every("inner"))
+    sides = saved(inner.unionByName(outer), "compared-blocks").join(texts, "doc_id")
+    return saved(sides.groupBy("largest", "inner_block", "outer_block").applyInArrow(_compare_blocks, "a long, b long"), "links")
+
+
+def _compare_blocks(rows: pa.Table) -> pa.Table:
+    """Of each outer document's links with inner ones, one for every component."""
+    rows = rows.combine_chunks()
+    sets = [s for part in by_slices(shingle_sets, rows.column("text").chunk(0)) for s in part]
+    sizes = np.array([len(s) for s in sets])
+    ids, components, outer = (rows.column(c).to_numpy() for c in ("doc_id", "component", "outer"))
+    outside, inside = np.flatnonzero(outer), np.flatnonzero(~outer)
+    found = {}
+    if len(outside) and len(inside):
+        # All shingles of the outer side, and whose they are.
+        values, owner = np.concatenate([sets[i] for i in outside]), np.repeat(np.arange(len(outside)), sizes[outside])
+        order = np.argsort(values, kind="stable")
+        values, owner = values[order], owner[order]
+        for i in inside:
+            low, high = np.searchsorted(values, sets[i]), np.searchsorted(values, sets[i], "right")
+            count = high - low
+            at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+            both = np.bincount(owner[at], minlength=len(outside))
+            linked = 100 * both >= LEAST_PERCENT * (sizes[outside] + sizes[i] - both)
+            for j in outside[linked & (components[outside] != components[i])]:
+                found.setdefault((ids[j], components[i]), ids[i])
+    a, b = [int(j) for j, _ in found], [int(i) for i in found.values()]
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
