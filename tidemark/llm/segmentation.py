@@ -36,7 +36,7 @@ LONGEST_WORD = 120
 # Every segmentation covers the same bytes, so a factor for each byte changes nothing but
 # keeps the sums within the range of floating-point numbers.
 PER_BYTE = 8.0
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 19
 # The random numbers used have 53 bits, which bounds the Gumbel values made of them.
 LARGEST_GUMBEL = 38.0
 # The best prefixes left aside are nearly always within this of the path they leave.
