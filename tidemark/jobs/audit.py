@@ -110,9 +110,9 @@ WITH e AS {_EVENTS},
 agg AS (SELECT job_id, batch_date, count(*) FILTER (WHERE cls = 'STARTED') AS attempts,
                count(*) FILTER (WHERE cls = 'FAILED') AS failures,
                min(event_time) FILTER (WHERE cls = 'STARTED') AS first_started FROM e GROUP BY 1, 2),
-latest AS (SELECT job_id, batch_date, cls, event_time FROM (
+latest AS (SELECT job_id, batch_date, upper(trim(status)) AS last_status, event_time FROM (
   SELECT *, row_number() OVER (PARTITION BY job_id, batch_date ORDER BY event_time DESC, seq DESC) AS rn FROM e) WHERE rn = 1)
-SELECT a.job_id, a.batch_date, attempts, failures, first_started, l.cls AS final_status, l.event_time AS final_at
+SELECT a.job_id, a.batch_date, attempts, failures, first_started, l.last_status AS final_status, l.event_time AS final_at
 FROM agg a JOIN latest l USING (job_id, batch_date)
 """
 

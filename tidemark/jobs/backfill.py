@@ -1,8 +1,9 @@
 """Resumable monthly backfill of a Silver table.
 
 A backfill loads Bronze month by month, in month order. Each month's load is audited
-under the source's job id with the first day of the month as batch date, so after a
-crash a re-run skips the months whose latest audit event is SUCCESS and loads the rest.
+under a job id of its own, apart from the source's daily runs, with the first day of the
+month as batch date. After a crash a re-run skips the months whose latest event under that
+id is SUCCESS and loads the rest.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from tidemark.workspace import Warehouse, fresh_warehouse
 SUMMARY_SCHEMA = "month string, status string, rows_read bigint"
 
 
+def backfill_job_id(spec: SourceSpec) -> str:
+    return f"{spec.source_id}_monthly_backfill"
+
+
 def completed_months(events: DataFrame, job_id: str) -> set[str]:
     """Months whose month-start batch has SUCCESS as its latest event."""
     latest = latest_event(classified(events).where(F.col("job_id") == job_id), ["batch_date"], ["status_class", "event_time"])
@@ -43,14 +48,14 @@ def backfill(
     done = set()
     for ev in (history, events):
         if ev is not None:
-            done |= completed_months(ev, spec.job_id)
+            done |= completed_months(ev, backfill_job_id(spec))
     summary = []
     for m in months:
         if m in done:
             summary.append((m, "ALREADY_LOADED", 0))
             continue
         rows = bronze.where(file_month("landed_file") == m)
-        result = ingest(spark, spec, rows, warehouse, processing_date, audit_batch_date=f"{m}-01")
+        result = ingest(spark, spec, rows, warehouse, processing_date, audit_batch_date=f"{m}-01", audit_job_id=backfill_job_id(spec))
         summary.append((m, "LOADED", result.rows_read))
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 

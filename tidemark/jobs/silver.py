@@ -111,6 +111,7 @@ def ingest(
     as_one_batch: bool = False,
     last_row_wins: bool = False,
     audit_batch_date: str | None = None,
+    audit_job_id: str | None = None,
 ) -> LoadResult:
     """Load the pending batches of ``bronze`` (raw rows with landed_file, landed_at) into Silver.
 
@@ -120,16 +121,17 @@ def ingest(
     """
     day = resolve_processing_date(processing_date)
     batch_date = audit_batch_date or day
+    job_id = audit_job_id or spec.job_id
     ops = oplog(spark, warehouse)
-    ops.record(spec.job_id, "STARTED", f"Source: {spec.source_id}", batch_date)
+    ops.record(job_id, "STARTED", f"Source: {spec.source_id}", batch_date)
     try:
         with _table_lock(warehouse.table(spec.target_table)):
             result = _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wins)
     except Exception as e:
-        ops.record(spec.job_id, "FAILED", str(e), batch_date)
-        ops.alert(spec.job_id, str(e), batch_date)
+        ops.record(job_id, "FAILED", str(e), batch_date)
+        ops.alert(job_id, str(e), batch_date)
         raise
-    ops.record(spec.job_id, "SUCCESS", f"Target: {spec.target_table}", batch_date)
+    ops.record(job_id, "SUCCESS", f"Target: {spec.target_table}", batch_date)
     return result
 
 
@@ -158,6 +160,9 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
     listed = batches.limit(batch_ops.SMALL_BATCH_LIST + 1).collect()
     if not listed:
         return LoadResult(spec.source_id, spec.target_table, "SUCCESS", 0, None, run.table)
+    if batches.where("landed_file IS NULL OR landed_at IS NULL").limit(1).count():
+        # Such rows would all count as one batch, and later files as already loaded.
+        raise ValueError(f"{spec.source_id}: Bronze rows without landed_file or landed_at")
     batch_list = [tuple(r) for r in listed] if len(listed) <= batch_ops.SMALL_BATCH_LIST else None
 
     read = Observation(f"read_{uuid.uuid4().hex}")

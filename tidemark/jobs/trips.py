@@ -31,12 +31,13 @@ LANDED_TABLES = {
 def landed_rows(spark: SparkSession, raw_root: str, spec: SourceSpec) -> DataFrame:
     """A source's Bronze rows with ``landed_file`` and ``landed_at``.
 
-    A static file landed without those columns counts as one file, its catalog path.
+    A static file landed without those columns counts as one file, its catalog path, which
+    landed when it was last written, so a corrected file is loaded again.
     """
     name, schema = LANDED_TABLES[spec.source_id]
     df = read_raw(spark, raw_root, name, schema)
     if "landed_file" not in df.columns:
-        df = df.withColumn("landed_file", F.lit(spec.source_path)).withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
+        df = df.withColumn("landed_file", F.lit(spec.source_path)).withColumn("landed_at", utc_wall_time(F.col("_metadata.file_modification_time")))
     return df
 
 

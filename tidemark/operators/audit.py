@@ -97,8 +97,10 @@ def latest_event_rows(events: DataFrame, group: Sequence[str]) -> DataFrame:
 def iso_text(ts: str | Column) -> Column:
     """ISO-8601 text 'yyyy-MM-ddTHH:mm:ss', with a six-digit fraction only when it is non-zero."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    frac = F.date_format(c, "SSSSSS")
-    return F.concat(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss"), F.when(frac != "000000", F.concat(F.lit("."), frac)).otherwise(F.lit("")))
+    # The plain text of a wall time is the same in every session time zone.
+    text = F.regexp_replace(c.cast("timestamp_ntz").cast("string"), " ", "T")
+    frac = F.regexp_extract(text, r"\.(\d+)$", 1)
+    return F.concat(F.regexp_extract(text, r"^[^.]*", 0), F.when(frac != "", F.concat(F.lit("."), F.rpad(frac, 6, "0"))).otherwise(F.lit("")))
 
 
 def alert_messages(failures: DataFrame) -> DataFrame:

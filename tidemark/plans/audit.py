@@ -92,6 +92,7 @@ def _per_batch(events: DataFrame) -> DataFrame:
         F.min(F.when(F.col("status_class") == "STARTED", F.col("event_time"))).alias("first_started"),
         F.max_by(status_code("status_class"), "_order").alias("_last_code"),
         F.max_by("event_time", "_order").alias("_last_at"),
+        F.max_by(F.upper(F.trim("status")), "_order").alias("_last_status"),
     ).withColumn("_last", F.struct(status_from_code("_last_code").alias("status_class"), F.col("_last_at").alias("event_time")))
 
 
@@ -103,7 +104,7 @@ def batch_attempts(events: DataFrame) -> DataFrame:
         "attempts",
         "failures",
         "first_started",
-        F.col("_last.status_class").alias("final_status"),
+        F.col("_last_status").alias("final_status"),
         F.col("_last.event_time").alias("final_at"),
     )
 

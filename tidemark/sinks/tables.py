@@ -94,8 +94,8 @@ class ParquetTable:
             # hint would put each month in one task, so the rows are written as they are.
             df = df.hint("rebalance", self.month_col)
         w = df.write.mode(mode)
-        if dynamic:
-            w = w.option("partitionOverwriteMode", "dynamic")
+        # Set either way: a session's own default must not leave old months behind.
+        w = w.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         if self.month_col:
             w = w.partitionBy(self.month_col)
         w.parquet(path)
@@ -177,11 +177,14 @@ class ParquetTable:
             storage.remove_own(self.spark, staging)
 
     def append(self, df: DataFrame) -> None:
-        if self._schema is None:
-            self._schema = df.schema
-        self._write(self._with_month(df), self.path, "append")
-        if not self.exists():
+        """Add rows. Columns that the table lacks are added to it; none is ever dropped."""
+        schema = df.schema if self._schema is None else self._schema
+        added = [f for f in df.schema.fields if f.name not in schema.names and f.name != self.month_col]
+        self._schema = T.StructType([*schema.fields, *(T.StructField(f.name, f.dataType, True) for f in added)])
+        # The schema goes first: rows written without it would be invisible after a crash.
+        if added or not self.exists():
             self._write_meta()
+        self._write(self._with_month(df), self.path, "append")
 
 
 def _in_months(col, months: Iterable[str | None]):
