@@ -10,6 +10,7 @@ and, from there, is longest, so a name inside a longer notice is not reported ag
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import and_, or_
 
@@ -60,8 +61,8 @@ LICENSES = [
     ("bsl-1.1", "business source|mariadb", r"business source licen[sc]e", r"mariadb\.com/bsl11"),
     ("sspl-1", "sspl|server side|mongodb", r"server side public licen[sc]e|sspl", r"mongodb\.com/licensing/server-side"),
     ("elastic-2", "elastic", r"elastic licen[sc]e", r"elastic\.co/licensing/elastic-license"),
-    ("ms-pl", "microsoft", r"microsoft public licen[sc]e", r"opensource\.org/licenses?/ms-pl"),
-    ("ms-rl", "microsoft", r"microsoft reciprocal licen[sc]e", r"opensource\.org/licenses?/ms-rl"),
+    ("ms-pl", "microsoft|ms-pl", r"microsoft public licen[sc]e", r"opensource\.org/licenses?/ms-pl"),
+    ("ms-rl", "microsoft|ms-rl", r"microsoft reciprocal licen[sc]e", r"opensource\.org/licenses?/ms-rl"),
     ("openrail", "rail|huggingface", r"(?:creativeml )?open ?rail(?:[+-]?\+?[md])?(?: licen[sc]e)?", r"huggingface\.co/spaces/.{0,40}license"),
     ("odbl-1", "odbl|open database", r"open database licen[sc]e|odbl", r"opendatacommons\.org/licenses/odbl"),
     ("odc-by", "odc|open data|opendata", r"open data commons attribution licen[sc]e|odc[ -]by", r"opendatacommons\.org/licenses/by"),
@@ -85,9 +86,19 @@ FORMS = [
     (4, 0.8, r"licen[sc]e: {0,9}NAME"),
     (5, 0.6, r"NAME"),
 ]
-# Texts without any of these words name no license; rules run on passages around them.
-HINTS = ("licen", "spdx", "creative commons", "cc0", "cc by", "cc-by", "public domain", "all rights", "gpl", "bsd", "wtfpl", "openrail")
+# Every name and link above contains one of these, so a text without any names no license; the
+# rules run on passages around them. Short names count with what follows them, as "mpl" alone is
+# in "example".
+HINTS = (
+    *("licen", "creative commons", "creativecommons", "public domain", "all rights reserved", "no attribution", "no-attribution"),
+    *("cc0", "cc by", "cc-by", "cc attribution", "cc-attribution", "odc by", "odc-by", "open rail", "openrail", "ofl 1.1", "ofl-1.1", "/ofl", "/bsl11"),
+    *("apache", "gpl", "bsd", "cddl", "eupl", "odbl", "pddl", "sspl", "wtfpl"),
+    *(name + after for name in ("mpl", "epl") for after in (" ", ",", "-", "/", "v", "1", "2")),
+)
+# Characters around a hint that a rule may match too. What follows a hint without a break, such
+# as the rest of a link, always belongs to its passage.
 AROUND = 120
+HINT_PATTERN = "(?i)(?:" + "|".join(re.escape(hint) for hint in HINTS) + r")[^\s\x22'<>]*"
 
 
 DETECTIONS = "array<struct<start:int,minus_end:int,rank:int,label:string,confidence:double>>"
@@ -125,7 +136,7 @@ def _places(text: Column, n_words: Column, phrase: str) -> Column:
 
 def _passages(text: Column) -> Column:
     """The parts of a text that lie near a hint, merged where they meet."""
-    near = F.transform(match_spans(text, F.lit("(?i)" + "|".join(HINTS))), lambda s: F.struct(F.greatest(s["start"] - AROUND, F.lit(0)).alias("start"), (s["end"] + AROUND).alias("end")))
+    near = F.transform(match_spans(text, F.lit(HINT_PATTERN)), lambda s: F.struct(F.greatest(s["start"] - AROUND, F.lit(0)).alias("start"), (s["end"] + AROUND).alias("end")))
 
     def merge(done: Column, new: Column) -> Column:
         last = F.element_at(done, -1)
