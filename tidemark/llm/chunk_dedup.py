@@ -1,7 +1,7 @@
 """Repeated passages: content-defined chunks with a gear rolling hash, matched by digest.
 
-A text is cut wherever a hash of its last few bytes hits a pattern, so the cuts depend on
-nearby content alone: an insertion shifts positions, but a passage repeated elsewhere is cut
+A text is cut wherever a hash of its last few bytes is the least far around, so the cuts depend
+on nearby content alone and are never far apart: an insertion shifts positions, but a passage repeated elsewhere is cut
 at the same places and most of its chunks have the same digests. Runs of chunks that other
 documents also hold are the repeated passages.
 """
@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from tidemark.llm.shared import saved
 from tidemark.llm.words import by_slices, flat_bytes, mix
 
-# One cut in 32 bytes before short chunks are joined; a chunk has LEAST_CHUNK bytes or more.
-CUT_BITS = 5
-LEAST_CHUNK = 16
+# A cut's hash is the least of so many on either side, which makes chunks of 25 bytes on average.
+REACH = 12
+# Bytes that count for a hash.
+HASHED = 8
+# Where no hash is the least for so many bytes, as in a row of dashes, one of equal ones is taken.
+FAR_CUT = 64
 # Bytes that a run of repeated chunks must cover. A passage loses up to a chunk at each end, so
 # this finds passages of some fifty words, while chance repeats are far shorter.
 LEAST_REPEATED = 120
@@ -30,9 +33,9 @@ _GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(48)).astype(np.uin
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The gear hash after each byte: h = 2 h + gear[byte] in 16 bits, so 16 bytes count."""
+    """The gear hash after each byte: h = 2 h + gear[byte], over the last 8 bytes."""
     total = _GEAR[data]
-    for shift in (1, 2, 4, 8):
+    for shift in (1, 2, 4):
         # Twice as many bytes with each step.
         earlier = total[:-shift] << np.uint16(shift)
         total = total.copy()
@@ -40,15 +43,35 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return total
 
 
+def _find_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The edges of all chunks, text edges included."""
+    hashes = gear_hashes(data)
+    least = hashes
+    # The least of 2, 4, 8 and 12 hashes from each place on.
+    for shift in (1, 2, 4, REACH - 8):
+        least = np.minimum(least[:-shift], least[shift:])
+    at = np.arange(REACH, len(data) - REACH)
+    at = at[(hashes[at] <= least[at - REACH]) & (hashes[at] <= least[at + 1])]
+    # Other texts must not count, so a text's edges have no cuts.
+    text_of = np.searchsorted(offsets, at, "right") - 1
+    at = at[(at - offsets[text_of] >= REACH + HASHED - 1) & (at + REACH < offsets[text_of + 1])]
+    first = hashes[at] < least[at - REACH]
+    edges = np.unique(np.concatenate((at[first] + 1, offsets)))
+    # Equal hashes come in repetitive stretches: of those, one is taken every FAR_CUT bytes.
+    equal = at[~first] + 1
+    if len(equal):
+        extra = (np.diff(edges) - 1) // FAR_CUT
+        gap = np.repeat(np.arange(len(extra)), extra)
+        wanted = edges[gap] + FAR_CUT * (np.arange(len(gap)) - np.repeat(np.cumsum(extra) - extra, extra) + 1)
+        taken = equal[np.minimum(np.searchsorted(equal, wanted), len(equal) - 1)]
+        edges = np.union1d(edges, taken[(taken >= wanted) & (taken < edges[gap + 1])])
+    return edges
+
+
 def cut_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All chunks of all texts: the text each belongs to, its start and end byte, its digest."""
     data, offsets = flat_bytes(texts)
-    cuts = np.flatnonzero(gear_hashes(data) >> np.uint16(16 - CUT_BITS) == 0) + 1
-    text_of = np.searchsorted(offsets, cuts, "left") - 1
-    # A text's first bytes don't fill the hash yet; closer cuts than the least chunk are dropped.
-    far = np.diff(cuts, prepend=-LEAST_CHUNK) >= LEAST_CHUNK
-    cuts = cuts[far & (cuts - offsets[text_of] >= LEAST_CHUNK)]
-    edges = np.unique(np.concatenate((cuts, offsets)))
+    edges = _find_cuts(data, offsets)
     starts, ends = edges[:-1], edges[1:]
     text_of = np.searchsorted(offsets, starts, "right") - 1
     raw = data.tobytes()
