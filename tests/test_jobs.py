@@ -494,6 +494,34 @@ def test_catalog_run_stops_at_first_failure_and_keeps_earlier_loads(spark, scrat
     assert not os.path.exists(f"{scratch}/bronze2")
 
 
+def test_catalog_run_loads_the_files_it_lands(spark, scratch, sf_small):
+    from tidemark.jobs.catalog_run import run_catalog
+    from tidemark.sources.raw import YELLOW_TRIP_FIELDS, raw_path
+
+    def publish(month, rows):
+        data = [tuple([v, p, p + dt.timedelta(minutes=9)] + [None] * 13 + [a] + [None] * 3) for v, p, a in rows]
+        spark.createDataFrame(data, YELLOW_TRIP_FIELDS).coalesce(1).write.parquet(f"{scratch}/site/{month}")
+        name = next(n for n in os.listdir(f"{scratch}/site/{month}") if n.endswith(".parquet"))
+        return ("yellow_taxi", month, f"file://{scratch}/site/{month}/{name}", f"bronze/yellow_trips/year={month[:4]}/month={month[5:]}/")
+
+    # The second month's file corrects a trip of the first.
+    inputs = [publish("2031-01", [(1, d(2031, 1, 5), 10.0), (2, d(2031, 1, 6), 11.0)]), publish("2031-02", [(1, d(2031, 1, 5), 15.0)])]
+    os.makedirs(f"{scratch}/site/misc")
+    with open(f"{scratch}/site/misc/zone_lookup.csv", "w") as f:
+        f.write("LocationID,Borough,Zone,service_zone\n999,New,Newly landed,New\n")
+    inputs.append(("taxi_zones", None, f"file://{scratch}/site/misc/zone_lookup.csv", "bronze/static/"))
+    manifest = spark.createDataFrame(inputs, "source_id string, month string, url string, dest_dir string")
+    listing = spark.createDataFrame([], "path string, modified_at timestamp_ntz, length long")
+    catalog = spark.read.parquet(raw_path(sf_small, "catalog_sources")).where("source_id != 'hvfhv_taxi'")
+    wh = Warehouse(f"{scratch}/wh")
+    summary = {r["source_id"]: r for r in run_catalog(spark, catalog, manifest, listing, sf_small, wh, f"{scratch}/bronze").collect()}
+    raw = spark.read.parquet(raw_path(sf_small, "yellow_rides")).count()
+    assert summary["yellow_taxi"]["status"] == "SUCCESS" and summary["yellow_taxi"]["rows_read"] == raw + 3
+    trips = spark.read.parquet(wh.table("silver.yellow_trips")).where("pickup_time >= '2031-01-01'")
+    assert sorted((r["vendor_id"], r["total_amount"]) for r in trips.collect()) == [(1, 15.0), (2, 11.0)]
+    assert spark.read.parquet(wh.table("silver.zones")).where("location_id = 999").count() == 1
+
+
 def test_tolerant_read_reports_the_files_it_skipped(spark, scratch):
     from tidemark.sources.raw import scan_reporting_skipped
 

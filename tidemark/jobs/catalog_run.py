@@ -2,7 +2,7 @@
 
 The whole catalog is checked against the raw data before anything is loaded. Pending
 manifest inputs are landed next; a download error fails the run. Sources then load in
-catalog order into Silver; the first failure stops the run, earlier loads stay, and
+catalog order into Silver, the raw table first and the landed files as later batches; the first failure stops the run, earlier loads stay, and
 later sources are reported SKIPPED. Adding a source needs only a catalog row.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.catalog import LAST_ROW_WINS, load_catalog, validate_catalog
 from tidemark.jobs.bronze import raw_columns
-from tidemark.jobs.trips import landed_rows
+from tidemark.jobs.trips import landed_rows, load_new_files
 from tidemark.jobs.silver import ingest
 from tidemark.plans.bronze import pending_inputs
 from tidemark.sinks import ParquetTable
@@ -49,7 +49,9 @@ def run_catalog(
         try:
             rows = landed_rows(spark, raw_root, spec)
             result = ingest(spark, spec, rows, warehouse, processing_date, last_row_wins=spec.source_id in LAST_ROW_WINS)
-            summary.append((spec.source_id, spec.target_table, "SUCCESS", result.rows_read, result.table.row_count()))
+            landed = load_new_files(spark, bronze_root, spec, warehouse, processing_date, landed_together=True)
+            rows_read = result.rows_read + (landed.rows_read if landed else 0)
+            summary.append((spec.source_id, spec.target_table, "SUCCESS", rows_read, result.table.row_count()))
         except Exception:
             failed = True
             summary.append((spec.source_id, spec.target_table, "FAILED", None, None))

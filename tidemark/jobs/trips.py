@@ -8,6 +8,7 @@ incrementally, so reports after the first one only read them.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 from tidemark.catalog import HVFHV_TAXI, LAST_ROW_WINS, TAXI_ZONES, YELLOW_TAXI, SourceSpec
 from tidemark.jobs.silver import LoadResult, ingest, loads_table
 from tidemark.operators.quality import YELLOW_SUITE, enforce, validate
-from tidemark.functions import utc_wall_time
+from tidemark.functions import ntz_literal, utc_wall_time
 from tidemark.plans import gold
 from tidemark.sources.raw import HIRE_RAW_SCHEMA, YELLOW_RAW_SCHEMA, ZONE_CSV_SCHEMA, read_raw, scan_files
 from tidemark.workspace import Warehouse, session_warehouse
@@ -50,33 +51,52 @@ def bronze_rows(spark: SparkSession, bronze_root: str, spec: SourceSpec) -> Data
     return scan_files(spark, path, schema, file_format=spec.format, with_landing=True)
 
 
-def pending_files(spark: SparkSession, bronze_root: str, spec: SourceSpec, warehouse: Warehouse) -> list[str]:
-    """Paths of the source's Bronze files not yet loaded, from file metadata only (no rows read)."""
-    listed = spark.read.format("binaryFile").load(f"{bronze_root.rstrip('/')}/{spec.source_path}").select(
-        "path", utc_wall_time(F.col("modificationTime")).alias("modified_at")
-    )
+def _pending_listing(spark: SparkSession, bronze_root: str, spec: SourceSpec, warehouse: Warehouse) -> list:
+    """Path and ``modified_at`` of the source's Bronze files not loaded since they were written."""
+    try:
+        files = spark.read.format("binaryFile").load(f"{bronze_root.rstrip('/')}/{spec.source_path}")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []  # nothing has landed yet
+    listed = files.select("path", utc_wall_time(F.col("modificationTime")).alias("modified_at"))
     loads = loads_table(spark, warehouse, spec)
     if loads.exists():
         done = loads.read().select("landed_file", "landed_at")
-        cond = (listed["path"] == done["landed_file"]) & (listed["modified_at"] == done["landed_at"])
+        cond = (listed["path"] == done["landed_file"]) & (listed["modified_at"] <= done["landed_at"])
         listed = listed.join(done, cond, "left_anti")
-    return [r[0] for r in listed.select("path").collect()]
+    return listed.collect()
+
+
+def pending_files(spark: SparkSession, bronze_root: str, spec: SourceSpec, warehouse: Warehouse) -> list[str]:
+    """Paths of the source's Bronze files not yet loaded, from file metadata only (no rows read)."""
+    return [r["path"] for r in _pending_listing(spark, bronze_root, spec, warehouse)]
 
 
 def load_new_files(
-    spark: SparkSession, bronze_root: str, spec: SourceSpec, warehouse: Warehouse, processing_date: str | None = None
+    spark: SparkSession,
+    bronze_root: str,
+    spec: SourceSpec,
+    warehouse: Warehouse,
+    processing_date: str | None = None,
+    landed_together: bool = False,
 ) -> LoadResult | None:
     """Load only the Bronze files that landed since the last load; None when there are none.
 
     The pending files are found from the storage listing, so a run reads the new files
-    and never rescans the ones already loaded.
+    and never rescans the ones already loaded. Files copied in parallel finish in any order:
+    ``landed_together`` gives all of them the last one's landing time, so they apply in the
+    order of their paths, month by month.
     """
-    paths = pending_files(spark, bronze_root, spec, warehouse)
-    if not paths:
+    pending = _pending_listing(spark, bronze_root, spec, warehouse)
+    if not pending:
         return None
+    paths = [r["path"] for r in pending]
     _, schema = LANDED_TABLES[spec.source_id]
     schema = T.StructType([f for f in schema.fields if f.name not in ("landed_file", "landed_at")])
     rows = scan_files(spark, paths, schema, file_format=spec.format, with_landing=True)
+    if landed_together:
+        rows = rows.withColumn("landed_at", ntz_literal(max(r["modified_at"] for r in pending)))
     return ingest(spark, spec, rows, warehouse, processing_date, last_row_wins=spec.source_id in LAST_ROW_WINS)
 
 
