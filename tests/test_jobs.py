@@ -322,10 +322,19 @@ def test_record_dedup_stream_keeps_one_of_each_record(spark, scratch):
     schema = T._parse_datatype_string(BRONZE_SCHEMA)
     sink = f"{scratch}/dedup"
     records = file_stream(spark, landed, schema, name_glob="*.parquet", max_files_per_trigger=1)
-    run_to_end(dedup_records(records, ["V", "P", "A"], "landed_at", "1 day", sink, f"{scratch}/cp"))
+    run_to_end(dedup_records(records, ["V", "P", "A"], "landed_at", "P", sink, f"{scratch}/cp"))
     got = sorted((r["V"], r["A"]) for r in spark.read.parquet(sink).collect())
     assert got == [(1, 1.0), (1, 2.0), (2, 3.0)]
 
+    # A month later a record comes again, also one without a time; a new one is dated long before.
+    _write_file(spark, landed, "f3", [(1, d(2024, 3, 5), 1.0, "f3", d(2024, 6, 1)), (3, None, 4.0, "f3", d(2024, 6, 1)), (4, d(2024, 3, 6), 5.0, "f3", d(2024, 1, 1))])
+    for again in ("f4", "f5"):
+        records = file_stream(spark, landed, schema, name_glob="*.parquet", max_files_per_trigger=1)
+        run_to_end(dedup_records(records, ["V", "P", "A"], "landed_at", "P", sink, f"{scratch}/cp"))
+        _write_file(spark, landed, again, [(3, None, 4.0, again, d(2024, 7, 1))])
+    got = sorted((r["V"], r["A"], r["landed_file"]) for r in spark.read.parquet(sink).collect())
+    assert got == [(1, 1.0, "f1"), (1, 2.0, "f1"), (2, 3.0, "f2"), (3, 4.0, "f3"), (4, 5.0, "f3")]
+
 
 def test_storage_listing_reads_metadata_and_missing_root_is_empty(spark, scratch):
     from tidemark.sources.landing import storage_listing
