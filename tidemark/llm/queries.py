@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from tidemark.llm.chunk_dedup import find_repeated_passages
 from tidemark.llm.decontamination import find_contamination
 from tidemark.llm.license_scan import scan_licenses
+from tidemark.llm.merkle import build_manifest, fold, leaf_digest, siblings_digest
 from tidemark.llm.secret_scan import scan_secrets
 from tidemark.llm.segmentation import sample_segmentations
 from tidemark.llm.text_neardup import find_near_duplicates
 from tidemark.llm.token_records import read_record_digests, write_token_records
 from tidemark.llm.toxicity import fit_toxicity, score_toxicity
+from tidemark.llm.vector_codes import codebooks_digest, compress_vectors, with_label_errors
 from tidemark.llm.vector_neardup import find_near_vectors
+from tidemark.llm.word_bpe import encode_words
 
 
 def tokenizer_file(name: str) -> str:
@@ -73,3 +76,24 @@ def segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The secrets that every document holds."""
     return scan_secrets(table(spark, sf_dir, "documents"))
+
+
+def manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The Merkle manifest of all documents, used to check a copy that lost the line breaks of half of them."""
+    lost = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(2)) == 0
+    copied = F.when(lost, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    checked = build_manifest(table(spark, sf_dir, "documents"), {"copied_leaf": leaf_digest({"text": copied})})
+    folded = checked.withColumns({"proof_sha256": siblings_digest(F.col("proof")), "folded_root": fold(F.col("copied_leaf"), F.col("proof"))})
+    return folded.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The code of every embedding, with its error and its label's."""
+    codes, codebooks = compress_vectors(table(spark, sf_dir, "embeddings"))
+    return with_label_errors(codes).select("vec_id", "code", "error", "label_error", F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def word_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The token ids of every document and the text they stand for, as counts and checksums."""
+    encoded = encode_words(table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return encoded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
