@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from tidemark.llm.shared import slices
 
 # Text encoded at once, and pieces whose ids a Python worker remembers.
-SLICE_BYTES = 2 << 20
-REMEMBERED = 250_000
+SLICE_BYTES = 4 << 20
+REMEMBERED = 400_000
 # Pairs of neighbouring tokens whose fit it remembers.
 REMEMBERED_PAIRS = 1 << 18
 
@@ -129,16 +129,29 @@ class WordBpe:
         normal = self.normalize(" ".join(pieces)).split(" ")
         if len(normal) != len(pieces):  # some hold other white space
             normal = [self.normalize(p) for p in pieces]
-        words = self.cut_words(" ".join(normal))
-        ids = self.encode_words({word for word, _ in words})
-        at = end = 0
+        # Letters alone are one word; only other pieces are cut.
+        single, mixed, mixed_text = {}, [], []
         for piece, text in zip(pieces, normal):
+            if text.isascii() and text.isalpha():
+                single[piece] = text
+            else:
+                mixed.append(piece)
+                mixed_text.append(text)
+        words = self.cut_words(" ".join(mixed_text)) if mixed else []
+        # A word of ASCII letters is a piece as well, so it may be known as that.
+        known = self.known
+        ids = {word: known[word] for word in {word for word, _ in words}.union(single.values()) if word in known and word.isalpha() and word.isascii()}
+        ids |= self.encode_words({word for word, _ in words}.union(single.values()).difference(ids))
+        for piece, word in single.items():
+            known[piece] = known[word] = ids[word]
+        at = end = 0
+        for piece, text in zip(mixed, mixed_text):
             end += len(text) + 1
             own = []
             while at < len(words) and words[at][1][0] < end:
                 own.append(ids[words[at][0]])
                 at += 1
-            self.known[piece] = b"".join(own)
+            known[piece] = b"".join(own)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit integers."""
