@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tidemark.catalog import SourceSpec
 from tidemark.jobs.history import rollback, state_as_of
-from tidemark.jobs.silver import history_table, ingest, oplog, silver_table
+from tidemark.jobs.silver import ingest, load_history, oplog, silver_table
 from tidemark.plans.bronze import pending_inputs
 from tidemark.sinks import SchemaChangeError
 from tidemark.sources import landing
@@ -151,7 +151,7 @@ def test_history_gives_each_earlier_state_and_rollback(spark, scratch):
     wh = Warehouse(f"{scratch}/wh")
     for i, amount in enumerate([1.0, 2.0, 3.0]):
         ingest(spark, SPEC, bronze(spark, [(1, d(2024, 1, 5), amount, f"f{i}", d(2024, 2 + i, 1))]), wh, "2024-04-01")
-    history = history_table(spark, wh, SPEC).read()
+    history = load_history(spark, wh, SPEC)
     for i, amount in enumerate([1.0, 2.0, 3.0]):
         state = state_as_of(history, ["vendor_id", "pickup_time"], d(2024, 2 + i, 1))
         assert [r["amount"] for r in state.collect()] == [amount]

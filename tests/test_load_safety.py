@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.catalog import YELLOW_TAXI
+from tidemark.catalog import YELLOW_TAXI, SourceSpec
 from tidemark.jobs.backfill import backfill_job_id, completed_months
-from tidemark.jobs.silver import ingest
+from tidemark.jobs.history import key_history, rollback, state_as_of
+from tidemark.jobs.silver import ingest, load_history, quarantined, silver_table
 from tidemark.plans.audit import batch_attempts
 from tidemark.sinks import ParquetTable
 from tidemark.sources.raw import YELLOW_RAW_SCHEMA
@@ -68,3 +69,103 @@ def test_a_daily_run_on_the_first_is_no_month_load(spark):
 def test_batch_attempts_keep_an_unusual_status(spark):
     events = spark.createDataFrame([(1, "j", AT.date(), AT, "test_run ", None)], EVENTS)
     assert batch_attempts(events).first().final_status == "TEST_RUN"
+
+
+KEYS = ["vendor_id", "pickup_time"]
+TRIPS = SourceSpec(
+    source_id="trips",
+    source_path="bronze/trips/*.parquet",
+    target_table="silver.trips",
+    mappings=(("vendor_id", "V"), ("pickup_time", "P"), ("amount", "A")),
+    merge_keys=tuple(KEYS),
+    partition_by="pickup_time",
+)
+JAN, FEB = dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 5)
+# Vendor, pickup and amount of each file's rows; each file corrects an earlier one or conflicts.
+FILES = {
+    "a": [(1, JAN, 1.0), (2, JAN, 1.0), (3, FEB, 1.0)],
+    "b": [(1, JAN, 2.0), (None, FEB, 2.0), (3, FEB, 2.0), (3, FEB, 2.5)],
+    "c": [(1, JAN, None), (None, FEB, 3.0), (4, JAN, 3.0)],
+}
+
+
+def landed(spark, *names):
+    rows = [(*row, name, dt.datetime(2024, 3, 1 + "abc".index(name))) for name in names for row in FILES[name]]
+    return spark.createDataFrame(rows, "V long, P timestamp_ntz, A double, landed_file string, landed_at timestamp_ntz")
+
+
+def everything(spark, warehouse, scratch):
+    """The table with the batch of each row, its history, the keys' histories and the quarantine."""
+    history = load_history(spark, warehouse, TRIPS)
+    conflicts = quarantined(spark, warehouse, TRIPS, "key_conflicts")
+    frames = [silver_table(spark, warehouse, TRIPS).read(with_hidden=True), history, key_history(history, KEYS, f"{scratch}/ranks"), *([conflicts] if conflicts else [])]
+    return [sorted(map(str, f.select(*sorted(f.columns)).collect())) for f in frames]
+
+
+@pytest.fixture(scope="module")
+def loaded_in_order(spark, tmp_path_factory):
+    warehouse = fresh_warehouse(spark)
+    ingest(spark, TRIPS, landed(spark, *"abc"), warehouse, "2024-04-01")
+    return everything(spark, warehouse, tmp_path_factory.mktemp("ranks"))
+
+
+@pytest.mark.parametrize("order", ["cba", "bac", ("c", "ab")], ids="-".join)
+def test_files_loaded_in_any_order_give_the_same_table(spark, scratch, loaded_in_order, order):
+    warehouse = fresh_warehouse(spark)
+    for names in order:
+        ingest(spark, TRIPS, landed(spark, *names), warehouse, "2024-04-01")
+    assert everything(spark, warehouse, scratch) == loaded_in_order
+
+
+@pytest.mark.parametrize("writes", range(4))
+def test_a_load_that_failed_before_any_write_is_repeated_safely(spark, scratch, loaded_in_order, monkeypatch, writes):
+    warehouse = fresh_warehouse(spark)
+    ingest(spark, TRIPS, landed(spark, "c"), warehouse, "2024-04-01")
+    done = []
+
+    def failing(write):
+        def run(table, *args, **kwargs):
+            if len(done) == writes:
+                raise OSError("the storage is gone")
+            done.append(table.path)
+            return write(table, *args, **kwargs)
+
+        return run
+
+    with monkeypatch.context() as patched:
+        for name in ("append", "overwrite_months"):
+            patched.setattr(ParquetTable, name, failing(getattr(ParquetTable, name)))
+        with pytest.raises(OSError):
+            ingest(spark, TRIPS, landed(spark, "a", "b"), warehouse, "2024-04-01")
+    assert len(done) == writes
+    ingest(spark, TRIPS, landed(spark, "a", "b"), warehouse, "2024-04-01")
+    assert everything(spark, warehouse, scratch) == loaded_in_order
+
+
+def test_history_follows_rollbacks_and_later_loads(spark, scratch):
+    warehouse = fresh_warehouse(spark)
+
+    def table():
+        return sorted(map(str, silver_table(spark, warehouse, TRIPS).read().collect()))
+
+    def now(until=None):
+        state = state_as_of(load_history(spark, warehouse, TRIPS, until), KEYS, None)
+        return sorted(map(str, state.select(*silver_table(spark, warehouse, TRIPS).schema.names).collect()))
+
+    ingest(spark, TRIPS, landed(spark, "a"), warehouse, "2024-04-01")
+    ingest(spark, TRIPS, landed(spark, "c"), warehouse, "2024-04-01")
+    before = table()
+    assert now() == before
+    undone = rollback(spark, warehouse, TRIPS, dt.datetime(2024, 3, 1))
+    assert len(table()) == 3 and now() == table()
+    # A file that landed between the two is newer than the state left, and c stays undone.
+    ingest(spark, TRIPS, landed(spark, "b", "c"), warehouse, "2024-04-01")
+    assert len(table()) == 4 and now() == table()
+    assert now(undone - 1) == before
+
+
+def test_conflicts_in_files_loaded_as_one_batch_are_quarantined(spark):
+    warehouse = fresh_warehouse(spark)
+    ingest(spark, TRIPS, landed(spark, "a", "b"), warehouse, "2024-04-01", as_one_batch=True)
+    assert silver_table(spark, warehouse, TRIPS).row_count() == 2
+    assert quarantined(spark, warehouse, TRIPS, "key_conflicts").count() == 5

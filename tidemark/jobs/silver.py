@@ -13,6 +13,11 @@
 4. the clean per-batch rows are appended to the load history, which keeps earlier
    states of the table readable, and the batches to the load list.
 
+Files may be loaded in any order. Each row of a keyed table keeps the batch that gave it, so
+an older file never overwrites newer values. The load list is written last and names the load:
+what a load that failed before has left in the history or in quarantine does not count, and
+the next run loads its files again.
+
 Audit events STARTED and SUCCESS or FAILED are appended under ``<source>_silver_ingest``;
 a failure also publishes an alert and is re-raised.
 """
@@ -42,11 +47,14 @@ from tidemark.operators.batches import (
 from tidemark.operators.mapping import does_not_fit, enforce_types, map_columns, resolve_processing_date
 from tidemark.operators.merge import check_unique_keys, insert_missing, upsert
 from tidemark.sinks import ParquetTable, storage
-from tidemark.sinks.oplog import OpLog
+from tidemark.sinks.oplog import OpLog, next_seq
 from tidemark.workspace import Warehouse
 
 _ROW_POS = "_row_pos"
 
+# The batch that gave a row, kept with it in keyed tables.
+ROW_VERSION = T.StructType([T.StructField("landed_at", T.TimestampNTZType()), T.StructField("landed_file", T.StringType())])
+
 
 @dataclass
 class LoadResult:
@@ -68,18 +76,58 @@ def silver_schema(spec: SourceSpec, mapped: DataFrame) -> T.StructType:
 
 
 def silver_table(spark: SparkSession, warehouse: Warehouse, spec: SourceSpec) -> ParquetTable:
-    return ParquetTable(spark, warehouse.table(spec.target_table), partition_by=spec.partition_by)
+    return ParquetTable(spark, warehouse.table(spec.target_table), partition_by=spec.partition_by, hidden=ROW_VERSION if spec.merge_keys else None)
 
 
 def loads_table(spark: SparkSession, warehouse: Warehouse, spec: SourceSpec) -> ParquetTable:
+    """The files that finished loads have loaded: ``landed_file``, ``landed_at``, ``loaded_for``, ``load_id``."""
     return ParquetTable(spark, f"{warehouse.root}/_loads/{spec.target_table.replace('.', '/')}")
 
 
 def history_table(spark: SparkSession, warehouse: Warehouse, spec: SourceSpec) -> ParquetTable:
-    """Append-only clean rows of every loaded batch, with landed_file and landed_at."""
+    """Append-only clean rows of every batch, with landed_file, landed_at and load_id.
+
+    It also holds rows of loads that failed or were rolled back; ``load_history`` leaves them out.
+    """
     return ParquetTable(spark, warehouse.history(spec.target_table))
 
 
+def rollbacks_table(spark: SparkSession, warehouse: Warehouse, spec: SourceSpec) -> ParquetTable:
+    """What rollbacks undid: all earlier loads of files that landed after ``as_of``."""
+    return ParquetTable(spark, f"{warehouse.root}/_rollbacks/{spec.target_table.replace('.', '/')}")
+
+
+def _of_finished_loads(spark: SparkSession, warehouse: Warehouse, spec: SourceSpec, rows: DataFrame, until: int | None = None) -> DataFrame:
+    finished = loads_table(spark, warehouse, spec).read().select("load_id").distinct()
+    if until is not None:
+        finished = finished.where(F.col("load_id") <= until)
+    return rows.join(finished, "load_id", "left_semi")
+
+
+def load_history(spark: SparkSession, warehouse: Warehouse, spec: SourceSpec, until: int | None = None) -> DataFrame:
+    """The clean rows of every batch that the table's present state rests on.
+
+    Loads and rollbacks are one timeline, in the order of their ids. ``until`` is a load's or
+    rollback's id and gives the history as it was right after that, so a state that was rolled
+    back can still be read.
+    """
+    rows = _of_finished_loads(spark, warehouse, spec, history_table(spark, warehouse, spec).read(), until)
+    rollbacks = rollbacks_table(spark, warehouse, spec)
+    if rollbacks.exists():
+        # One row per rollback that someone has asked for.
+        undone = F.broadcast(rollbacks.read().where(F.lit(until is None) | (F.col("rollback_id") <= F.lit(until))))
+        rows = rows.join(undone, (rows["load_id"] < undone["rollback_id"]) & (rows["landed_at"] > undone["as_of"]), "left_anti")
+    return rows.drop("load_id")
+
+
+def quarantined(spark: SparkSession, warehouse: Warehouse, spec: SourceSpec, reason: str) -> DataFrame | None:
+    """Rows that finished loads quarantined as ``key_conflicts`` or ``type_misfits``; None without any."""
+    side = ParquetTable(spark, f"{warehouse.quarantine(spec.target_table)}/{reason}")
+    if not side.exists() or not loads_table(spark, warehouse, spec).exists():
+        return None
+    return _of_finished_loads(spark, warehouse, spec, side.read(), None).drop("load_id")
+
+
 def pending_batches(spark: SparkSession, warehouse: Warehouse, spec: SourceSpec, bronze: DataFrame) -> DataFrame:
     """Bronze rows of batches not yet loaded (anti join against the small load list)."""
     loads = loads_table(spark, warehouse, spec)
@@ -115,7 +163,8 @@ def ingest(
 ) -> LoadResult:
     """Load the pending batches of ``bronze`` (raw rows with landed_file, landed_at) into Silver.
 
-    ``as_one_batch`` treats all pending rows as a single batch. ``last_row_wins`` settles
+    ``as_one_batch`` treats all pending rows as a single batch, named after the latest of its
+    files. ``last_row_wins`` settles
     a key held by several rows of one batch by the row's position in its file instead
     of quarantining it. ``evolve`` lets the batch add columns to an existing table.
     """
@@ -146,10 +195,11 @@ class _Run:
     day: str
     staging: str
     evolve: bool
+    load_id: int
 
 
 def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wins) -> LoadResult:
-    run = _Run(spark, spec, warehouse, silver_table(spark, warehouse, spec), day, warehouse.staging(spec.target_table), evolve)
+    run = _Run(spark, spec, warehouse, silver_table(spark, warehouse, spec), day, warehouse.staging(spec.target_table), evolve, next_seq())
     if last_row_wins and _ROW_POS not in bronze.columns:
         # Positions are taken straight after the scan, before any join could reorder rows.
         bronze = bronze.withColumn(_ROW_POS, F.monotonically_increasing_id())
@@ -160,16 +210,19 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
     listed = batches.limit(batch_ops.SMALL_BATCH_LIST + 1).collect()
     if not listed:
         return LoadResult(spec.source_id, spec.target_table, "SUCCESS", 0, None, run.table)
-    if batches.where("landed_file IS NULL OR landed_at IS NULL").limit(1).count():
+    batch_list = [tuple(r) for r in listed] if len(listed) <= batch_ops.SMALL_BATCH_LIST else None
+    unnamed = any(None in b for b in batch_list) if batch_list else batches.where("landed_file IS NULL OR landed_at IS NULL").limit(1).count()
+    if unnamed:
         # Such rows would all count as one batch, and later files as already loaded.
         raise ValueError(f"{spec.source_id}: Bronze rows without landed_file or landed_at")
-    batch_list = [tuple(r) for r in listed] if len(listed) <= batch_ops.SMALL_BATCH_LIST else None
 
     read = Observation(f"read_{uuid.uuid4().hex}")
     pending = pending.observe(read, F.count(F.lit(1)).alias("rows"))
+    batch = {}
     if as_one_batch:
-        one = (dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), f"batch-{uuid.uuid4().hex}")
-        pending = pending.withColumn("landed_file", F.lit(one[1])).withColumn("landed_at", ntz_literal(one[0]))
+        one = max(batch_list) if batch_list else tuple(batches.agg(F.max(F.struct(*BATCH_ORDER)).alias("b")).select("b.*").first())
+        batch = {"landed_at": ntz_literal(one[0]), "landed_file": F.lit(one[1])}
+        pending = pending.withColumns(batch)
         batch_list = [one]
     keep = list(BATCH_ORDER) + ([_ROW_POS] if last_row_wins else [])
     mapped = map_columns(pending, spec.mappings, keep=keep)
@@ -190,16 +243,16 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
         ranks = batch_ranks(spark, batches, batch_list, f"{run.staging}/ranks")
         single = batch_list is not None and len(batch_list) == 1
         order_col = _ROW_POS if last_row_wins else None
-        _upsert_batches(run, mapped, ranks, single, order_col, seen, lambda: pending_batches(spark, warehouse, spec, bronze))
+        _upsert_batches(run, mapped, ranks, single, order_col, seen, lambda: pending_batches(spark, warehouse, spec, bronze).withColumns(batch))
     else:
         _insert_new_rows(run, mapped.drop(*keep), seen)
     rows_read = read.get.get("rows", 0)
 
     if misfits is not None and misfits.limit(1).count():
-        ParquetTable(spark, warehouse.quarantine(spec.target_table) + "/type_misfits").append(misfits.drop(*keep))
+        ParquetTable(spark, warehouse.quarantine(spec.target_table) + "/type_misfits").append(misfits.drop(*keep).withColumn("load_id", F.lit(run.load_id)))
 
     loaded = spark.createDataFrame(listed, batches.schema) if len(listed) <= batch_ops.SMALL_BATCH_LIST else batches
-    loads_table(spark, warehouse, spec).append(loaded.withColumn("loaded_for", F.lit(day)))
+    loads_table(spark, warehouse, spec).append(loaded.withColumns({"loaded_for": F.lit(day), "load_id": F.lit(run.load_id)}))
     # Everything that read the staged rows has run; this run's staging folder goes. After
     # a failure it stays, so the staged rows can be inspected or replayed.
     if storage.exists(spark, run.staging):
@@ -229,14 +282,14 @@ def _upsert_batches(run: _Run, mapped: DataFrame, ranks: DataFrame | None, singl
         staged = staged.join(F.broadcast(ranks), "batch_rank")
     if conflicts.get.get("n", 0):
         plain = map_columns(raw_pending(), spec.mappings, keep=list(BATCH_ORDER))
-        ParquetTable(spark, run.warehouse.quarantine(spec.target_table) + "/key_conflicts").append(conflict_rows(plain, staged, keys))
+        ParquetTable(spark, run.warehouse.quarantine(spec.target_table) + "/key_conflicts").append(conflict_rows(plain, staged, keys).withColumn("load_id", F.lit(run.load_id)))
     clean = staged.where(~F.col("conflict")).drop("conflict")
     if ranks is None:
-        net = latest_per_key(clean, keys).drop(*BATCH_ORDER)
+        net = latest_per_key(clean, keys)
     elif single:
-        net = clean.drop("batch_rank", *BATCH_ORDER)
+        net = clean.drop("batch_rank")
     else:
-        net = latest_per_key_ranked(clean.drop(*BATCH_ORDER), keys)
+        net = latest_per_key_ranked(clean.drop(*BATCH_ORDER), keys).join(F.broadcast(ranks), "batch_rank").drop("batch_rank")
     net = net.withColumn("ingested_at", F.lit(run.day))
     table = run.table
     if not table.exists():
@@ -245,9 +298,9 @@ def _upsert_batches(run: _Run, mapped: DataFrame, ranks: DataFrame | None, singl
         net = _align(table, net, run.evolve, run.staging)
         # The month is derived from a key column, so a matched target row lies in the
         # same month as its source row: only the batch's months need rewriting.
-        target = table.read(months=_months(seen)) if table.month_col else table.read()
-        table.overwrite_months(upsert(target, net, keys, null_safe=True), f"{run.staging}/merge")
-    history_table(spark, run.warehouse, spec).append(clean.drop("batch_rank").withColumn("ingested_at", F.lit(run.day)))
+        target = table.read(months=_months(seen) if table.month_col else None, with_hidden=True)
+        table.overwrite_months(upsert(target, net, keys, null_safe=True, version=BATCH_ORDER), f"{run.staging}/merge")
+    history_table(spark, run.warehouse, spec).append(clean.drop("batch_rank").withColumns({"ingested_at": F.lit(run.day), "load_id": F.lit(run.load_id)}))
 
 
 def _insert_new_rows(run: _Run, mapped: DataFrame, seen: Observation) -> None:
@@ -277,7 +330,8 @@ def merge_into(table: ParquetTable, source: DataFrame, keys: list[str], staging:
         table.create(source)
         return
     months = table.touched_months(source) if table.month_col else None
-    target = table.read(months=months) if table.month_col else table.read()
+    target = table.read(months=months, with_hidden=True)
+    source = source.withColumns({f.name: F.lit(None).cast(f.dataType) for f in table.hidden if f.name not in source.columns})
     table.overwrite_months(upsert(target, source.select(*target.columns), keys, null_safe=null_safe), staging)
 
 
@@ -289,11 +343,11 @@ def _months(seen: Observation) -> list[str | None]:
 def _align(table: ParquetTable, rows: DataFrame, evolve: bool, staging: str) -> DataFrame:
     """Fit a batch to the table's columns; added columns need ``evolve`` and go last."""
     table.check_columns(rows, evolve=evolve)
-    have = [f.name for f in table.schema.fields]
+    have = [*table.schema.names, *table.hidden.names]
     added = [f for f in rows.schema.fields if f.name not in have]
     if added:
         table.evolve(T.StructType(list(table.schema.fields) + added), f"{staging}/evolve")
     for f in table.schema.fields:
         if f.name not in rows.columns:
             rows = rows.withColumn(f.name, F.lit(None).cast(f.dataType))
-    return rows.select(*[f.name for f in table.schema.fields])
+    return rows.select(*table.schema.names, *table.hidden.names)

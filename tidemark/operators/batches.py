@@ -68,14 +68,14 @@ def rank_batches(batches: DataFrame, order_cols: Sequence[str] = BATCH_ORDER) ->
 
 
 def latest_per_key_ranked(rows: DataFrame, keys: Sequence[str], rank_col: str = "batch_rank") -> DataFrame:
-    """For each key, the values of the row with the greatest ``rank_col`` (NULL keys group together).
+    """For each key, the row with the greatest ``rank_col`` (NULL keys group together).
 
     Each column is taken with ``max_by(column, rank)``; ranks are unique per key, so the
     columns come from the same row, and fixed-width columns aggregate by hashing.
     """
     rest = [c for c in rows.columns if c not in keys and c != rank_col]
     rank = F.col(rank_col)
-    return rows.groupBy(*keys).agg(*[F.max_by(F.col(f"`{c}`"), rank).alias(c) for c in rest])
+    return rows.groupBy(*keys).agg(*[F.max_by(F.col(f"`{c}`"), rank).alias(c) for c in rest], F.max(rank).alias(rank_col))
 
 
 def conflict_rows(mapped: DataFrame, per_batch: DataFrame, keys: Sequence[str], batch_cols: Sequence[str] = BATCH_ORDER) -> DataFrame:
@@ -173,24 +173,14 @@ def batch_ranks(spark: SparkSession, batches: DataFrame, batch_list=None, rank_p
     return ranks
 
 
-def latest_rows(spark: SparkSession, clean: DataFrame, keys: Sequence[str], rank_path: str, batch_list=None, single: bool = False) -> DataFrame:
-    """Per key, the row of the latest batch, without the batch columns.
+def latest_rows(clean: DataFrame, keys: Sequence[str], ranks: DataFrame | None) -> DataFrame:
+    """Per key, the row of the latest batch, with its batch columns.
 
-    ``batch_list`` (the run's distinct (landed_at, landed_file) pairs, when short) is
-    ranked on the driver; otherwise the ranks come from a distributed sort written to
-    ``rank_path``. Ranks are broadcast only under ``MAX_BROADCAST_BATCHES``; beyond it
-    the batch columns order the rows directly. ``single`` says there is one batch.
+    ``ranks`` numbers the batches (see ``batch_ranks``) and is broadcast; without it the
+    batch columns order the rows directly.
     """
-    if single:
-        return clean.drop(*BATCH_ORDER)
-    if batch_list is not None:
-        order = sorted(batch_list, key=lambda b: (b[0] is not None, b[0] or dt.datetime.min, b[1] is not None, b[1] or ""))
-        ranks = spark.createDataFrame([(*b, i) for i, b in enumerate(order)], "landed_at timestamp_ntz, landed_file string, batch_rank long")
-    else:
-        rank_batches(clean, BATCH_ORDER).write.mode("overwrite").parquet(rank_path)
-        ranks = spark.read.parquet(rank_path)
-        if ranks.limit(MAX_BROADCAST_BATCHES + 1).count() > MAX_BROADCAST_BATCHES:
-            return latest_per_key(clean, keys).drop(*BATCH_ORDER)
-    cond = clean["landed_at"].eqNullSafe(ranks["landed_at"]) & clean["landed_file"].eqNullSafe(ranks["landed_file"])
-    ranked = clean.join(F.broadcast(ranks), cond).select(clean["*"], ranks["batch_rank"]).drop(*BATCH_ORDER)
-    return latest_per_key_ranked(ranked, keys)
+    if ranks is None:
+        return latest_per_key(clean, keys)
+    by_batch = clean["landed_at"].eqNullSafe(ranks["landed_at"]) & clean["landed_file"].eqNullSafe(ranks["landed_file"])
+    ranked = clean.join(F.broadcast(ranks), by_batch).select(*[clean[c] for c in clean.columns if c not in BATCH_ORDER], ranks["batch_rank"])
+    return latest_per_key_ranked(ranked, keys).join(F.broadcast(ranks), "batch_rank").drop("batch_rank")

@@ -32,7 +32,7 @@ def check_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:
         raise KeyConflictError(f"several source rows share merge keys, e.g. {[r.asDict() for r in dups]}")
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = True) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = True, version: Sequence[str] = ()) -> DataFrame:
     """Rows after MERGE ... WHEN MATCHED UPDATE SET * WHEN NOT MATCHED INSERT *.
 
     Matched target rows take every source value, NULLs included; unmatched source rows
@@ -40,12 +40,18 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe:
     key once (see ``check_unique_keys``); then a single full outer join gives all three
     cases, and a target key held by several rows yields one updated row per target row.
     With ``null_safe`` False, keys compare with ``=`` and a NULL key never matches.
+
+    ``version`` names columns that order the rows of a key: a matched target row of a later
+    version stays as it is. A row without a version is older than any with one.
     """
     cols = source.columns
     t = target.select(*cols).alias("t")
     s = source.withColumn("_hit", F.lit(True)).alias("s")
     joined = t.join(s, _key_condition("t", "s", keys, null_safe), "full_outer")
     hit = F.col("s._hit").isNotNull()
+    if version:
+        have, new = (F.struct(*[F.col(f"{side}.`{c}`") for c in version]) for side in "ts")
+        hit = hit & (new >= have)
     return joined.select(*[F.when(hit, F.col(f"s.`{c}`")).otherwise(F.col(f"t.`{c}`")).alias(c) for c in cols])
 
 

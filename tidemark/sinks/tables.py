@@ -3,6 +3,8 @@
 A table is a folder of Parquet files, partitioned by the calendar month of a timestamp
 column into ``<column>_month=yyyy-MM`` folders, plus a small ``_table.json`` with the
 declared schema. The month column is physical only: reads return the declared columns.
+So are ``hidden`` columns, which hold what a writer needs to know about a row, such as the
+batch it came from; a read returns them on request.
 
 Writes never replace data in place from a frame that may read the same table: the new
 rows are first written to a staging folder, then the touched month partitions are
@@ -31,15 +33,17 @@ class SchemaChangeError(ValueError):
 
 
 class ParquetTable:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None, partition_by: str | None = None, hidden: T.StructType | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self._schema = schema
         self._partition_by = partition_by
+        self.hidden = hidden or T.StructType([])
         if self.exists():
             meta = json.loads(storage.read_text(spark, f"{self.path}/{META_FILE}"))
             self._schema = T.StructType.fromJson(meta["schema"])
             self._partition_by = meta.get("partition_by")
+            self.hidden = T.StructType.fromJson(meta["hidden"]) if "hidden" in meta else T.StructType([])
 
     # -- layout -----------------------------------------------------------------------
     @property
@@ -57,16 +61,19 @@ class ParquetTable:
         return f"{self._partition_by}_month" if self._partition_by else None
 
     def _physical_schema(self) -> T.StructType:
-        fields = list(self.schema.fields)
+        fields = [*self.schema.fields, *self.hidden.fields]
         if self.month_col:
             fields.append(T.StructField(self.month_col, T.StringType(), True))
         return T.StructType(fields)
 
+    def _visible(self, df: DataFrame) -> T.StructType:
+        return T.StructType([f for f in df.schema.fields if f.name != self.month_col and f.name not in self.hidden.names])
+
     def exists(self) -> bool:
         return storage.exists(self.spark, f"{self.path}/{META_FILE}")
 
     # -- reads ------------------------------------------------------------------------
-    def read(self, months: Iterable[str | None] | None = None, with_month: bool = False) -> DataFrame:
+    def read(self, months: Iterable[str | None] | None = None, with_month: bool = False, with_hidden: bool = False) -> DataFrame:
         """The table's rows; ``months`` limits the read to those partitions (pruned at listing)."""
         df = self.spark.read.schema(self._physical_schema()).parquet(self.path)
         if months is not None:
@@ -75,20 +82,21 @@ class ParquetTable:
             df = df.where(_in_months(F.col(self.month_col), months))
         if self.month_col and not with_month:
             df = df.drop(self.month_col)
-        return df
+        return df if with_hidden else df.drop(*self.hidden.names)
 
     def row_count(self) -> int:
         return self.read().count()
 
     # -- writes -----------------------------------------------------------------------
     def _with_month(self, df: DataFrame) -> DataFrame:
-        df = df.select(*[F.col(f"`{f.name}`") for f in self.schema.fields])
+        df = df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in self.hidden if f.name not in df.columns})
+        df = df.select(*[F.col(f"`{f.name}`") for f in [*self.schema, *self.hidden]])
         if self.month_col:
             df = df.withColumn(self.month_col, month_text(self._partition_by))
         return df
 
-    def _write(self, df: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
-        if self.month_col and self.spark.conf.get("spark.sql.adaptive.enabled", "true") == "true":
+    def _write(self, df: DataFrame, path: str, mode: str, dynamic: bool = False, balanced: bool = False) -> None:
+        if self.month_col and not balanced and self.spark.conf.get("spark.sql.adaptive.enabled", "true") == "true":
             # Rebalance on the month so each partition gets well-sized files and a large
             # month is split across tasks. Only adaptive execution splits; without it the
             # hint would put each month in one task, so the rows are written as they are.
@@ -102,12 +110,14 @@ class ParquetTable:
 
     def _write_meta(self) -> None:
         meta = {"schema": json.loads(self.schema.json()), "partition_by": self._partition_by}
+        if self.hidden.fields:
+            meta["hidden"] = json.loads(self.hidden.json())
         storage.write_text(self.spark, f"{self.path}/{META_FILE}", json.dumps(meta))
 
     def check_columns(self, df: DataFrame, evolve: bool = False) -> DataFrame:
         """Align a frame to the table; added columns are an error unless ``evolve``."""
         have = [f.name for f in self.schema.fields]
-        added = [c for c in df.columns if c not in have]
+        added = [c for c in df.columns if c not in have and c not in self.hidden.names]
         missing = [c for c in have if c not in df.columns]
         if added and not evolve:
             raise SchemaChangeError(f"columns {added} are not in table {self.path}; request schema evolution to add them")
@@ -125,7 +135,7 @@ class ParquetTable:
         if schema is not None:
             self._schema = schema
         elif self._schema is None:
-            self._schema = df.schema
+            self._schema = self._visible(df)
         self._write(self._with_month(df), self.path, "overwrite")
         self._write_meta()
         return True
@@ -142,7 +152,8 @@ class ParquetTable:
         self._write(self._with_month(rows), staging, "overwrite")
         staged = self.spark.read.schema(self._physical_schema()).parquet(staging)
         if self.month_col:
-            self._write(staged, self.path, "overwrite", dynamic=True)
+            # The staged files are well sized already, so they are copied without a shuffle.
+            self._write(staged, self.path, "overwrite", dynamic=True, balanced=True)
         else:
             self._write(staged, self.path, "overwrite")
             self._write_meta()
@@ -166,12 +177,12 @@ class ParquetTable:
         When ``df`` may read this table itself, pass a ``staging`` folder: the rows are
         written there first, so the overwrite never deletes its own input.
         """
-        self._schema = T.StructType([f for f in df.schema.fields if f.name != self.month_col])
+        self._schema = self._visible(df)
         src = self._with_month(df)
         if staging is not None:
             self._write(src, staging, "overwrite")
             src = self.spark.read.schema(self._physical_schema()).parquet(staging)
-        self._write(src, self.path, "overwrite")
+        self._write(src, self.path, "overwrite", balanced=staging is not None)
         self._write_meta()
         if staging is not None:
             storage.remove_own(self.spark, staging)
