@@ -167,27 +167,41 @@ def mapping_report(spark: SparkSession, specs: Sequence[SourceSpec], raw_columns
     return spark.createDataFrame(rows, schema)
 
 
-def validate_catalog(specs: Sequence[SourceSpec], raw_columns: Mapping[str, Sequence[str]]) -> None:
-    """Reject the whole catalog before any load when a mapping cannot work."""
+def _problems(s: SourceSpec, formats: Sequence[str]) -> list[str]:
+    found = []
+    if s.format not in formats:
+        found.append(f"unknown format {s.format!r}")
+    targets = set(s.targets)
+    if len(targets) != len(s.mappings):
+        found.append("a target name is mapped twice")
+    for k in s.merge_keys or ():
+        if k not in targets:
+            found.append(f"merge key {k!r} is not a mapped target")
+    if s.partition_by is not None and s.partition_by not in targets:
+        found.append(f"partition column {s.partition_by!r} is not a mapped target")
+    return found
+
+
+def validate_specs(specs: Sequence[SourceSpec], formats: Sequence[str] = ("parquet", "csv", "json"), raw_columns: Mapping[str, Sequence[str]] | None = None) -> None:
+    """Reject the whole catalog before any load when a source in it cannot work.
+
+    ``raw_columns`` gives the columns of each source's raw data, where they are known.
+    """
     problems = []
     seen = set()
     for s in specs:
         if s.source_id in seen:
             problems.append(f"{s.source_id}: listed twice")
         seen.add(s.source_id)
-        if s.format not in ("parquet", "csv", "json"):
-            problems.append(f"{s.source_id}: unknown format {s.format!r}")
-        cols = set(raw_columns.get(s.source_id, ()))
-        for target, source in s.mappings:
-            if source not in cols:
-                problems.append(f"{s.source_id}: mapped column {source!r} is not in the raw data")
-        targets = set(s.targets)
-        if len(targets) != len(s.mappings):
-            problems.append(f"{s.source_id}: a target name is mapped twice")
-        for k in s.merge_keys or ():
-            if k not in targets:
-                problems.append(f"{s.source_id}: merge key {k!r} is not a mapped target")
-        if s.partition_by is not None and s.partition_by not in targets:
-            problems.append(f"{s.source_id}: partition column {s.partition_by!r} is not a mapped target")
+        found = _problems(s, formats)
+        if raw_columns is not None:
+            cols = set(raw_columns.get(s.source_id, ()))
+            found += [f"mapped column {c!r} is not in the raw data" for c in s.sources if c not in cols]
+        problems += [f"{s.source_id}: {p}" for p in found]
     if problems:
         raise CatalogError("; ".join(problems))
+
+
+def validate_catalog(specs: Sequence[SourceSpec], raw_columns: Mapping[str, Sequence[str]]) -> None:
+    """``validate_specs`` for sources whose raw data can be looked at."""
+    validate_specs(specs, raw_columns=raw_columns)

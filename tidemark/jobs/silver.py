@@ -50,7 +50,8 @@ from tidemark.sinks import ParquetTable, storage
 from tidemark.sinks.oplog import OpLog, next_seq
 from tidemark.workspace import Warehouse
 
-_ROW_POS = "_row_pos"
+# A row's place in its file, where the later of two rows with one key is to win.
+ROW_POSITION = "_row_pos"
 
 # The batch that gave a row, kept with it in keyed tables.
 ROW_VERSION = T.StructType([T.StructField("landed_at", T.TimestampNTZType()), T.StructField("landed_file", T.StringType())])
@@ -200,9 +201,9 @@ class _Run:
 
 def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wins) -> LoadResult:
     run = _Run(spark, spec, warehouse, silver_table(spark, warehouse, spec), day, warehouse.staging(spec.target_table), evolve, next_seq())
-    if last_row_wins and _ROW_POS not in bronze.columns:
+    if last_row_wins and ROW_POSITION not in bronze.columns:
         # Positions are taken straight after the scan, before any join could reorder rows.
-        bronze = bronze.withColumn(_ROW_POS, F.monotonically_increasing_id())
+        bronze = bronze.withColumn(ROW_POSITION, F.monotonically_increasing_id())
     pending = pending_batches(spark, warehouse, spec, bronze)
     batches = pending.select(*BATCH_ORDER).distinct()
     # A run's batch list is collected only when it is short (a checked bound); longer
@@ -224,7 +225,7 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
         batch = {"landed_at": ntz_literal(one[0]), "landed_file": F.lit(one[1])}
         pending = pending.withColumns(batch)
         batch_list = [one]
-    keep = list(BATCH_ORDER) + ([_ROW_POS] if last_row_wins else [])
+    keep = list(BATCH_ORDER) + ([ROW_POSITION] if last_row_wins else [])
     mapped = map_columns(pending, spec.mappings, keep=keep)
 
     # Values that do not fit a declared type go to quarantine, not to the table.
@@ -242,7 +243,7 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
     if spec.merge_keys:
         ranks = batch_ranks(spark, batches, batch_list, f"{run.staging}/ranks")
         single = batch_list is not None and len(batch_list) == 1
-        order_col = _ROW_POS if last_row_wins else None
+        order_col = ROW_POSITION if last_row_wins else None
         _upsert_batches(run, mapped, ranks, single, order_col, seen, lambda: pending_batches(spark, warehouse, spec, bronze).withColumns(batch))
     else:
         _insert_new_rows(run, mapped.drop(*keep), seen)
