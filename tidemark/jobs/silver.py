@@ -98,6 +98,15 @@ def rollbacks_table(spark: SparkSession, warehouse: Warehouse, spec: SourceSpec)
     return ParquetTable(spark, f"{warehouse.root}/_rollbacks/{spec.target_table.replace('.', '/')}")
 
 
+def changes_table(spark: SparkSession, warehouse: Warehouse, spec: SourceSpec) -> ParquetTable:
+    """The months that each load or rollback touched: ``change_id``, ``month``.
+
+    Written before the table is, so a month that a failed load reached counts as touched too.
+    An unpartitioned table has one entry per change, without a month.
+    """
+    return ParquetTable(spark, f"{warehouse.root}/_changes/{spec.target_table.replace('.', '/')}")
+
+
 def _of_finished_loads(spark: SparkSession, warehouse: Warehouse, spec: SourceSpec, rows: DataFrame, until: int | None = None) -> DataFrame:
     finished = loads_table(spark, warehouse, spec).read().select("load_id").distinct()
     if until is not None:
@@ -261,6 +270,10 @@ def _load(spark, spec, bronze, warehouse, day, evolve, as_one_batch, last_row_wi
     return LoadResult(spec.source_id, spec.target_table, "SUCCESS", rows_read, None, run.table)
 
 
+def record_change(spark: SparkSession, warehouse: Warehouse, spec: SourceSpec, change_id: int, months: list[str | None]) -> None:
+    changes_table(spark, warehouse, spec).append(spark.createDataFrame([(change_id, m) for m in months], "change_id long, month string"))
+
+
 def _upsert_batches(run: _Run, mapped: DataFrame, ranks: DataFrame | None, single: bool, order_col, seen: Observation, raw_pending) -> None:
     """Keyed sources: resolve the batches, quarantine key conflicts, upsert, keep history."""
     spark, spec = run.spark, run.spec
@@ -293,6 +306,7 @@ def _upsert_batches(run: _Run, mapped: DataFrame, ranks: DataFrame | None, singl
         net = latest_per_key_ranked(clean.drop(*BATCH_ORDER), keys).join(F.broadcast(ranks), "batch_rank").drop("batch_rank")
     net = net.withColumn("ingested_at", F.lit(run.day))
     table = run.table
+    record_change(spark, run.warehouse, spec, run.load_id, _months(seen) if spec.partition_by else [None])
     if not table.exists():
         table.create(net, silver_schema(spec, net))
     else:
@@ -310,6 +324,7 @@ def _insert_new_rows(run: _Run, mapped: DataFrame, seen: Observation) -> None:
     rows.write.mode("overwrite").parquet(f"{run.staging}/rows")
     rows = run.spark.read.parquet(f"{run.staging}/rows")
     table = run.table
+    record_change(run.spark, run.warehouse, run.spec, run.load_id, _months(seen) if run.spec.partition_by else [None])
     if not table.exists():
         table.create(rows, silver_schema(run.spec, rows))
     else:

@@ -57,6 +57,13 @@ def zone_totals(star: DataFrame) -> DataFrame:
     return star.groupBy("borough", "zone").agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_amount_sum"))
 
 
+def zone_month_metrics(star: DataFrame) -> DataFrame:
+    """Per pickup month and zone: trips, mean duration in whole seconds and mean fare."""
+    return star.groupBy(month_text("pickup_time").alias("month"), "pickup_location_id", "borough", "zone").agg(
+        F.count(F.lit(1)).alias("trips"), F.avg(duration_seconds("pickup_time", "dropoff_time")).alias("avg_duration_s"), F.avg("total_amount").alias("avg_fare")
+    )
+
+
 def hourly_demand_by_borough(star: DataFrame) -> DataFrame:
     return (
         star.groupBy("borough", F.hour("pickup_time").alias("hour"))
