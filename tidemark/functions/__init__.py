@@ -9,6 +9,7 @@ from tidemark.functions.columns import (
     normalized_status,
     ntz_literal,
     null_safe_join_condition,
+    parse_instant,
     parse_utc_instant,
     suffix_author,
     utc_wall_time,
@@ -23,6 +24,7 @@ __all__ = [
     "normalized_status",
     "ntz_literal",
     "null_safe_join_condition",
+    "parse_instant",
     "parse_utc_instant",
     "suffix_author",
     "utc_wall_time",

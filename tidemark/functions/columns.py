@@ -67,6 +67,21 @@ def parse_utc_instant(text: str | Column) -> Column:
     return F.when(c.rlike(_ISO_UTC), body.try_cast("timestamp_ntz"))
 
 
+_ISO_ZONED = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)(?:Z|([+-])(\d{2}):?(\d{2})?)$"
+
+
+def parse_instant(text: str | Column) -> Column:
+    """ISO-8601 text with ``Z`` or an offset as TIMESTAMP_NTZ holding UTC wall time.
+
+    NULL when the text names no zone or does not parse.
+    """
+    c = F.trim(_col(text))
+    sign, hours, minutes = (F.regexp_extract(c, _ISO_ZONED, group) for group in (2, 3, 4))
+    ahead = F.coalesce(hours.try_cast("int"), F.lit(0)) * 60 + F.coalesce(minutes.try_cast("int"), F.lit(0))
+    offset = F.make_dt_interval(mins=F.when(sign == "-", -ahead).otherwise(ahead))
+    return F.when(c.rlike(_ISO_ZONED), F.regexp_extract(c, _ISO_ZONED, 1).try_cast("timestamp_ntz") - offset)
+
+
 def ntz_literal(value: dt.datetime) -> Column:
     """A TIMESTAMP_NTZ literal with exactly this wall time (no time-zone conversion on the way)."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

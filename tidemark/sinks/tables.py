@@ -84,6 +84,10 @@ class ParquetTable:
             df = df.drop(self.month_col)
         return df if with_hidden else df.drop(*self.hidden.names)
 
+    def missing(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows of ``df`` whose ``keys`` (never NULL) no row of the table has; all before it exists."""
+        return df.join(self.read().select(*keys), list(keys), "left_anti") if self.exists() else df
+
     def row_count(self) -> int:
         return self.read().count()
 
