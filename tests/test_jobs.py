@@ -206,13 +206,21 @@ def test_landing_copies_bytes_and_reports_checksums(spark, scratch):
         f.write(payload)
     pending = spark.createDataFrame([("demo", "2024-01", f"file://{scratch}/site/2024-01.parquet", "bronze/demo/m=01/")],
                                     "source_id string, month string, url string, dest_dir string")
-    receipt = landing.land(pending, f"{scratch}/bronze").collect()[0]
-    with open(receipt["dest_path"], "rb") as f:
+    receipt = landing.land(pending, f"{scratch}/lake").collect()[0]
+    assert receipt["path"] == "bronze/demo/m=01/2024-01.parquet"
+    with open(f"{scratch}/lake/{receipt['path']}", "rb") as f:
         assert f.read() == payload
-    assert receipt["bytes"] == 3000 and receipt["sha256"] == hashlib.sha256(payload).hexdigest()
+    assert receipt["size_bytes"] == 3000 and receipt["sha256"] == hashlib.sha256(payload).hexdigest()
     missing = pending.withColumn("url", F.lit(f"file://{scratch}/site/absent.parquet"))
-    with pytest.raises(Exception):
-        landing.land(missing, f"{scratch}/bronze").collect()
+    # An address may also be missing from a table of what each one serves, or served there empty.
+    site = spark.createDataFrame([("http://a/x.bin", bytearray(b""))], "url string, body binary")
+    served = pending.withColumn("url", F.lit("http://a/x.bin"))
+    receipts = [landing.land(*args).first() for args in ((missing, f"{scratch}/other"), (pending, f"{scratch}/other", "", site), (served, f"{scratch}/other", "", site))]
+    assert [(r["path"], r["size_bytes"], r["sha256"] is None, r["error"] is None) for r in receipts] == [(None, None, True, False), (None, None, True, False), ("bronze/demo/m=01/x.bin", 0, False, True)]
+    assert [f for *_, files in os.walk(f"{scratch}/other") for f in files if not f.startswith(".x.bin")] == ["x.bin"]
+    landing.require_landed(spark.createDataFrame([receipts[2]], landing.RECEIPT_SCHEMA))
+    with pytest.raises(landing.LandingError):
+        landing.require_landed(spark.createDataFrame(receipts, landing.RECEIPT_SCHEMA))
 
 
 def _check_rank(values, q, got):
@@ -495,7 +503,8 @@ def test_catalog_run_stops_at_first_failure_and_keeps_earlier_loads(spark, scrat
     summary = {r["source_id"]: r for r in run.run_catalog(spark, catalog, manifest, listing, sf_small, wh, f"{scratch}/bronze").collect()}
     assert [summary[s]["status"] for s in ("yellow_taxi", "hvfhv_taxi", "taxi_zones")] == ["SUCCESS", "FAILED", "SKIPPED"]
     assert summary["yellow_taxi"]["rows_in_table"] > 0
-    assert os.path.exists(f"{scratch}/bronze/bronze/static/z.csv")
+    # A source lands its inputs when its turn comes.
+    assert not os.path.exists(f"{scratch}/bronze/bronze/static/z.csv")
 
     bad = catalog.withColumn("mappings", F.expr("transform(mappings, m -> named_struct('target', m.target, 'source', concat(m.source, '_x')))"))
     with pytest.raises(CatalogError):
@@ -531,6 +540,34 @@ def test_catalog_run_loads_the_files_it_lands(spark, scratch, sf_small):
     assert spark.read.parquet(wh.table("silver.zones")).where("location_id = 999").count() == 1
 
 
+def test_a_new_source_needs_only_a_catalog_row(spark, scratch, sf_small):
+    from tidemark.jobs.catalog_run import run_catalog
+
+    os.makedirs(f"{scratch}/site")
+    spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string").coalesce(1).write.parquet(f"{scratch}/site/one")
+    spark.createDataFrame([(2**40, "c"), (2, "d")], "k long, v string").coalesce(1).write.parquet(f"{scratch}/site/two")
+    bodies = []
+    for name in ("one", "two"):
+        with open(glob.glob(f"{scratch}/site/{name}/*.parquet")[0], "rb") as f:
+            bodies.append((f"https://x/{name}.parquet", bytearray(f.read())))
+    bodies.append(("https://x/notes.csv", bytearray(b'Text,No\n"first, line",7\nlater,7\n')))
+    site = spark.createDataFrame(bodies, "url string, body binary")
+    manifest = spark.createDataFrame([("bikes", "2024-01", "https://x/one.parquet", "bronze/bikes/m=01/"), ("bikes", "2024-02", "https://x/two.parquet", "bronze/bikes/m=02/"),
+                                      ("notes", None, "https://x/notes.csv", "bronze/notes/"), ("lost", None, "https://x/nothing", "bronze/lost/")],
+                                     "source_id string, month string, url string, dest_dir string")
+    row = "source_id string, source_path string, target_table string, format string, merge_keys array<string>, partition_by string, mappings array<struct<target:string,source:string>>, url string"
+    catalog = spark.createDataFrame([("zzz", "bronze/zzz/*.csv", "silver.zzz", "csv", None, None, [("a", "A")], None), ("lost", "bronze/lost/*", "silver.lost", "csv", None, None, [("a", "A")], None),
+                                     ("notes", "bronze/notes/*.csv", "silver.notes", "csv", ["id"], None, [("id", "No"), ("text", "Text")], None),
+                                     ("bikes", "bronze/bikes/m=*/*.parquet", "silver.bikes", None, ["id"], None, [("id", "k"), ("name", "v")], None)], row)
+    listing = spark.createDataFrame([], "path string, modified_at timestamp_ntz, length long")
+    wh = Warehouse(f"{scratch}/wh")
+    found = run_catalog(spark, catalog, manifest, listing, sf_small, wh, f"{scratch}/lake", site=site, order=("bikes", "notes")).collect()
+    assert [tuple(r)[0:1] + tuple(r)[2:] for r in found] == [("bikes", "SUCCESS", 4, 3), ("notes", "SUCCESS", 2, 1), ("lost", "FAILED", None, None), ("zzz", "SKIPPED", None, None)]
+    assert sorted(tuple(r)[:2] for r in spark.read.parquet(wh.table("silver.bikes")).collect()) == [(1, "a"), (2, "d"), (2**40, "c")]
+    assert [r["text"] for r in spark.read.parquet(wh.table("silver.notes")).collect()] == ["later"]
+    assert oplog(spark, wh).events().where("job_id = 'lost_catalog_run' AND status = 'FAILED'").count() == 1
+
+
 def test_tolerant_read_reports_the_files_it_skipped(spark, scratch):
     from tidemark.sources.raw import scan_reporting_skipped
 

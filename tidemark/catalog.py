@@ -33,6 +33,12 @@ class SourceSpec:
     def job_id(self) -> str:
         return f"{self.source_id}_silver_ingest"
 
+    @property
+    def last_row_wins(self) -> bool:
+        """Text files are written in an order, so there the later row of a key counts; rows of a
+        Parquet file have none, and different rows of one key are quarantined."""
+        return self.format != "parquet"
+
     @property
     def targets(self) -> list[str]:
         return [t for t, _ in self.mappings]
@@ -114,11 +120,6 @@ TAXI_ZONES = SourceSpec(
 )
 DEFAULT_CATALOG = (YELLOW_TAXI, HVFHV_TAXI, TAXI_ZONES)
 
-# Sources whose key conflicts inside one file are settled by the later row of the file
-# (a lookup file that lists an id twice) instead of being quarantined.
-LAST_ROW_WINS = frozenset({"taxi_zones"})
-
-
 def specs_from_rows(rows: Iterable[Mapping]) -> list[SourceSpec]:
     specs = []
     for r in rows:
@@ -194,8 +195,8 @@ def validate_specs(specs: Sequence[SourceSpec], formats: Sequence[str] = ("parqu
             problems.append(f"{s.source_id}: listed twice")
         seen.add(s.source_id)
         found = _problems(s, formats)
-        if raw_columns is not None:
-            cols = set(raw_columns.get(s.source_id, ()))
+        if raw_columns is not None and s.source_id in raw_columns:
+            cols = set(raw_columns[s.source_id])
             found += [f"mapped column {c!r} is not in the raw data" for c in s.sources if c not in cols]
         problems += [f"{s.source_id}: {p}" for p in found]
     if problems:
@@ -203,5 +204,5 @@ def validate_specs(specs: Sequence[SourceSpec], formats: Sequence[str] = ("parqu
 
 
 def validate_catalog(specs: Sequence[SourceSpec], raw_columns: Mapping[str, Sequence[str]]) -> None:
-    """``validate_specs`` for sources whose raw data can be looked at."""
+    """``validate_specs`` where the raw data of some sources can be looked at."""
     validate_specs(specs, raw_columns=raw_columns)

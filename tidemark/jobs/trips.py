@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.catalog import HVFHV_TAXI, LAST_ROW_WINS, TAXI_ZONES, YELLOW_TAXI, SourceSpec
-from tidemark.jobs.silver import LoadResult, ingest, loads_table
+from tidemark.catalog import HVFHV_TAXI, TAXI_ZONES, YELLOW_TAXI, SourceSpec
+from tidemark.jobs.silver import ROW_POSITION, LoadResult, ingest, loads_table
 from tidemark.operators.quality import YELLOW_SUITE, enforce, validate
 from tidemark.functions import ntz_literal, utc_wall_time
 from tidemark.plans import gold
-from tidemark.sources.raw import HIRE_RAW_SCHEMA, YELLOW_RAW_SCHEMA, ZONE_CSV_SCHEMA, read_raw, scan_files
+from tidemark.sources.raw import HIRE_RAW_SCHEMA, YELLOW_RAW_SCHEMA, ZONE_CSV_SCHEMA, read_raw, scan_files, widest_schema
+from tidemark.sources.text import parse_records, whole_files
 from tidemark.workspace import Warehouse, session_warehouse
 
 # The landed table holding each source's Bronze rows, and its declared schema.
@@ -42,13 +43,27 @@ def landed_rows(spark: SparkSession, raw_root: str, spec: SourceSpec) -> DataFra
     return df
 
 
+def _read_bronze(spark: SparkSession, spec: SourceSpec, paths: str | list[str]) -> DataFrame:
+    """Bronze files read with the reader that the catalog's ``format`` names, with each row's file.
+
+    Sources without a declared schema take theirs from the catalog row and the files: text
+    stays text, and Parquet columns are read at their widest type.
+    """
+    if spec.source_id in LANDED_TABLES:
+        _, schema = LANDED_TABLES[spec.source_id]
+        schema = T.StructType([f for f in schema.fields if f.name not in ("landed_file", "landed_at")])
+        return scan_files(spark, paths, schema, file_format=spec.format, with_landing=True)
+    if spec.format == "parquet":
+        return scan_files(spark, paths, widest_schema(spark, [paths] if isinstance(paths, str) else paths), with_landing=True)
+    columns = F.array(*map(F.lit, spec.sources))
+    records = parse_records(whole_files(spark, paths).withColumns({"source_id": F.lit(spec.source_id), "format": F.lit(spec.format), "columns": columns}))
+    checked = records.withColumn("row_values", F.when(F.col("reason").isNotNull(), F.raise_error(F.concat("path", F.lit(": "), "reason"))).otherwise(F.col("row_values")))
+    return checked.select(*[F.col("row_values")[i].alias(c) for i, c in enumerate(spec.sources)], F.col("path").alias("landed_file"), "landed_at", F.col("position").alias(ROW_POSITION))
+
+
 def bronze_rows(spark: SparkSession, bronze_root: str, spec: SourceSpec) -> DataFrame:
-    """A source's landed Bronze files read with the reader its catalog ``format`` names
-    (Parquet by default), with the file name and landing time of each row."""
-    _, schema = LANDED_TABLES[spec.source_id]
-    schema = T.StructType([f for f in schema.fields if f.name not in ("landed_file", "landed_at")])
-    path = f"{bronze_root.rstrip('/')}/{spec.source_path}"
-    return scan_files(spark, path, schema, file_format=spec.format, with_landing=True)
+    """All of a source's landed Bronze files, with the file name and landing time of each row."""
+    return _read_bronze(spark, spec, f"{bronze_root.rstrip('/')}/{spec.source_path}")
 
 
 def _pending_listing(spark: SparkSession, bronze_root: str, spec: SourceSpec, warehouse: Warehouse) -> list:
@@ -59,11 +74,11 @@ def _pending_listing(spark: SparkSession, bronze_root: str, spec: SourceSpec, wa
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
         return []  # nothing has landed yet
-    listed = files.select("path", utc_wall_time(F.col("modificationTime")).alias("modified_at"))
+    listed = files.select("path", F.col("_metadata.file_path").alias("landed_file"), utc_wall_time(F.col("modificationTime")).alias("modified_at"))
     loads = loads_table(spark, warehouse, spec)
     if loads.exists():
         done = loads.read().select("landed_file", "landed_at")
-        cond = (listed["path"] == done["landed_file"]) & (listed["modified_at"] <= done["landed_at"])
+        cond = (listed["landed_file"] == done["landed_file"]) & (listed["modified_at"] <= done["landed_at"])
         listed = listed.join(done, cond, "left_anti")
     return listed.collect()
 
@@ -92,12 +107,10 @@ def load_new_files(
     if not pending:
         return None
     paths = [r["path"] for r in pending]
-    _, schema = LANDED_TABLES[spec.source_id]
-    schema = T.StructType([f for f in schema.fields if f.name not in ("landed_file", "landed_at")])
-    rows = scan_files(spark, paths, schema, file_format=spec.format, with_landing=True)
+    rows = _read_bronze(spark, spec, paths)
     if landed_together:
         rows = rows.withColumn("landed_at", ntz_literal(max(r["modified_at"] for r in pending)))
-    return ingest(spark, spec, rows, warehouse, processing_date, last_row_wins=spec.source_id in LAST_ROW_WINS)
+    return ingest(spark, spec, rows, warehouse, processing_date, last_row_wins=spec.last_row_wins)
 
 
 def load_source(
@@ -112,7 +125,7 @@ def load_source(
     """Load a source's pending Bronze batches into its Silver table."""
     wh = warehouse or session_warehouse(spark, raw_root)
     rows = bronze if bronze is not None else landed_rows(spark, raw_root, spec)
-    return ingest(spark, spec, rows, wh, processing_date, last_row_wins=spec.source_id in LAST_ROW_WINS, **options)
+    return ingest(spark, spec, rows, wh, processing_date, last_row_wins=spec.last_row_wins, **options)
 
 
 def _records_spec(source_id: str, table: str, schema: T.StructType, pickup: str) -> SourceSpec:

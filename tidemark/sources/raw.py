@@ -187,9 +187,30 @@ def scan_reporting_skipped(
     """
     rows = scan_files(spark, paths, schema, file_format=file_format, ignore_corrupt=True, multiline=multiline, with_landing=True)
     paths = [paths] if isinstance(paths, str) else list(paths)
-    listed = spark.read.format("binaryFile").load(paths).select("path", "length")
-    named = rows.select(F.col("landed_file").alias("path")).distinct()
-    return rows, listed.join(named, "path", "left_anti")
+    # Only the metadata columns spell a path alike in both reads.
+    listed = spark.read.format("binaryFile").load(paths).select("path", "length", F.col("_metadata.file_path").alias("landed_file"))
+    return rows, listed.join(rows.select("landed_file").distinct(), "landed_file", "left_anti").drop("landed_file")
+
+
+def _wider(a: T.DataType, b: T.DataType) -> T.DataType:
+    if a == b:
+        return a
+    for kinds, widest in (((T.ByteType, T.ShortType, T.IntegerType, T.LongType), T.LongType()), ((T.FloatType, T.DoubleType), T.DoubleType())):
+        if isinstance(a, kinds) and isinstance(b, kinds):
+            return widest
+    raise ValueError(f"files store a column as {a.simpleString()} and as {b.simpleString()}")
+
+
+def widest_schema(spark: SparkSession, paths: Sequence[str]) -> T.StructType:
+    """The columns of Parquet files without a declared schema, each at its widest integer or float type.
+
+    Reads one footer per file. Other differences of type are an error.
+    """
+    found: dict[str, T.DataType] = {}
+    for path in paths:
+        for f in spark.read.parquet(path).schema:
+            found[f.name] = _wider(found.get(f.name, f.dataType), f.dataType)
+    return T.StructType([T.StructField(name, kind) for name, kind in found.items()])
 
 
 def read_raw(spark: SparkSession, raw_root: str, name: str, schema: T.StructType) -> DataFrame:
