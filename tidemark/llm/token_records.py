@@ -21,6 +21,7 @@ import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -38,7 +39,12 @@ END_ID = 0
 SHARD_BYTES = 256 << 20
 # Text given to the tokenizer at once, and words whose ids a task remembers.
 SLICE_BYTES = 2 << 20
-CACHED_WORDS = 400_000
+CACHED_BYTES = 24 << 20
+# Words that the tokenizer gets as one text.
+WORDS_AT_ONCE = 2000
+
+# How a byte-level vocabulary writes a space.
+SPACE = "\u0120"
 
 NULL_ID = -(1 << 63)
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<i8"), ("n_tokens", "<i8")])
@@ -71,7 +77,8 @@ class ByteLevelEncoder:
 
     Such a tokenizer never joins a non-space character to a space that follows it, so a text
     may be cut before each such space, and every distinct word is encoded once and
-    remembered. The ids equal those of the whole text.
+    remembered. The ids equal those of the whole text. A text that spells a special token, which
+    the library finds before it looks at words, is encoded whole.
     """
 
     # A space inside a longer run of white space: there the run decides the tokens.
@@ -82,34 +89,54 @@ class ByteLevelEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        # A text that spells a special token holds ordinary text.
-        self.tokenizer.encode_special_tokens = True
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.end = np.array([END_ID], self.dtype).tobytes()
+        # Tokens that begin with a space; among words, each has one, its first.
+        self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
         self.words: dict[str, bytes] = {}
         self.others: dict[str, bytes] = {}
-
-    def _learn(self, known: dict[str, bytes], pieces: set[str], prefix: str) -> None:
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        new = [p for p in pieces if p not in known]
-        encoded = self.tokenizer.encode_batch_fast([prefix + p for p in new], add_special_tokens=False)
-        for piece, e in zip(new, encoded):
-            known[piece] = np.array(e.ids, self.dtype).tobytes()
+        self.cached = 0
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+
+    def _learn_words(self, words: set[str]) -> None:
+        """Remember the ids of ``words``, each with a space before it."""
+        new = [w for w in words if w not in self.words]
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            some = new[start : start + WORDS_AT_ONCE]
+            ids = self._ids(" " + " ".join(some))
+            starts = (np.flatnonzero(self.spaced[ids]) * ids.itemsize).tolist()
+            raw = ids.tobytes()
+            self.words.update(zip(some, (raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)]))))
+            self.cached += len(raw) + sum(map(len, some))
+
+    def _learn_others(self, pieces: set[str]) -> None:
+        for piece in pieces.difference(self.others):
+            self.others[piece] = self._ids(piece).tobytes()
+            self.cached += len(piece) + len(self.others[piece])
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text and the end id, as bytes."""
+        if self.cached > CACHED_BYTES:
+            self.words, self.others, self.cached = {}, {}, 0
         spaced, heads = [], []
         for text in texts:
-            if self.inner_space.search(text):
+            if self.special.search(text):
+                spaced.append(())
+                heads.append((text,))
+            elif self.inner_space.search(text):
                 spaced.append(())
                 heads.append(self.before_space.split(text))
             else:
                 head, *words = text.split(" ")
                 spaced.append(words)
                 heads.append((head,))
-        self._learn(self.words, set().union(*spaced), " ")
-        self._learn(self.others, set().union(*heads), "")
+        self._learn_words(set().union(*spaced))
+        self._learn_others(set().union(*heads))
         word, other = self.words.__getitem__, self.others.__getitem__
         return [b"".join((*map(other, h), *map(word, w), self.end)) for h, w in zip(heads, spaced)]
 
@@ -125,22 +152,24 @@ class _Shard:
         self.files.create_dir(base, recursive=True)
         self.name = f"{base}/{self.path.rpartition('/')[2]}"
         self.data = self.files.open_output_stream(self.name + ".records")
-        self.size, self.tokens, self.index = 0, 0, []
+        self.size, self.tokens = 0, 0
+        # Numbers of the index, three for each record.
+        self.index = array("q")
 
     def add(self, doc_ids: list[int | None], payloads: list[bytes], id_bytes: int) -> None:
         records = [frame(p) for p in payloads]
         self.data.write(b"".join(records))
         for doc_id, payload, record in zip(doc_ids, payloads, records):
             n = len(payload) // id_bytes
-            self.index.append((NULL_ID if doc_id is None else doc_id, self.size, n))
+            self.index.extend((NULL_ID if doc_id is None else doc_id, self.size, n))
             self.size += len(record)
             self.tokens += n
 
     def close(self, id_bytes: int) -> pa.RecordBatch:
         self.data.close()
         with self.files.open_output_stream(self.name + ".index") as out:
-            out.write(np.array(self.index, INDEX_ENTRY).tobytes())
-        row = {"task": self.task, "part": self.part, "path": self.path, "id_bytes": id_bytes, "records": len(self.index), "tokens": self.tokens}
+            out.write(np.array(self.index, "<i8").tobytes())
+        row = {"task": self.task, "part": self.part, "path": self.path, "id_bytes": id_bytes, "records": len(self.index) // 3, "tokens": self.tokens}
         return pa.RecordBatch.from_pylist([row], schema=pa.schema([("task", pa.int32()), ("part", pa.int32()), ("path", pa.string()), ("id_bytes", pa.int32()), ("records", pa.int64()), ("tokens", pa.int64())]))
 
 
