@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +39,9 @@ LEAST_EVIDENCE = 14.0
 # Words between an insult and a word for "you" that count as near.
 NEAR = 5
 TOXIC_AT = 0.7
+TREE_DEPTH = 3
+# Text scored at once.
+SLICE_BYTES = 2 << 20
 FEATURES = ("insults", "learned", "any_hit", "near_you", "disguised", "capitals", "punctuation", "exclamations", "log_words")
 
 _UNDISGUISE = LOWER.copy()
@@ -144,12 +147,59 @@ def learn_beginnings(labelled: DataFrame, toxic_share: float) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """What a fit leaves. Without trees (labels of one kind only), every score is ``prior``."""
+    """What a fit leaves, as plain arrays that every task can evaluate.
+
+    Each tree is complete: node i splits on ``features[tree, i]`` at ``thresholds[tree, i]`` and
+    leads to node 2i + 1 or 2i + 2; ``values`` holds what its leaves add to the margin. Without
+    trees (labels of one kind only), every score is ``prior``.
+    """
 
     prior: float
     learned: np.ndarray
-    trees: GBTClassificationModel | None = None
-    calibration: IsotonicRegressionModel | None = None
+    features: np.ndarray | None = None
+    thresholds: np.ndarray | None = None
+    values: np.ndarray | None = None
+    # Raw scores and the calibrated ones they stand for.
+    raw: np.ndarray | None = None
+    calibrated: np.ndarray | None = None
+
+    def raw_scores(self, rows: np.ndarray) -> np.ndarray:
+        """The uncalibrated score (0 to 1) of each row of FEATURES."""
+        margin = np.zeros(len(rows))
+        for features, thresholds, values in zip(self.features, self.thresholds, self.values):
+            node = np.zeros(len(rows), np.int64)
+            for _ in range(TREE_DEPTH):
+                node = 2 * node + 1 + (rows[np.arange(len(rows)), features[node]] > thresholds[node])
+            margin += values[node - len(features)]
+        return 1 / (1 + np.exp(-2 * margin))
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """The calibrated score of each text; a hundredth of the raw one keeps an order among equal ones."""
+        if self.features is None:
+            return np.full(len(texts), self.prior)
+        raw = self.raw_scores(text_features(texts, self.learned))
+        return np.clip(0.99 * np.interp(raw, self.raw, self.calibrated) + 0.01 * raw, 0, 1)
+
+
+def _tree_arrays(model: GBTClassificationModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The trees of ``model`` as complete ones; a leaf higher up is repeated below."""
+    inner = (1 << TREE_DEPTH) - 1
+    count = len(model.trees)
+    features, thresholds, values = np.zeros((count, inner), np.int64), np.full((count, inner), np.inf), np.zeros((count, inner + 1))
+
+    def fill(tree: int, place: int, node, weight: float) -> None:
+        if place >= inner:
+            values[tree, place - inner] = weight * node.prediction()
+            return
+        leaf = node.subtreeDepth() == 0
+        if not leaf:
+            features[tree, place], thresholds[tree, place] = node.split().featureIndex(), node.split().threshold()
+        fill(tree, 2 * place + 1, node if leaf else node.leftChild(), weight)
+        fill(tree, 2 * place + 2, node if leaf else node.rightChild(), weight)
+
+    for i, (tree, weight) in enumerate(zip(model.trees, model.treeWeights)):
+        fill(i, 0, tree._java_obj.rootNode(), weight)
+    return features, thresholds, values
 
 
 def bounded_labels(labels: DataFrame, max_rows: int = MAX_LABELLED) -> DataFrame:
@@ -178,9 +228,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     learned = learn_beginnings(sample.where("NOT calibrates"), prior)
     featured = saved(sample.select("calibrates", F.col("toxic").cast("double").alias("toxic"), _features_udf(learned)("text").alias("values")), "toxicity-features")
     vectors = featured.withColumn("features", array_to_vector("values"))
-    trees = GBTClassifier(labelCol="toxic", maxIter=12, maxDepth=3, stepSize=0.3, maxBins=32, seed=7).fit(vectors.where("NOT calibrates"))
+    trees = GBTClassifier(labelCol="toxic", maxIter=12, maxDepth=TREE_DEPTH, stepSize=0.3, maxBins=32, seed=7).fit(vectors.where("NOT calibrates"))
     raw = trees.transform(vectors.where("calibrates")).select("toxic", vector_to_array("probability")[1].alias("raw"))
-    return ToxicityModel(prior, learned, trees, IsotonicRegression(featuresCol="raw", labelCol="toxic").fit(raw))
+    calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic").fit(raw)
+    return ToxicityModel(prior, learned, *_tree_arrays(trees), calibration.boundaries.toArray(), calibration.predictions.toArray())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, toxic_at: float = TOXIC_AT) -> DataFrame:
@@ -189,13 +240,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, toxic_at: float = TOXI
     Every whole text is scored; null and empty ones too, by features that are all zero. Other
     columns stay, but a column named score or predicted is replaced.
     """
-    if model.trees is None:
-        scored = docs.withColumn("score", F.lit(float(model.prior)))
-    else:
-        keep = [c for c in docs.columns if c not in ("score", "predicted")]
-        inner = docs.select(F.struct(*keep).alias("row"), array_to_vector(_features_udf(model.learned)("text")).alias("features"))
-        raw = model.trees.transform(inner).select("row", vector_to_array("probability")[1].alias("raw"))
-        calibrated = model.calibration.setPredictionCol("calibrated").transform(raw)
-        # A hundredth of the uncalibrated value keeps an order among equal calibrated ones.
-        scored = calibrated.select("row.*", F.least(F.lit(1.0), F.greatest(F.lit(0.0), 0.99 * F.col("calibrated") + 0.01 * F.col("raw"))).alias("score"))
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate(by_slices(model.scores, texts, SLICE_BYTES) or [np.empty(0)]))
+
+    # Only the texts go to Python, and only a number comes back.
+    scored = docs.withColumn("score", score("text"))
     return scored.withColumn("predicted", (F.col("score") >= toxic_at).cast("int"))
