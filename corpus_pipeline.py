@@ -27,13 +27,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one of smallest doc_id.
 
-    Rows without a doc_id or without words stay.
+    Rows without a doc_id or without words stay. Of rows that repeat a doc_id and its text one
+    stays; different texts under one doc_id are judged apart.
     """
     found = find_near_duplicates(docs)
-    copies = saved(found.where("NOT kept").select("doc_id").distinct(), "dropped-copies")
-    left = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    # Rows that repeat a doc_id are one document; null ones are told apart by their text.
-    return left.dropDuplicates(["doc_id", "text"])
+    key = ["doc_id", "_text_hash"]
+    named = found.where("doc_id IS NOT NULL").withColumnRenamed("text_hash", "_text_hash")
+    copies = saved(named.where("NOT kept").select(*key).distinct(), "dropped-copies")
+    repeated = saved(named.where("kept").groupBy(*key).count().where("count > 1").select(*key), "repeated-rows")
+    left = docs.withColumn("_text_hash", F.xxhash64("text")).join(copies, key, "left_anti")
+    # Only rows that are there more than once need a shuffle.
+    once = left.join(repeated, key, "left_anti").unionByName(left.join(repeated, key, "left_semi").dropDuplicates(key))
+    return once.select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

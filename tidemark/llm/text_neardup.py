@@ -40,7 +40,7 @@ LEADERS = 3
 BLOCK = 500
 
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
-_SKETCHES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"
+_SKETCHES = "doc_id long, text_hash long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -86,9 +86,9 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         done = 0
         for sizes, a, b, bands, sketch in by_slices(_sketch, batch.column("text")):
-            ids = batch.column("doc_id").slice(done, len(sizes))
+            ids, hashes = (batch.column(c).slice(done, len(sizes)) for c in ("doc_id", "text_hash"))
             done += len(sizes)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), _lists(bands), _lists(sketch)], names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"])
+            yield pa.RecordBatch.from_arrays([ids, hashes, pa.array(sizes), pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), _lists(bands), _lists(sketch)], names=["doc_id", "text_hash", "n_shingles", "set_a", "set_b", "bands", "sketch"])
 
 
 @F.arrow_udf(BooleanType())
@@ -196,21 +196,28 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """The group of near-duplicates that each document of ``docs`` (doc_id, text) belongs to.
 
     One row per input row: ``doc_id``, ``n_shingles`` (size of its set), ``component_id`` (the
-    smallest doc_id that links reach) and ``kept`` (whether it is that one). Words are runs of
-    anything but ASCII white space, with A-Z lower-cased; a text of fewer words than a shingle
-    is one shingle. Documents without words are linked with nothing and kept. So are rows
-    without a doc_id, whose component is null. Other columns are ignored.
+    smallest doc_id that links reach), ``kept`` (whether it is that one) and ``text_hash`` (the
+    text's xxhash64). Words are runs of anything but ASCII white space, with A-Z lower-cased; a
+    text of fewer words than a shingle is one shingle. Documents without words are linked with
+    nothing and kept. So are rows without a doc_id, whose component is null. Rows that give one
+    doc_id different texts are documents of their own, told apart by ``text_hash``. Other
+    columns are ignored.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     sketched = saved(texts.mapInArrow(_sketch_batches, _SKETCHES), "document-sketches")
     linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
     digest = ["set_a", "set_b", "n_shingles"]
-    classes = saved(linkable.groupBy(*digest).agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "equal-sets")
-    # A doc_id given to several texts stands for one of them in comparisons.
-    representative = classes.select("doc_id").distinct()
-    own_text = texts.join(representative, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"))
-    components = connected_components(near_duplicate_links(classes, own_text))
-    found = saved(_with_component(classes.select(*digest, "doc_id"), components).select(*digest, F.col("component").alias("component_id")), "set-components")
-    grouped = linkable.select("doc_id", *digest).join(found, digest).select("doc_id", "n_shingles", "component_id")
-    alone = sketched.where("n_shingles = 0 OR doc_id IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return grouped.unionByName(alone).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    classes = linkable.groupBy(*digest).agg(F.min(F.struct("doc_id", "text_hash")).alias("row"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+    # A doc_id may stand for several texts, so each class gets a number of its own.
+    classes = saved(classes.withColumn("node", F.monotonically_increasing_id()), "equal-sets")
+    named = classes.select("node", "row.doc_id", "row.text_hash")
+    own_text = texts.join(named, ["doc_id", "text_hash"]).groupBy("doc_id", "text_hash").agg(F.first("node").alias("node"), F.max("text").alias("text"))
+    links = near_duplicate_links(classes.select(F.col("node").alias("doc_id"), "bands", "sketch"), own_text.select(F.col("node").alias("doc_id"), "text"))
+    joined = _with_component(classes.select(*digest, F.col("row.doc_id").alias("least"), F.col("node").alias("doc_id")), connected_components(links))
+    joined = saved(joined.select(*digest, "least", "component"), "set-components")
+    smallest = joined.groupBy("component").agg(F.min("least").alias("component_id"))
+    found = saved(joined.join(smallest, "component").select(*digest, "component_id"), "set-groups")
+    grouped = linkable.select("doc_id", "text_hash", *digest).join(found, digest).select("doc_id", "n_shingles", "component_id", "text_hash")
+    alone = sketched.where("n_shingles = 0 OR doc_id IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "text_hash")
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")
+    return grouped.unionByName(alone).select("doc_id", "n_shingles", "component_id", kept, "text_hash")
