@@ -31,8 +31,8 @@ SAMPLES = 2
 # A piece's weight falls with its rank in the vocabulary, as word frequencies do.
 RANK_SHIFT = 2.7
 BYTE_WEIGHT = 1e-4
-# A longer run without a space is cut for the lattice, at a character.
-LONGEST_WORD = 120
+# Longer words, such as whole sentences without spaces, need logarithms for their weights.
+LONG_WORD = 120
 # Every segmentation covers the same bytes, so a factor for each byte changes nothing but
 # keeps the sums within the range of floating-point numbers.
 PER_BYTE = 8.0
@@ -91,6 +91,34 @@ class Lattice:
     total: np.ndarray  # running total of share
 
 
+def _by_distance(left: np.ndarray) -> Iterator[np.ndarray]:
+    """The edges that start at each distance from their word's end, the nearest first."""
+    order = np.argsort(left, kind="stable")
+    edges = np.searchsorted(left[order], np.arange(1, left.max(initial=0) + 2))
+    return (order[a:b] for a, b in zip(edges[:-1], edges[1:]))
+
+
+def _shares(start: np.ndarray, end: np.ndarray, stop: np.ndarray, weight: np.ndarray, size: int) -> np.ndarray:
+    """Each edge's share of what all segmentations from its start to the word's end weigh."""
+    below = np.zeros(size + 1)
+    for now in _by_distance(stop - start):
+        np.add.at(below, start[now], weight[now] * np.where(end[now] == stop[now], 1.0, below[end[now]]))
+    return weight * np.where(end == stop, 1.0, below[end]) / below[start]
+
+
+def _shares_of_long(start: np.ndarray, end: np.ndarray, stop: np.ndarray, weight: np.ndarray, size: int) -> np.ndarray:
+    """``_shares`` by logarithms, for words whose weights no floating-point number holds."""
+    weight = np.log(weight)
+    below, total = np.full(size + 1, -np.inf), np.zeros(size + 1)
+    for now in _by_distance(stop - start):
+        value = weight[now] + np.where(end[now] == stop[now], 0.0, below[end[now]])
+        np.maximum.at(below, start[now], value)
+        np.add.at(total, start[now], np.exp(value - below[start[now]]))
+        places = np.unique(start[now])
+        below[places] += np.log(total[places])
+    return np.exp(weight + np.where(end == stop, 0.0, below[end]) - below[start])
+
+
 def build_lattice(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: Pieces) -> Lattice:
     """The lattice of the words data[starts:ends], which must not overlap."""
     lengths = ends - starts
@@ -122,19 +150,12 @@ def build_lattice(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces
     piece, stop_of = np.concatenate((piece, np.full(spelled.sum(), -1))), np.concatenate((stop_of, stop[spelled]))
     weight = np.where(piece >= 0, pieces.weight[piece], BYTE_WEIGHT ** (end - start)) * PER_BYTE ** (end - start)
 
-    # What all segmentations from a position to its word's end weigh, from the ends backwards.
-    after = np.zeros(len(data) + 1)
-    after[ends] = 1.0
-    left = stop_of - start
-    order = np.argsort(left, kind="stable")
-    edges = np.searchsorted(left[order], np.arange(1, left.max(initial=0) + 2))
-    below = np.zeros(len(data) + 1)
-    for a, b in zip(edges[:-1], edges[1:]):
-        now = order[a:b]
-        reach = np.where(end[now] == stop_of[now], 1.0, below[end[now]])
-        np.add.at(below, start[now], weight[now] * reach)
-    reach = np.where(end == stop_of, 1.0, below[end])
-    share = weight * reach / below[start]
+    length_at = np.zeros(len(data) + 1, np.int64)
+    length_at[position] = stop - starts[np.searchsorted(starts, position, "right") - 1]
+    long = length_at[start] > LONG_WORD
+    share = np.empty(len(start))
+    for own, shares in ((~long, _shares), (long, _shares_of_long)):
+        share[own] = shares(start[own], end[own], stop_of[own], weight[own], len(data))
     order = np.lexsort((-share, start))
     first = np.searchsorted(start[order], np.arange(len(data) + 2))
     return Lattice(first, end[order], piece[order], share[order], np.concatenate(([0.0], np.cumsum(share[order]))))
@@ -186,13 +207,6 @@ def sample_texts(seeds: np.ndarray, texts: pa.Array, pieces: Pieces, samples: in
     cut[offsets[:-1][filled]] = True
     starts = np.flatnonzero(cut)
     ends = np.append(starts[1:], n)
-    for word in np.flatnonzero(ends - starts > LONGEST_WORD):
-        inner = np.arange(starts[word] + LONGEST_WORD, ends[word], LONGEST_WORD)
-        for back in range(3):
-            inner = np.where((data[inner] & 0xC0) == 0x80, inner - 1, inner)
-        cut[inner] = True
-    starts = np.flatnonzero(cut)
-    ends = np.append(starts[1:], n)
     if not len(starts):
         return [[(np.empty(0, np.int32), 0.0, 0.0)] for _ in range(len(texts))]
     text_of = np.searchsorted(offsets, starts, "right") - 1
