@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -23,6 +24,8 @@ def duckdb_result(sql: str, raw_root: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return (0, "")
+    if isinstance(v, (list, np.ndarray)):
+        return (1, str([_norm(x) for x in v]))
     if isinstance(v, float):
         if math.isnan(v):
             return (0, "")

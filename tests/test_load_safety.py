@@ -11,7 +11,9 @@ from pyspark.sql import types as T
 from tidemark.catalog import YELLOW_TAXI, SourceSpec
 from tidemark.jobs.backfill import backfill_job_id, completed_months
 from tidemark.jobs.history import key_history, rollback, state_as_of
+from tidemark.jobs.reconciliation import ReconciliationError, reconcile
 from tidemark.jobs.silver import ingest, load_history, quarantined, silver_table
+from tidemark.jobs.text_rides import fits
 from tidemark.plans.audit import batch_attempts
 from tidemark.sinks import ParquetTable
 from tidemark.sources.raw import YELLOW_RAW_SCHEMA
@@ -169,3 +171,26 @@ def test_conflicts_in_files_loaded_as_one_batch_are_quarantined(spark):
     ingest(spark, TRIPS, landed(spark, "a", "b"), warehouse, "2024-04-01", as_one_batch=True)
     assert silver_table(spark, warehouse, TRIPS).row_count() == 2
     assert quarantined(spark, warehouse, TRIPS, "key_conflicts").count() == 5
+
+
+def test_a_lost_row_fails_the_reconciliation(spark):
+    warehouse, rows = fresh_warehouse(spark), landed(spark, *"abc")
+    ingest(spark, TRIPS, rows.union(landed(spark, "a")), warehouse, "2024-04-01")
+    found = {r.landed_file: tuple(r)[1:] for r in reconcile(spark, warehouse, TRIPS, rows.union(landed(spark, "a"))).collect()}
+    assert found == {"a": (6, 3, 0, 1, 2), "b": (4, 0, 2, 2, 0), "c": (3, 0, 0, 0, 3)}
+    more = landed(spark, "a").limit(1).withColumn("A", F.lit(77.0))
+    with pytest.raises(ReconciliationError):
+        reconcile(spark, warehouse, TRIPS, rows.union(more))
+
+
+def test_values_fit_by_how_they_are_written(spark):
+    cases = {
+        T.LongType(): {"7": True, " -7 ": True, "": False, "2.0": False, "9223372036854775808": False, "٣": False, None: True},
+        T.IntegerType(): {"+5": True, "2147483648": False},
+        T.DoubleType(): {".5": True, "5.": True, "1e3": True, "NaN": False, "12.5f": False, "1,204.5": False, "$3": False, ".": False},
+        T.TimestampNTZType(): {"2024-02-29 10:00:00": True, "2023-02-29 10:00:00": False, "2024-02-29T10:00:00": False, "2024-02-29": False},
+        T.StringType(): {"": True},
+    }
+    for kind, texts in cases.items():
+        rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", fits(F.col("t"), kind).alias("fits")).collect()
+        assert {r.t: r.fits for r in rows} == texts

@@ -39,6 +39,10 @@ def stuck_batches(spark: SparkSession, raw_root: str) -> DataFrame:
     return audit.stuck_batches(read_audit_log(spark, raw_root))
 
 
+def job_outages(spark: SparkSession, raw_root: str) -> DataFrame:
+    return audit.job_outages(read_audit_log(spark, raw_root))
+
+
 def job_success_rate(spark: SparkSession, raw_root: str) -> DataFrame:
     return audit.job_success_rate(read_audit_log(spark, raw_root))
 
@@ -123,3 +127,18 @@ SELECT job_id, strftime(batch_date, '%Y-%m') AS month, count(*) AS batches,
        count(*) FILTER (WHERE final_status = 'SUCCESS') / count(*) AS success_rate
 FROM b GROUP BY 1, 2
 """
+
+JOB_OUTAGES_SQL = """
+WITH e AS (
+  SELECT DISTINCT ON (seq) *, upper(trim(status)) = 'FAILED' AS failed FROM audit_log WHERE upper(trim(status)) IN ('SUCCESS', 'FAILED')),
+n AS (
+  SELECT *, count(*) FILTER (NOT failed) OVER (PARTITION BY job_id ORDER BY event_time, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stretch
+  FROM e),
+o AS (
+  SELECT job_id, stretch, min(event_time) FILTER (failed) AS started_at, arg_min(seq, (event_time, seq)) FILTER (failed) AS first_seq,
+         count(*) FILTER (failed) AS failures, count(DISTINCT batch_date) FILTER (failed) AS batches,
+         arg_max(struct_pack(d := details), (event_time, seq)) FILTER (failed) AS last, max(event_time) FILTER (NOT failed) AS recovered_at
+  FROM n GROUP BY ALL)
+SELECT job_id, first_seq, started_at, failures, batches, last.d AS last_error, recovered_at, date_sub('second', started_at, recovered_at) AS down_s
+FROM o WHERE failures > 0
+"""

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import duration_seconds, wall_micros
+from tidemark.functions import duration_seconds, hour_start, wall_micros
 from tidemark.operators.audit import (
     alert_messages,
     classified,
@@ -152,3 +152,32 @@ def job_duration_percentiles(events: DataFrame, accuracy: int = 10_000) -> DataF
     return runs.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("runs"), F.percentile_approx("duration_s", [0.5, 0.95], accuracy).alias("_q")
     ).select("job_id", "runs", F.col("_q")[0].alias("p50_s"), F.col("_q")[1].alias("p95_s"))
+
+
+def job_outages(events: DataFrame) -> DataFrame:
+    """Each job's outages: the failures between two successes, or since the last one.
+
+    An event belongs to the stretch that the next success closes, and stretches are numbered
+    by the successes before. These are counted by hour first, then within the hour, so a job
+    with very many events is split over tasks.
+    """
+    order = ["event_time", "seq"]
+    ended = classified(events).where(F.col("status_class").isin("SUCCESS", "FAILED")).withColumns({"hour": hour_start("event_time"), "success": (F.col("status_class") == "SUCCESS").cast("long")})
+    earlier = Window.partitionBy("job_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = ended.groupBy("job_id", "hour").agg(F.sum("success").alias("successes")).select("job_id", "hour", F.coalesce(F.sum("successes").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("job_id", "hour").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    stretch = F.col("before") + F.coalesce(F.sum("success").over(within), F.lit(0))
+    numbered = ended.join(hours, ["job_id", "hour"]).withColumn("stretch", stretch)
+    failed = F.col("success") == 0
+    key = F.when(failed, F.struct(*order))
+    found = numbered.groupBy("job_id", "stretch").agg(
+        F.min(key).alias("first"),
+        F.count_if(failed).alias("failures"),
+        F.count_distinct(F.when(failed, F.col("batch_date"))).alias("batches"),
+        F.max_by("details", key).alias("last_error"),
+        F.max(F.when(~failed, F.col("event_time"))).alias("recovered_at"),
+    )
+    return found.where("failures > 0").select(
+        "job_id", F.col("first.seq").alias("first_seq"), F.col("first.event_time").alias("started_at"), "failures", "batches", "last_error", "recovered_at",
+        duration_seconds("first.event_time", "recovered_at").alias("down_s"),
+    )
