@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.spans import match_spans
+from tidemark.llm.spans import groups, let, match_spans, running
 
 # Certain kinds in order of report: expression, the group whose length counts, least length.
 ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -34,39 +34,33 @@ REDACTED = "[secret]"
 _SPAN = "struct<start:int,rank:int,end:int,kind:string>"
 
 
+def _none() -> Column:
+    return F.array().cast(f"array<{_SPAN}>")
+
+
 def _spans(text: Column, kind: str, rank: int, pattern: str, group: int = 0, least: int = 1) -> Column:
     kept = F.filter(match_spans(text, F.lit(pattern), group), lambda s: F.length(s["value"]) >= least)
     return F.transform(kept, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind")))
 
 
 def _linked(parts: Column) -> Column:
-    """The weak parts that complementary ones support: one sweep over all parts by place."""
-    none = F.array().cast(f"array<{_SPAN}>")
-    start = F.struct(none.alias("linked"), none.alias("open"), F.lit(False).alias("secret"), F.lit(False).alias("context"), F.lit(0).alias("end"), F.lit(0).alias("covered"))
-
-    def settle(state: Column) -> Column:
-        supported = lambda part: F.when(part["kind"] == "token", state["context"]).when(part["kind"] == "identifier", state["secret"]).otherwise(False)
-        return F.concat(state["linked"], F.filter(state["open"], supported))
-
-    def step(state: Column, part: Column) -> Column:
-        certain = part["rank"] < len(KINDS)
+    """The weak parts that complementary ones support, scope by scope."""
+    certain = lambda part: part["rank"] < len(KINDS)
+    # How far the parts up to each one reach, and the certain ones among them.
+    reach = lambda part, end, covered: F.struct(part.alias("part"), end.alias("end"), covered.alias("covered"))
+    alone = F.transform(F.array_sort(parts), lambda part: reach(part, part["end"], F.when(certain(part), part["end"]).otherwise(0)))
+    reached = running(alone, lambda earlier, later: reach(later["part"], F.greatest(earlier["end"], later["end"]), F.greatest(earlier["covered"], later["covered"])))
+    scopes = groups(reached, lambda previous, this: this["part"]["start"] > previous["end"] + SCOPE_GAP)
+
+    def supported(scope: Column) -> Column:
         # A weak part inside a certain one is that one.
-        hidden = ~certain & (part["start"] < state["covered"])
-        fresh = part["start"] > state["end"] + SCOPE_GAP
-        secret = (part["kind"].isin("assign", "hex", "token")) & ~hidden
-        context = (part["kind"].isin("access", "identifier", "address")) & ~hidden
-        is_open = part["kind"].isin("token", "identifier") & ~hidden
-        held = F.when(fresh, none).otherwise(state["open"])
-        return F.struct(
-            F.when(fresh, settle(state)).otherwise(state["linked"]).alias("linked"),
-            F.when(is_open, F.concat(held, F.array(part))).otherwise(held).alias("open"),
-            ((~fresh & state["secret"]) | secret).alias("secret"),
-            ((~fresh & state["context"]) | context).alias("context"),
-            F.greatest(state["end"], part["end"]).alias("end"),
-            F.when(certain, F.greatest(state["covered"], part["end"])).otherwise(state["covered"]).alias("covered"),
-        )
-
-    return F.reduce(F.array_sort(parts), start, step, settle)
+        seen = F.transform(F.filter(scope, lambda r: certain(r["part"]) | (r["part"]["start"] >= r["covered"])), lambda r: r["part"])
+        holds = lambda seen, *kinds: F.exists(seen, lambda part: part["kind"].isin(*kinds))
+        secret = lambda seen: F.when(holds(seen, "access", "identifier", "address"), F.filter(seen, lambda part: part["kind"] == "token")).otherwise(_none())
+        identifier = lambda seen: F.when(holds(seen, "assign", "hex", "token"), F.filter(seen, lambda part: part["kind"] == "identifier")).otherwise(_none())
+        return let(seen, lambda seen: F.concat(secret(seen), identifier(seen)))
+
+    return F.flatten(F.transform(scopes, supported))
 
 
 def _listed(spans: Column) -> Column:
@@ -81,7 +75,7 @@ def with_secrets(docs: DataFrame) -> DataFrame:
     text has none. Columns of these two names are replaced; all others stay.
     """
     text = F.coalesce("text", F.lit(""))
-    none = F.array().cast(f"array<{_SPAN}>")
+    none = _none()
     spans = {kind: F.when(F.regexp_like(text, F.lit(rule[0])), _spans(text, kind, rank, *rule)).otherwise(none) for rank, (kind, rule) in enumerate(KINDS.items())}
     # Plain searches tell which texts can hold context for weak parts.
     has_context = F.contains(text, F.lit("://")) | F.contains(text, F.lit("AKIA")) | F.regexp_like(text, F.lit(IDENTIFIER))
