@@ -317,6 +317,42 @@ def test_news_stream_from_json_files_multiplies_each_file_once(spark, scratch):
     out = run()
     assert out.count() == 9 and out.select("article_uuid").distinct().count() == 9
     assert out.select("ingestion_timestamp").distinct().count() == 2
+    # Delivered again in another file, with a new envelope beside it.
+    with open(f"{scratch}/news/c.json", "w") as f:
+        f.write("".join(json.dumps({**env, "envelope_id": i}) + "\n" for i in (1, 3)))
+    assert run().count() == 15
+
+
+def test_landed_files_of_mixed_widths_stream_into_silver_by_month(spark, scratch):
+    from tidemark.jobs.bronze import land_pending
+    from tidemark.jobs.streams import load_landed_trips
+
+    def body(name, vendor_type, rows):
+        trips = spark.createDataFrame([(v, t, t, 1.0, m, m, 7) for v, t, m in rows], "v long, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, p double, trip_distance double, total_amount double, PULocationID int")
+        typed = trips.select(F.col("v").cast(vendor_type).alias("VendorID"), "*", F.col("p").cast("long").alias("passenger_count")).drop("v", "p")
+        typed.coalesce(1).write.parquet(f"{scratch}/bodies/{name}")
+        with open(glob.glob(f"{scratch}/bodies/{name}/*.parquet")[0], "rb") as f:
+            return bytearray(f.read())
+
+    same, other = d(2024, 1, 31), d(2024, 2, 3)
+    site = spark.createDataFrame(
+        [("http://x/jan.parquet", body("jan", "int", [(1, same, 1.0)])), ("http://x/feb.parquet", body("feb", "long", [(1, same, 2.0), (2, other, 3.0)])),
+         ("http://x/mar.parquet", body("mar", "int", [(2, other, 4.0), (2, other, 5.0), (3, other, 6.0)]))],
+        "url string, body binary",
+    )
+    inputs = spark.createDataFrame(
+        [(f"2024-{i:02d}", "yellow_taxi", f"http://x/{name}.parquet", f"bronze/yellow_trips/year=2024/month={i:02d}/") for i, name in ((4, "gone"), (3, "mar"), (2, "feb"), (1, "jan"))],
+        "month string, source_id string, url string, dest_dir string",
+    )
+    wh = Warehouse(f"{scratch}/wh")
+    land_pending(spark, inputs.where("month = '2024-02'"), wh, wh.root, site=site)
+    rows = lambda: sorted((r.vendor_id, r.total_amount, r.landed_file) for r in load_landed_trips(spark, wh, "2024-05-01", max_files_per_trigger=1).collect())
+    jan_feb = [(1, 2.0, "bronze/yellow_trips/year=2024/month=02/feb.parquet"), (2, 3.0, "bronze/yellow_trips/year=2024/month=02/feb.parquet")]
+    assert rows() == jan_feb
+    # After a restart the new files load: an older month changes nothing, conflicting rows stay
+    # out, and an address that serves nothing leaves no file.
+    land_pending(spark, inputs.where("month != '2024-02'"), wh, wh.root, site=site, enforce=False)
+    assert rows() == [*jan_feb, (3, 6.0, "bronze/yellow_trips/year=2024/month=03/mar.parquet")]
 
 
 def test_record_dedup_stream_keeps_one_of_each_record(spark, scratch):
