@@ -1,6 +1,8 @@
 """Edge cases of the operators, on small rows built here (including NULLs and repeats)."""
 
 import datetime as dt
+import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from tidemark.operators.quality import (
     enforce,
     validate,
 )
+from tidemark.sinks import ParquetTable
 from tidemark.sources.raw import NEWS_ENVELOPE_SCHEMA
 
 
@@ -310,3 +313,10 @@ def test_warehouse_setting_takes_precedence_over_the_checkpoint_folder(spark, tm
     finally:
         spark.conf.unset(WAREHOUSE_CONF)
     assert shared_root(spark).endswith("/tidemark")
+
+
+def test_tables_keep_random_ids_in_little_room(spark, scratch):
+    table = ParquetTable(spark, f"{scratch}/ids")
+    table.create(spark.range(20_000).select(F.expr("uuid()").alias("id")))
+    stored = sum(os.path.getsize(f) for f in glob.glob(f"{scratch}/ids/*.parquet"))
+    assert table.read().distinct().count() == 20_000 and 0 < stored < 20_000 * 25
