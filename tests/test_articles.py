@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 
@@ -93,3 +94,11 @@ def test_multiplied_news_replace_the_table_and_are_gated(spark):
     untitled = envelopes[0].withColumn("articles", F.transform("articles", lambda a: a.withField("title", F.lit(None).cast("string"))))
     with pytest.raises(QualityGateError):
         multiply_news(spark, untitled, warehouse, n=2)
+
+
+def test_multiplied_news_take_less_room_than_their_ids_as_text(spark):
+    envelope = {"status": "ok", "articles": [{"title": f"t{i}", "author": f"a{i}", "source": {"name": "s"}} for i in range(20)]}
+    envelopes = spark.createDataFrame([(json.dumps(envelope),)], "v string").select(F.from_json("v", NEWS_RESPONSE_SCHEMA).alias("e")).select("e.*")
+    run = multiply_news(spark, envelopes, fresh_warehouse(spark), n=1000)
+    stored = sum(os.path.getsize(f) for f in glob.glob(run.table.path.removeprefix("file:") + "/*.parquet"))
+    assert run.rows_written == 20_000 and 0 < stored < 20_000 * 25
