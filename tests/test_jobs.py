@@ -323,6 +323,21 @@ def test_news_stream_from_json_files_multiplies_each_file_once(spark, scratch):
     assert run().count() == 15
 
 
+def test_streamed_news_take_less_room_than_their_ids_as_text(spark, scratch):
+    from tidemark.sources.raw import NEWS_ENVELOPE_SCHEMA
+    from tidemark.streaming.jobs import news_multiply_stream
+
+    article = {"source": {"name": "S"}, "author": "a", "title": "t"}
+    os.makedirs(f"{scratch}/news")
+    with open(f"{scratch}/news/a.json", "w") as f:
+        f.write(json.dumps({"envelope_id": 1, "fetched_at": "2024-01-01T00:00:00", "status": "ok", "articles": [article] * 20}))
+    stream = file_stream(spark, f"{scratch}/news", NEWS_ENVELOPE_SCHEMA, file_format="json")
+    query, root, _ = news_multiply_stream(spark, stream, Warehouse(f"{scratch}/wh"), n=1000)
+    run_to_end(query)
+    stored = sum(os.path.getsize(f) for f in glob.glob(f"{root}/*/*.parquet"))
+    assert spark.read.parquet(root).count() == 20_000 and 0 < stored < 20_000 * 25
+
+
 def test_landed_files_of_mixed_widths_stream_into_silver_by_month(spark, scratch):
     from tidemark.jobs.bronze import land_pending
     from tidemark.jobs.streams import load_landed_trips
