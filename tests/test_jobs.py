@@ -682,3 +682,20 @@ def test_successful_load_leaves_no_staged_rows(spark, scratch):
     ingest(spark, SPEC, bronze(spark, [(2, d(2024, 1, 6), 3.0, "f2", d(2024, 3, 1))]), wh, "2024-04-01")
     assert not glob.glob(f"{wh.root}/_staging/silver/demo/*/*")
     assert [r["vendor_id"] for r in silver_table(spark, wh, SPEC).read().collect()] == [2]
+
+
+def test_backfill_reads_the_landed_files_once_for_all_months(spark, scratch):
+    from tidemark.jobs.backfill import backfill
+
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    data = [(1, d(2024, m, 5), float(m), f"year=2024/month={m:02d}/a.parquet", d(2024, m, 28)) for m in (1, 2, 3)]
+    summary = backfill(spark, SPEC, bronze(spark, data).mapInArrow(counted, BRONZE_SCHEMA), Warehouse(f"{scratch}/wh"))
+    assert [tuple(r) for r in summary.collect()] == [(f"2024-{m:02d}", "LOADED", 1) for m in (1, 2, 3)]
+    # Once for the list of months, once for the rows.
+    assert read.value == 2 * len(data)

@@ -17,6 +17,7 @@ from tidemark.functions import file_month
 from tidemark.jobs.silver import ingest, oplog
 from tidemark.jobs.trips import landed_rows
 from tidemark.operators.audit import classified, latest_event
+from tidemark.sinks import storage
 from tidemark.sources.raw import read_audit_log
 from tidemark.workspace import Warehouse, fresh_warehouse
 
@@ -49,20 +50,26 @@ def backfill(
     for ev in (history, events):
         if ev is not None:
             done |= completed_months(ev, backfill_job_id(spec))
+    # The files are read once and laid out by month, so each load reads its own month only.
+    staging = warehouse.staging(f"{spec.target_table}.backfill")
+    by_month = bronze.withColumn("_file_month", file_month("landed_file"))
+    pending = [m for m in months if m not in done]
+    if pending:
+        by_month.where(F.col("_file_month").isin(pending)).write.partitionBy("_file_month").parquet(staging)
     summary = []
     for m in months:
         if m in done:
             summary.append((m, "ALREADY_LOADED", 0))
             continue
-        rows = bronze.where(file_month("landed_file") == m)
+        rows = spark.read.schema(bronze.schema).parquet(f"{staging}/_file_month={m}")
         result = ingest(spark, spec, rows, warehouse, processing_date, audit_batch_date=f"{m}-01", audit_job_id=backfill_job_id(spec))
         summary.append((m, "LOADED", result.rows_read))
+    if pending:
+        storage.remove_own(spark, staging)
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
 def _has_audit(spark: SparkSession, warehouse: Warehouse) -> bool:
-    from tidemark.sinks import storage
-
     return storage.exists(spark, warehouse.audit)
 
 
