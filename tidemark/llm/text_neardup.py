@@ -24,7 +24,7 @@ from pyspark.sql.types import BooleanType
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.shared import saved
-from tidemark.llm.words import by_slices, find_words, mix, shingles
+from tidemark.llm.words import by_slices, find_words, flat_bytes, mix, runs, shingles
 
 SHINGLE_WORDS = 5
 # Links need 100 * intersection >= LEAST_PERCENT * union.
@@ -38,6 +38,10 @@ MOST_DIFFERING = 100
 LEADERS = 3
 # Documents on each side that one task compares in full.
 BLOCK = 500
+# Text whose words are held as arrays at once; these take many times its room.
+SLICE_BYTES = 1 << 20
+# Places of the bit table that tells which texts may be needed: half a million numbers at most.
+MARKS = 1 << 25
 
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 _SKETCHES = "doc_id long, text_hash long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"
@@ -85,7 +89,7 @@ def _lists(rows: np.ndarray) -> pa.Array:
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
-        for sizes, a, b, bands, sketch in by_slices(_sketch, batch.column("text")):
+        for sizes, a, b, bands, sketch in by_slices(_sketch, batch.column("text"), SLICE_BYTES):
             ids, hashes = (batch.column(c).slice(done, len(sizes)) for c in ("doc_id", "text_hash"))
             done += len(sizes)
             yield pa.RecordBatch.from_arrays([ids, hashes, pa.array(sizes), pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), _lists(bands), _lists(sketch)], names=["doc_id", "text_hash", "n_shingles", "set_a", "set_b", "bands", "sketch"])
@@ -95,10 +99,11 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
     """Whether the full sets of two texts reach the least similarity."""
     out = []
-    sets = zip(by_slices(shingle_sets, left, 1 << 62), by_slices(shingle_sets, right, 1 << 62))
-    for a, b in ((a, b) for lefts, rights in sets for a, b in zip(lefts, rights)):
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        out.append(100 * both >= LEAST_PERCENT * (len(a) + len(b) - both))
+    sizes = sum(np.diff(flat_bytes(side)[1]) for side in (left, right))
+    for start, stop in runs(sizes, SLICE_BYTES):
+        for a, b in zip(*(shingle_sets(side.slice(start, stop - start)) for side in (left, right))):
+            both = len(np.intersect1d(a, b, assume_unique=True))
+            out.append(100 * both >= LEAST_PERCENT * (len(a) + len(b) - both))
     return pa.array(out, pa.bool_())
 
 
@@ -117,18 +122,37 @@ def _with_component(members: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "doc_id"))
 
 
+def _texts_of(named: DataFrame, texts: DataFrame) -> DataFrame:
+    """The text of each row of ``named`` (node, doc_id, text_hash), as doc_id (the node) and text.
+
+    A table of bits, small enough for every task, rules out nearly all other texts where they
+    are read, so only those wanted are shuffled.
+    """
+    key = ["doc_id", "text_hash"]
+    place = F.pmod(F.xxhash64(*key), F.lit(MARKS))
+    marks = named.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, CAST(place & 63 AS INT)))").alias("bits"))
+    placed = texts.withColumn("place", place).withColumn("word", F.shiftright("place", 6))
+    likely = placed.join(F.broadcast(marks), "word").where(F.getbit("bits", F.col("place").bitwiseAND(63)) == 1).select(*key, "text")
+    # Rows may repeat a doc_id and its text.
+    return likely.join(named, key).groupBy(*key).agg(F.first("node").alias("node"), F.max("text").alias("text")).select(F.col("node").alias("doc_id"), "text")
+
+
 def near_duplicate_links(classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) that join all near-duplicates among ``classes`` (doc_id, bands, sketch).
+    """Links (a, b) that join all near-duplicates among ``classes`` (node, row, bands, sketch).
 
-    The links span every component; links inside a component may be left out.
+    ``row`` has the doc_id and text_hash by which ``texts`` holds a class's text. The links are
+    between nodes and span every component; links inside a component may be left out.
     """
+    named = classes.select("node", "row.doc_id", "row.text_hash")
+    classes = classes.select(F.col("node").alias("doc_id"), "bands", "sketch")
     members = classes.select("doc_id", F.explode("bands").alias("band"))
     crowded = saved(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "crowded-buckets")
     shared = members.join(crowded, "band")
     # Only documents that share a bucket go on.
     met = saved(shared, "bucket-members")
     sketches = saved(classes.select("doc_id", "sketch").join(met.select("doc_id").distinct(), "doc_id", "left_semi"), "sketches")
-    met_texts = saved(texts.join(sketches.select("doc_id"), "doc_id", "left_semi"), "candidate-texts")
+    wanted = saved(named.join(sketches.select(F.col("doc_id").alias("node")), "node", "left_semi"), "candidates")
+    met_texts = saved(_texts_of(wanted, texts), "candidate-texts")
     members = saved(met.join(sketches, "doc_id"), "sketched-members")
 
     member = F.struct("doc_id", "sketch")
@@ -210,9 +234,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     classes = linkable.groupBy(*digest).agg(F.min(F.struct("doc_id", "text_hash")).alias("row"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     # A doc_id may stand for several texts, so each class gets a number of its own.
     classes = saved(classes.withColumn("node", F.monotonically_increasing_id()), "equal-sets")
-    named = classes.select("node", "row.doc_id", "row.text_hash")
-    own_text = texts.join(named, ["doc_id", "text_hash"]).groupBy("doc_id", "text_hash").agg(F.first("node").alias("node"), F.max("text").alias("text"))
-    links = near_duplicate_links(classes.select(F.col("node").alias("doc_id"), "bands", "sketch"), own_text.select(F.col("node").alias("doc_id"), "text"))
+    links = near_duplicate_links(classes, texts)
     joined = _with_component(classes.select(*digest, F.col("row.doc_id").alias("least"), F.col("node").alias("doc_id")), connected_components(links))
     joined = saved(joined.select(*digest, "least", "component"), "set-components")
     smallest = joined.groupBy("component").agg(F.min("least").alias("component_id"))

@@ -7,6 +7,7 @@ never cut.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -115,9 +116,13 @@ def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarr
     return mix(total), starts
 
 
+def runs(sizes: np.ndarray, max_bytes: int) -> Iterator[tuple[int, int]]:
+    """Bounds of consecutive runs of texts of these ``sizes``, each of about ``max_bytes``."""
+    run = np.cumsum(sizes) // max_bytes
+    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(sizes)]
+    return zip(cuts, cuts[1:])
+
+
 def by_slices(compute, texts: pa.Array, max_bytes: int = 4 << 20) -> list:
     """``compute`` for runs of texts of about ``max_bytes`` each, so that its arrays stay small."""
-    sizes = np.diff(flat_bytes(texts)[1])
-    run = np.cumsum(sizes) // max_bytes
-    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]
-    return [compute(texts.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])]
+    return [compute(texts.slice(a, b - a)) for a, b in runs(np.diff(flat_bytes(texts)[1]), max_bytes)]
