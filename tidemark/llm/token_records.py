@@ -23,6 +23,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +38,11 @@ MASK_DELTA = 0xA282EAD8
 END_ID = 0
 # Bytes of a data file after which a task starts the next shard.
 SHARD_BYTES = 256 << 20
-# Text given to the tokenizer at once, and words whose ids a task remembers.
+# Text given to the tokenizer at once, and words whose ids a worker remembers.
 SLICE_BYTES = 2 << 20
-CACHED_BYTES = 24 << 20
-# Words that the tokenizer gets as one text.
-WORDS_AT_ONCE = 2000
+CACHED_BYTES = 16 << 20
+# Words that the tokenizer gets as one text; it takes longer for each word of a longer text.
+WORDS_AT_ONCE = 50
 
 # How a byte-level vocabulary writes a space.
 SPACE = "\u0120"
@@ -82,7 +83,7 @@ class ByteLevelEncoder:
     """
 
     # A space inside a longer run of white space: there the run decides the tokens.
-    inner_space = re.compile(r"\s (?:\s|\Z)")
+    inner_space = re.compile(r" (?<=\s )(?=\s|\Z)")
     before_space = re.compile(r"(?<=\S)(?= )")
 
     def __init__(self, tokenizer_file: str):
@@ -141,6 +142,12 @@ class ByteLevelEncoder:
         return [b"".join((*map(other, h), *map(word, w), self.end)) for h, w in zip(heads, spaced)]
 
 
+@lru_cache(maxsize=1)
+def load_encoder(tokenizer_file: str) -> ByteLevelEncoder:
+    """The worker's encoder: tasks that run in it one after another share the words it knows."""
+    return ByteLevelEncoder(tokenizer_file)
+
+
 class _Shard:
     """One data file and its index while a task writes them."""
 
@@ -178,7 +185,7 @@ def _writer(folder: str, tokenizer_file: str, shard_bytes: int) -> Callable:
         encode, shard, task = None, None, TaskContext.get().partitionId()
         for batch in batches:
             for rows in slices(batch, "text", SLICE_BYTES):
-                encode = encode or ByteLevelEncoder(tokenizer_file)
+                encode = encode or load_encoder(tokenizer_file)
                 id_bytes = len(encode.end)
                 if shard and shard.size >= shard_bytes:
                     yield shard.close(id_bytes)
