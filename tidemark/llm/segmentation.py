@@ -36,7 +36,9 @@ LONG_WORD = 120
 # Every segmentation covers the same bytes, so a factor for each byte changes nothing but
 # keeps the sums within the range of floating-point numbers.
 PER_BYTE = 8.0
-SLICE_BYTES = 3 << 19
+# Text that is segmented at once; its lattice takes a few hundred times its room, and a
+# process keeps much of what it once held.
+SLICE_BYTES = 1 << 18
 # The random numbers used have 53 bits, which bounds the Gumbel values made of them.
 LARGEST_GUMBEL = 38.0
 # The best prefixes left aside are nearly always within this of the path they leave.
@@ -51,6 +53,7 @@ class Pieces:
     """A prefix tree of the pieces, with a space where they have the mark for it."""
 
     children: np.ndarray  # node and byte to node, 0 for none
+    inner: np.ndarray  # whether a node other than the root has children
     piece: np.ndarray  # node to piece id, -1 for none
     weight: np.ndarray  # by piece id
     byte_ids: np.ndarray
@@ -71,13 +74,15 @@ def load_pieces(model_file: str) -> Pieces:
             for byte in model.id_to_piece(i).replace("▁", " ").encode():
                 node = nodes.setdefault((node, byte), len(nodes) + 1)
             piece_of[node] = i
-    children = np.zeros((len(nodes) + 1, 256), np.int32)
+    children = np.zeros((len(nodes) + 1, 256), np.min_scalar_type(len(nodes)))
     at = np.array(list(nodes), np.int64).reshape(-1, 2)
     children[at[:, 0], at[:, 1]] = list(nodes.values())
-    piece = np.full(len(nodes) + 1, -1, np.int64)
+    inner = children.any(axis=1)
+    inner[0] = False
+    piece = np.full(len(nodes) + 1, -1, np.int32)
     piece[list(piece_of)] = list(piece_of.values())
     rank = np.array([max(0.0, -model.get_score(i)) for i in range(size)])
-    return Pieces(children, piece, 1 / (rank + RANK_SHIFT), byte_ids)
+    return Pieces(children, inner, piece, 1 / (rank + RANK_SHIFT), byte_ids)
 
 
 @dataclass
@@ -91,26 +96,36 @@ class Lattice:
     total: np.ndarray  # running total of share
 
 
-def _by_distance(left: np.ndarray) -> Iterator[np.ndarray]:
-    """The edges that start at each distance from their word's end, the nearest first."""
-    order = np.argsort(left, kind="stable")
-    edges = np.searchsorted(left[order], np.arange(1, left.max(initial=0) + 2))
-    return (order[a:b] for a, b in zip(edges[:-1], edges[1:]))
+def _in_order(numbers: np.ndarray) -> np.ndarray:
+    """The stable order of ``numbers`` from 0 on; those of 16 bits are sorted in linear time."""
+    return np.argsort(numbers.astype(np.uint16) if numbers.max(initial=0) < 1 << 16 else numbers, kind="stable")
+
+
+def _by_distance(left: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+    """The order of edges by their start's distance from their word's end, and each distance's part."""
+    edges = np.cumsum(np.bincount(left, minlength=1)).tolist()
+    return _in_order(left), [slice(a, b) for a, b in zip(edges[:-1], edges[1:]) if a < b]
 
 
 def _shares(start: np.ndarray, end: np.ndarray, stop: np.ndarray, weight: np.ndarray, size: int) -> np.ndarray:
     """Each edge's share of what all segmentations from its start to the word's end weigh."""
     below = np.zeros(size + 1)
-    for now in _by_distance(stop - start):
-        np.add.at(below, start[now], weight[now] * np.where(end[now] == stop[now], 1.0, below[end[now]]))
-    return weight * np.where(end == stop, 1.0, below[end]) / below[start]
+    order, distances = _by_distance(stop - start)
+    last = end == stop
+    starts, ends, lasts, value = start[order], end[order], last[order], weight[order]
+    for now in distances:
+        value[now] *= np.where(lasts[now], 1.0, below[ends[now]])
+        np.add.at(below, starts[now], value[now])
+    value[order] = value.copy()
+    return value / below[start]
 
 
 def _shares_of_long(start: np.ndarray, end: np.ndarray, stop: np.ndarray, weight: np.ndarray, size: int) -> np.ndarray:
     """``_shares`` by logarithms, for words whose weights no floating-point number holds."""
     weight = np.log(weight)
     below, total = np.full(size + 1, -np.inf), np.zeros(size + 1)
-    for now in _by_distance(stop - start):
+    order, distances = _by_distance(stop - start)
+    for now in (order[part] for part in distances):
         value = weight[now] + np.where(end[now] == stop[now], 0.0, below[end[now]])
         np.maximum.at(below, start[now], value)
         np.add.at(total, start[now], np.exp(value - below[start[now]]))
@@ -128,37 +143,72 @@ def build_lattice(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces
     position, stop = position[begins], stop[begins]
     width = 1 + (data[position] >= 0xC0).astype(np.int64) + (data[position] >= 0xE0) + (data[position] >= 0xF0)
     width = np.minimum(width, stop - position)
-    node, at, limit, depth, found = np.zeros(len(position), np.int64), position, stop, 0, []
+    # Edges by their length in bytes, and those of each length by position.
+    found, depth, node, at, limit = [], 0, np.zeros(len(position), np.int64), position, stop
+    children = pieces.children.ravel()
     while len(at):
-        node = pieces.children[node, data[at + depth]]
+        node = children[node * 256 + data[at + depth]]
         depth += 1
-        going = node > 0
-        node, at, limit = node[going], at[going], limit[going]
         piece = pieces.piece[node]
-        ready = piece >= 0
-        found.append((at[ready], at[ready] + depth, piece[ready], limit[ready]))
-        more = at + depth < limit
-        node, at, limit = node[more], at[more], limit[more]
-    start, end, piece, stop_of = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 4
+        ready = np.flatnonzero(piece >= 0)
+        found.append((at[ready], piece[ready]))
+        more = np.flatnonzero(pieces.inner[node] & (at + depth < limit))
+        node, at, limit = node[more].astype(np.int64), at[more], limit[more]
     # Characters that are no piece themselves are spelled in bytes.
-    single = np.zeros(len(data) + 1, bool)
-    one = np.zeros(len(data) + 1, np.int64)
-    one[position] = width
-    single[start[end - start == one[start]]] = True
-    spelled = ~single[position]
-    start, end = np.concatenate((start, position[spelled])), np.concatenate((end, (position + width)[spelled]))
-    piece, stop_of = np.concatenate((piece, np.full(spelled.sum(), -1))), np.concatenate((stop_of, stop[spelled]))
-    weight = np.where(piece >= 0, pieces.weight[piece], BYTE_WEIGHT ** (end - start)) * PER_BYTE ** (end - start)
-
-    length_at = np.zeros(len(data) + 1, np.int64)
-    length_at[position] = stop - starts[np.searchsorted(starts, position, "right") - 1]
+    size = len(data) + 1
+    single, one, end_of = np.zeros(size, bool), np.zeros(size, np.int64), np.zeros(size, np.int64)
+    one[position], end_of[position] = width, stop
+    for length, (start, _) in enumerate(found[:4], 1):
+        single[start[one[start] == length]] = True
+    spelled = position[~single[position]]
+    # Each edge goes to the next free place of its start position, so nothing needs sorting.
+    first = np.zeros(size + 1, np.int64)
+    for start, _ in (*found, (spelled, None)):
+        first[start + 1] += 1
+    first = np.cumsum(first)
+    free = first[:-1].copy()
+    start = np.repeat(np.arange(size), np.diff(first))
+    end, piece = np.empty(len(start), np.int64), np.full(len(start), -1, np.int32)
+    for length, (begin, pieces_there) in enumerate(found, 1):
+        place = free[begin]
+        end[place], piece[place] = begin + length, pieces_there
+        free[begin] += 1
+    end[free[spelled]] = spelled + one[spelled]
+    lengths_of = np.arange(max(len(found), 4) + 1)
+    length = end - start
+    weight = np.where(piece >= 0, pieces.weight[piece], (BYTE_WEIGHT**lengths_of)[length]) * (PER_BYTE**lengths_of)[length]
+
+    stop_of = end_of[start]
+    length_at = np.zeros(size, np.int64)
+    length_at[position] = stop - np.repeat(starts, lengths)[begins]
     long = length_at[start] > LONG_WORD
-    share = np.empty(len(start))
-    for own, shares in ((~long, _shares), (long, _shares_of_long)):
-        share[own] = shares(start[own], end[own], stop_of[own], weight[own], len(data))
-    order = np.lexsort((-share, start))
-    first = np.searchsorted(start[order], np.arange(len(data) + 2))
-    return Lattice(first, end[order], piece[order], share[order], np.concatenate(([0.0], np.cumsum(share[order]))))
+    if long.any():
+        share = np.empty(len(start))
+        for own, shares in ((~long, _shares), (long, _shares_of_long)):
+            share[own] = shares(start[own], end[own], stop_of[own], weight[own], len(data))
+    else:
+        share = _shares(start, end, stop_of, weight, len(data))
+    order = _likeliest_first(start, share)
+    share = share[order]
+    return Lattice(first, end[order], piece[order], share, np.concatenate(([0.0], np.cumsum(share))))
+
+
+def _likeliest_first(start: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """The order of edges, sorted by ``start`` already, that puts larger shares of a start first.
+
+    A position has few edges, so each is compared with its neighbours instead of sorting all.
+    """
+    place = np.arange(len(start))
+    ahead, apart = np.arange(len(start) - 1), 1
+    while len(ahead := ahead[start[ahead + apart] == start[ahead]]):
+        swap = share[ahead + apart] > share[ahead]
+        place[ahead[swap]] += 1
+        place[ahead[swap] + apart] -= 1
+        apart += 1
+        ahead = ahead[: np.searchsorted(ahead, len(start) - apart)]
+    order = np.empty(len(start), np.int64)
+    order[place] = np.arange(len(start))
+    return order
 
 
 def _uniform(seeds: np.ndarray, place: np.ndarray | int) -> np.ndarray:
@@ -183,7 +233,8 @@ def _left_aside(steps: np.ndarray, position, local, edge, before, owner, lattice
     text = owner[step]
     exponential = -np.log(_uniform(seeds[text], (position[step] - offsets[text]) * 256 + nth))
     value = -np.logaddexp(-best[text], np.log(exponential) - log_mass)
-    order = np.lexsort((-value, text))
+    order = np.argsort(-value)
+    order = order[_in_order(text[order])]
     rank = np.arange(len(order)) - np.searchsorted(text[order], text[order])
     top = order[rank < needed]
     return text[top], value[top], position[step[top]], other[top]
@@ -271,8 +322,10 @@ def sample_texts(seeds: np.ndarray, texts: pa.Array, pieces: Pieces, samples: in
         running = np.concatenate(([0.0], np.cumsum(log_share)))
         first = np.searchsorted(position, offsets)
         before = running[:-1] - running[first[owner]]
+        ids, begin = _piece_ids(edge, lattice, padded, pieces)
         for text in live:
-            results[text].append([edge[first[text] : first[text + 1]], running[first[text + 1]] - running[first[text]]])
+            a, b = first[text], first[text + 1]
+            results[text].append([ids[begin[a] : begin[b]], running[b] - running[a]])
         # Pieces left aside from the branch on open new prefixes, drawn below the path's value. A
         # prefix's value exceeds its log probability by LARGEST_GUMBEL at most, so those far
         # down a long text can't be among the best and aren't drawn.
@@ -302,25 +355,26 @@ def sample_texts(seeds: np.ndarray, texts: pa.Array, pieces: Pieces, samples: in
         # The largest value not taken is the bar that the sample had to pass.
         bar = open_prefixes[text][-1][0] if open_prefixes[text] else -np.inf
         rows = []
-        for edge, log_probability in found:
+        for ids, log_probability in found:
             above = log_probability - bar
             log_inclusion = 0.0 if above > 5 else above if above < -30 else float(np.log(-np.expm1(-np.exp(above))))
-            rows.append((edge, float(log_probability), log_inclusion))
-        out.append(rows or [(np.empty(0, np.int64), 0.0, 0.0)])
-    return [[(_piece_ids(edge, lattice, padded, pieces), p, q) for edge, p, q in rows] for rows in out]
+            rows.append((ids, float(log_probability), log_inclusion))
+        out.append(rows or [(np.empty(0, np.int32), 0.0, 0.0)])
+    return out
 
 
-def _piece_ids(edge: np.ndarray, lattice: Lattice, data: np.ndarray, pieces: Pieces) -> np.ndarray:
+def _piece_ids(edge: np.ndarray, lattice: Lattice, data: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the pieces along ``edge``, and where each edge's begin and the last one's end."""
     ids = lattice.piece[edge]
-    if ids.min(initial=0) >= 0:
-        return ids.astype(np.int32)
-    spelled = np.flatnonzero(ids < 0)
-    parts, done = [], 0
-    for i in spelled:
-        start = np.searchsorted(lattice.first, edge[i], "right") - 1
-        parts += [ids[done:i], pieces.byte_ids[data[start : lattice.end[edge[i]]]]]
-        done = i + 1
-    return np.concatenate([*parts, ids[done:]]).astype(np.int32)
+    at = np.flatnonzero(ids < 0)
+    start = np.searchsorted(lattice.first, edge[at], "right") - 1
+    lengths = lattice.end[edge[at]] - start
+    count = np.ones(len(ids), np.int64)
+    count[at] = lengths
+    ids = np.repeat(ids, count)
+    nth = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    ids[ids < 0] = pieces.byte_ids[data[np.repeat(start, lengths) + nth]]
+    return ids, np.concatenate(([0], np.cumsum(count)))
 
 
 def sample_segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLES) -> DataFrame:
